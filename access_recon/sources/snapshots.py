@@ -17,6 +17,9 @@ from pyspark.sql.types import ArrayType
 
 from access_recon.schemas import SNAPSHOT_DDL, snapshot_schema
 
+# Timestamps keep their microseconds in the JSON text.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def _local_path(path: str) -> str | None:
     parsed = urlparse(path)
@@ -41,7 +44,8 @@ def restrict_to_owner(path: str) -> None:
 def write_snapshot(df: DataFrame, path: str) -> int:
     """Overwrite the snapshot at ``path`` with ``df``'s rows; return the
     number of lines written (counted from the written folder)."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    (df.write.mode("overwrite").option("ignoreNullFields", "false")
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path))
     restrict_to_owner(path)
     return df.sparkSession.read.text(path).count()
 
@@ -51,7 +55,8 @@ def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:
     ignored, lists stored as JSON null read as empty lists, and a malformed
     line fails the job (FAILFAST); a missing folder fails at once."""
     schema = snapshot_schema(name)
-    df = spark.read.schema(SNAPSHOT_DDL[name]).option("mode", "FAILFAST").json(path)
+    df = (spark.read.schema(SNAPSHOT_DDL[name]).option("mode", "FAILFAST")
+          .option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path))
     cols = []
     for field in schema.fields:
         if isinstance(field.dataType, ArrayType):
