@@ -65,15 +65,17 @@ def countable_sessions(sessions: DataFrame) -> DataFrame:
     one row per session id, with ``seconds`` and undashed owner ids.
 
     The filter runs before the de-duplication (repeats are exact copies, so
-    the two commute) and reaches the Parquet scan. ``is_success`` is not
-    consulted.
+    the two commute) and reaches the Parquet scan. Because repeats are
+    copies, a key-only ``distinct`` over the projected columns equals one
+    row per id and runs as a hash aggregate with map-side combining.
+    ``is_success`` is not consulted.
     """
     seconds = F.timestamp_diff("SECOND", F.col("date_start"), F.col("date_end"))
     return (sessions
             .where(F.col("is_finished") & F.col("date_end").isNotNull())
             .select("id", "asset_id", "system_user_id", "date_start", seconds.alias("seconds"))
             .where(F.col("seconds") >= 1)
-            .dropDuplicates(["id"])
+            .distinct()
             .select(undash_id("asset_id").alias("asset_id"),
                     undash_id("system_user_id").alias("systemuser_id"),
                     "seconds", "date_start"))
@@ -211,11 +213,15 @@ GROUP_KEYS = ["kind", "asset_id", "username"]
 _BEATS = "(e.connections > s.connections OR e.duration > s.duration)"
 
 
-def elect_winner_ids(candidates: DataFrame) -> DataFrame:
-    """Winner id per (kind, asset_id, username) under the left fold: take
+def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """Winner per (kind, asset_id, username) under the left fold: take
     candidates in ascending account id; the first is best and each later one
     replaces it when its connections or its duration is greater.
 
+    Returns the group keys, ``id`` of the winner, its connections and
+    duration, and the ``payload`` columns of the winning row, carried through
+    the fold so that no join back to the candidates is needed.
+
     The fold is order-dependent and no ranking expresses it, so it is
     computed exactly in two bounded stages instead of collecting a group:
 
@@ -233,9 +239,12 @@ def elect_winner_ids(candidates: DataFrame) -> DataFrame:
     Stage 1 holds one chunk per task, stage 2 only record summaries, so a
     group holding a third of all accounts never lands in one array.
     """
+    payload = payload or []
+    pay = (F.struct(*payload) if payload else F.lit(None).cast("struct<none:string>")).alias("p")
     keyed = candidates.select(
-        *GROUP_KEYS, "id", "connections", "duration",
+        *GROUP_KEYS, "id", "connections", "duration", pay,
         F.substring("id", 1, ELECTION_CHUNK_DIGITS).alias("chunk"))
+    pay_type = keyed.schema["p"].dataType.simpleString()
     chunk_keys = [*GROUP_KEYS, "chunk"]
     earlier = (Window.partitionBy(*chunk_keys).orderBy("id")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -246,17 +255,13 @@ def elect_winner_ids(candidates: DataFrame) -> DataFrame:
         prev_conn.isNull() | (F.col("connections") > prev_conn) | (F.col("duration") > prev_dur))
 
     chunks = marked.groupBy(*chunk_keys).agg(F.array_sort(F.collect_list(
-        F.struct("id", "connections", "duration", "is_record"))).alias("members"))
+        F.struct("id", "connections", "duration", "is_record", "p"))).alias("members"))
+    row = "named_struct('id', {0}.id, 'connections', {0}.connections, 'duration', {0}.duration, 'p', {0}.p)"
     summary = chunks.select(*chunk_keys, F.expr(f"""
         transform(filter(members, r -> r.is_record), r -> named_struct(
             'id', r.id, 'connections', r.connections, 'duration', r.duration,
-            'best', aggregate(
-                filter(members, e -> e.id > r.id),
-                named_struct('id', r.id, 'connections', r.connections,
-                             'duration', r.duration),
-                (s, e) -> IF({_BEATS},
-                             named_struct('id', e.id, 'connections', e.connections,
-                                          'duration', e.duration), s))))
+            'best', aggregate(filter(members, e -> e.id > r.id), {row.format('r')},
+                              (s, e) -> IF({_BEATS}, {row.format('e')}, s))))
     """).alias("records"))
 
     records = summary.select(*chunk_keys, F.explode("records").alias("r")).select(
@@ -267,29 +272,32 @@ def elect_winner_ids(candidates: DataFrame) -> DataFrame:
     groups = records.groupBy(*GROUP_KEYS).agg(
         F.array_sort(F.collect_list("rec")).alias("recs"))
     start = ("named_struct('id', CAST(NULL AS STRING), 'chunk', CAST(NULL AS STRING), "
-             "'connections', CAST(-1 AS BIGINT), 'duration', CAST(-1 AS BIGINT))")
+             "'connections', CAST(-1 AS BIGINT), 'duration', CAST(-1 AS BIGINT), "
+             f"'p', CAST(NULL AS {pay_type}))")
     folded = groups.select(*GROUP_KEYS, F.expr(f"""
         aggregate(recs, {start}, (s, e) ->
             IF(s.chunk IS NOT NULL AND s.chunk = e.chunk, s,
                IF({_BEATS},
                   named_struct('id', e.best.id, 'chunk', e.chunk,
                                'connections', e.best.connections,
-                               'duration', e.best.duration), s))).id
-    """).alias("winner_id"))
-    return folded
+                               'duration', e.best.duration, 'p', e.best.p), s)))
+    """).alias("w"))
+    return folded.select(*GROUP_KEYS, F.col("w.id").alias("id"),
+                         *[F.col(f"w.p.{c}").alias(c) for c in payload],
+                         F.col("w.connections").alias("connections"),
+                         F.col("w.duration").alias("duration"))
+
+
+def elect_winner_ids(candidates: DataFrame) -> DataFrame:
+    """Winner id per (kind, asset_id, username)."""
+    return elect_winners(candidates).select(*GROUP_KEYS, F.col("id").alias("winner_id"))
 
 
 def elect_credentials(candidates: DataFrame) -> DataFrame:
     """One winner per (kind, asset_id, username) with the winner's candidate
     columns; single-member groups are elected too."""
-    winners = elect_winner_ids(candidates)
-    cand = candidates.select(
-        F.col("kind").alias("_kind"), F.col("id").alias("_id"),
-        "password", "private_key", "public_key", "connections", "duration")
-    return (winners.join(cand, (winners["kind"] == cand["_kind"])
-                         & (winners["winner_id"] == cand["_id"]), "inner")
-            .select(*GROUP_KEYS, F.col("winner_id").alias("id"), *SECRET_COLUMNS,
-                    "connections", "duration"))
+    return elect_winners(candidates, SECRET_COLUMNS).select(
+        *GROUP_KEYS, "id", *SECRET_COLUMNS, "connections", "duration")
 
 
 # --------------------------------------------------------------------------

@@ -21,7 +21,8 @@ def session_reasons(sessions: DataFrame, hosts: DataFrame, apps: DataFrame) -> D
     owners = (hosts.select(F.col("id").alias("_owner"))
               .unionByName(apps.select(F.col("id").alias("_owner")))
               .distinct().withColumn("_known", F.lit(True)))
-    unique = sessions.dropDuplicates(["id"])
+    # Rows equal in id are copies, so a key-only distinct is one row per id.
+    unique = sessions.distinct()
     keyed = unique.withColumn("_asset", undash_id("asset_id"))
     joined = keyed.join(owners, keyed["_asset"] == owners["_owner"], "left")
     seconds = F.timestamp_diff("SECOND", F.col("date_start"), F.col("date_end"))
