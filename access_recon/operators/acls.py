@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from access_recon.functions.ids import content_id, uuid5_hex
 from access_recon.functions.labels import action_label, action_label_cn
 from access_recon.functions.text import bastion_json, blank_if_null, json_text
+from access_recon.session import bounded_broadcast
 
 APP_FIELDS = ["id", "name", "address", "category", "type"]
 RULE_FIELDS = ["id", "type", "priority", "content", "action", "ignore_case", "comment",
@@ -46,7 +47,8 @@ def reviewer_names(rules: DataFrame, users: DataFrame) -> DataFrame:
     joined with ', '; '' when none is known."""
     links = rules.select(F.col("id").alias("rule_id"),
                          F.explode(_clean_ids(F.col("reviewer_ids"))).alias("user_id"))
-    names = users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
+    names = bounded_broadcast(
+        users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name")))
     known = (links.join(names, "user_id", "inner")
              .groupBy("rule_id")
              .agg(F.array_sort(F.collect_list(F.struct("user_id", "user_name"))).alias("u")))

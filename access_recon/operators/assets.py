@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from access_recon.functions.ids import content_id, uuid5_hex
 from access_recon.functions.text import blank_if_null, json_text
 from access_recon.operators.acls import app_address
+from access_recon.session import bounded_broadcast
 
 DB_CLOUD = ("db", "cloud")
 
@@ -54,7 +55,8 @@ def extract_web_assets(apps: DataFrame) -> DataFrame:
 def extract_app_domains(apps: DataFrame, domains: DataFrame) -> DataFrame:
     """db and cloud apps with address and zone name, for relinking zones
     after the upgrade changes their ids. Zones are a small lookup."""
-    zones = domains.select(F.col("id").alias("_zone_id"), F.col("name").alias("_zone_name"))
+    zones = bounded_broadcast(
+        domains.select(F.col("id").alias("_zone_id"), F.col("name").alias("_zone_name")))
     dc = apps.where(F.col("category").isin(*DB_CLOUD))
     joined = dc.join(zones, dc["domain_id"] == zones["_zone_id"], "left")
     return joined.select(
@@ -75,13 +77,19 @@ ATTR_BOOL_KEYS = ["use_ssl", "allow_invalid_cert"]
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _attr_checks(attrs: Column):
-    """Parsed attributes as a variant plus per-key type checks."""
-    v = F.try_parse_json(attrs)
+def _with_variant(apps: DataFrame) -> DataFrame:
+    """Apps with their attributes parsed once into a variant column."""
+    return apps.withColumn("_v", F.try_parse_json(F.col("attrs")))
+
+
+def _attr_checks():
+    """Checks over the parsed ``_v`` column: is it an object, and does every
+    listed key hold its expected JSON type (or nothing, or JSON null)?"""
+    v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
     def sub(key: str) -> Column:
-        return F.expr(f"try_variant_get(try_parse_json(attrs), '$.{key}', 'variant')")
+        return F.try_variant_get(v, f"$.{key}", "variant")
 
     def absent(key: str) -> Column:
         s = sub(key)
@@ -97,7 +105,7 @@ def _attr_checks(attrs: Column):
     well_typed = checks[0]
     for c in checks[1:]:
         well_typed = well_typed & c
-    return v, is_object, F.coalesce(well_typed, F.lit(False)), sub
+    return is_object, F.coalesce(well_typed, F.lit(False))
 
 
 def parse_app_attrs(apps: DataFrame) -> DataFrame:
@@ -109,22 +117,21 @@ def parse_app_attrs(apps: DataFrame) -> DataFrame:
     The category mapping (db to host, k8s to cluster, app to path) is kept
     as the bastion defines it, so cloud and remote_app apps get ''.
     """
-    base = apps.select("id", "category", "attrs")
-    v, is_object, well_typed, sub = _attr_checks(F.col("attrs"))
-    ok = F.col("attrs").isNotNull() & v.isNotNull() & is_object & well_typed
+    base = _with_variant(apps.select("id", "category", "attrs"))
+    is_object, well_typed = _attr_checks()
+    ok = F.col("attrs").isNotNull() & F.col("_v").isNotNull() & is_object & well_typed
+    v = F.col("_v")
     cols = []
     for key in ATTR_TEXT_KEYS:
-        cols.append(F.when(ok, F.coalesce(F.expr(
-            f"try_variant_get(try_parse_json(attrs), '$.{key}', 'string')"), F.lit("")))
-            .otherwise(F.lit("")).alias(key))
+        cols.append(F.when(ok, F.coalesce(F.try_variant_get(v, f"$.{key}", "string"), F.lit("")))
+                    .otherwise(F.lit("")).alias(key))
     for key in ATTR_INT_KEYS:
-        cols.append(F.when(ok, F.coalesce(F.expr(
-            f"try_variant_get(try_parse_json(attrs), '$.{key}', 'int')"), F.lit(0)))
-            .otherwise(F.lit(0)).alias(key))
+        cols.append(F.when(ok, F.coalesce(F.try_variant_get(v, f"$.{key}", "int"), F.lit(0)))
+                    .otherwise(F.lit(0)).alias(key))
     for key in ATTR_BOOL_KEYS:
-        cols.append(F.when(ok, F.coalesce(F.expr(
-            f"try_variant_get(try_parse_json(attrs), '$.{key}', 'boolean')"), F.lit(False)))
-            .otherwise(F.lit(False)).alias(key))
+        cols.append(F.when(ok, F.coalesce(F.try_variant_get(v, f"$.{key}", "boolean"),
+                                          F.lit(False)))
+                    .otherwise(F.lit(False)).alias(key))
     parsed = base.select("id", "category", *cols, ok.alias("ok"))
     address = (F.when(F.col("category") == "db", F.col("host"))
                .when(F.col("category") == "k8s", F.col("cluster"))
@@ -138,11 +145,12 @@ def parse_app_attrs(apps: DataFrame) -> DataFrame:
 def attrs_problem(apps: DataFrame) -> DataFrame:
     """Apps whose attributes do not decode, with the reason: 'null',
     'malformed' (not a JSON object) or 'mistyped'."""
-    v, is_object, well_typed, _ = _attr_checks(F.col("attrs"))
+    is_object, well_typed = _attr_checks()
     reason = (F.when(F.col("attrs").isNull(), F.lit("null"))
-              .when(v.isNull() | ~is_object, F.lit("malformed"))
+              .when(F.col("_v").isNull() | ~is_object, F.lit("malformed"))
               .when(~well_typed, F.lit("mistyped")))
-    return (apps.select("id", "category", "type", reason.alias("reason"))
+    return (_with_variant(apps.select("id", "category", "type", "attrs"))
+            .select("id", "category", "type", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -273,8 +281,9 @@ def relink_domains(assets_v3: DataFrame, app_domains: DataFrame,
               .select("org_id", F.col("domain_name").alias("zone_name"),
                       prefixed_app_name(F.col("category"), F.col("name")).alias("asset_name"),
                       "address"))
-    zones = domains_v3.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name"),
-                              F.col("org_id").alias("zone_org"))
+    zones = bounded_broadcast(domains_v3.select(
+        F.col("id").alias("zone_id"), F.col("name").alias("zone_name"),
+        F.col("org_id").alias("zone_org")))
     matched = wanted.join(zones, "zone_name", "inner")
     best = (matched.groupBy("org_id", "asset_name", "address", "zone_name")
             .agg(F.min_by("zone_id", F.struct((F.col("zone_org") != F.col("org_id")).alias("o"),

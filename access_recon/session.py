@@ -67,7 +67,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+# Row bound for lookups that the source promises not to grow with the data
+# (network zones, portal users); above it they are joined by shuffle.
+LOOKUP_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it really holds at most ``max_rows`` rows.
 
     The count is run first (for a plain table scan it reads Parquet footers
