@@ -474,3 +474,46 @@ def fill_defaults(df: DataFrame, as_of, table: str = "template") -> DataFrame:
         text_default("updated_by", created_by).alias("updated_by"),
         date_default("date_created").alias("date_created"),
         date_default("date_updated").alias("date_updated"))
+
+
+# --------------------------------------------------------------------------
+# Usage reports
+# --------------------------------------------------------------------------
+
+def unused_accounts(accounts: DataFrame, usage: DataFrame) -> DataFrame:
+    """Accounts (from :func:`owner_accounts`) whose (owner, system user) has
+    no countable session: the election never sees them, so they are the
+    first candidates for review or removal. An anti join against the
+    aggregated usage; the session log itself is never joined."""
+    used = usage.select(F.col("asset_id").alias("owner_id"), "systemuser_id")
+    return (accounts.join(used, ["owner_id", "systemuser_id"], "left_anti")
+            .select("kind", "id", "owner_id", "systemuser_id", "username"))
+
+
+def user_session_activity(sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """Per portal user with countable sessions: sessions, total whole
+    seconds, distinct assets reached and the latest start; user ids are
+    undashed to match the user table, and users unknown to it are kept with
+    a NULL name.
+
+    Sessions are reduced to (user, asset) partials before the distinct
+    count, so a busy user is combined map-side; the user table is a small
+    lookup that does not grow with the log.
+    """
+    seconds = F.timestamp_diff("SECOND", F.col("date_start"), F.col("date_end"))
+    counted = (sessions.where(F.col("is_finished") & F.col("date_end").isNotNull())
+               .select("id", "user_id", "asset_id", "date_start", seconds.alias("seconds"))
+               .where(F.col("seconds") >= 1)
+               .distinct())
+    per_asset = (counted.groupBy(undash_id("user_id").alias("user_id"),
+                                 undash_id("asset_id").alias("asset_id"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("s"),
+                      F.max("date_start").alias("last")))
+    per_user = per_asset.groupBy("user_id").agg(
+        F.sum("n").cast("bigint").alias("sessions"),
+        F.sum("s").cast("bigint").alias("duration"),
+        F.count(F.lit(1)).alias("assets"),
+        F.max("last").alias("last_start"))
+    names = users.select(F.col("id").alias("_uid"), F.col("name").alias("name"))
+    return (per_user.join(names, per_user["user_id"] == names["_uid"], "left")
+            .select("user_id", "name", "sessions", "duration", "assets", "last_start"))

@@ -82,7 +82,7 @@ def _with_variant(apps: DataFrame) -> DataFrame:
     return apps.withColumn("_v", F.try_parse_json(F.col("attrs")))
 
 
-def _attr_checks():
+def _attr_validity():
     """Checks over the parsed ``_v`` column: is it an object, and does every
     listed key hold its expected JSON type (or nothing, or JSON null)?"""
     v = F.col("_v")
@@ -118,7 +118,7 @@ def parse_app_attrs(apps: DataFrame) -> DataFrame:
     as the bastion defines it, so cloud and remote_app apps get ''.
     """
     base = _with_variant(apps.select("id", "category", "attrs"))
-    is_object, well_typed = _attr_checks()
+    is_object, well_typed = _attr_validity()
     ok = F.col("attrs").isNotNull() & F.col("_v").isNotNull() & is_object & well_typed
     v = F.col("_v")
     cols = []
@@ -145,7 +145,7 @@ def parse_app_attrs(apps: DataFrame) -> DataFrame:
 def attrs_problem(apps: DataFrame) -> DataFrame:
     """Apps whose attributes do not decode, with the reason: 'null',
     'malformed' (not a JSON object) or 'mistyped'."""
-    is_object, well_typed = _attr_checks()
+    is_object, well_typed = _attr_validity()
     reason = (F.when(F.col("attrs").isNull(), F.lit("null"))
               .when(F.col("_v").isNull() | ~is_object, F.lit("malformed"))
               .when(~well_typed, F.lit("mistyped")))

@@ -217,3 +217,16 @@ def orphan_account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SourceTables(spark, tables_dir)
     return acc.orphan_account_report(t.host_accounts, t.app_accounts, t.hosts, t.apps,
                                      t.system_users)
+
+
+def unused_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host and app accounts whose login never had a countable session."""
+    t = SourceTables(spark, tables_dir)
+    return acc.unused_accounts(acc.owner_accounts(t.host_accounts, t.app_accounts),
+                               acc.session_usage(t.login_sessions))
+
+
+def user_session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session totals per portal user."""
+    t = SourceTables(spark, tables_dir)
+    return acc.user_session_activity(t.login_sessions, t.portal_users)

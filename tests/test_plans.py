@@ -7,6 +7,7 @@ import pytest
 
 from access_recon.plans import acls, assets, merge
 from conftest import data_dir
+from test_reference_sql import JOBS as ALL_JOBS
 
 
 def plan_text(df) -> str:
@@ -19,7 +20,11 @@ JOBS = [merge.elect_credentials, merge.propagate_host_credentials, merge.session
         assets.app_permission_accounts]
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+LAZY_JOBS = [j for name, j in sorted(ALL_JOBS.items())
+             if not name.endswith("_stream") and j not in JOBS]
+
+
+@pytest.mark.parametrize("job", JOBS + LAZY_JOBS, ids=lambda j: f"{j.__module__}.{j.__name__}")
 def test_plans_stay_in_the_jvm(spark, job):
     text = plan_text(job(spark, data_dir("sf0.001")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
