@@ -7,6 +7,7 @@ unless the caller passes an explicit output path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,16 @@ def build_session(master: str | None = None, app_name: str = "access-recon",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none, because falling back to a local
-    temporary folder would lose data when an executor is lost.
+    On a cluster without one this raises, because a machine-local folder
+    would lose data when an executor is lost. A local-mode session (one
+    machine, tests and laptops) without one gets a fresh scratch folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; pass an explicit output path "
