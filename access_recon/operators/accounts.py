@@ -305,12 +305,17 @@ def elect_credentials(candidates: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def propagate_credentials(accounts: DataFrame, owner_col: str, system_users: DataFrame,
-                          winners: DataFrame) -> DataFrame:
+                          winners: DataFrame, own_rows: bool = False) -> DataFrame:
     """Give every account whose owner has a winner, and whose *system user's*
     username equals the winner's effective username, the winner's secrets.
 
-    ``winners`` holds one row per (asset_id, username), so the left join
-    cannot multiply rows. Unmatched accounts keep their values.
+    With ``own_rows`` each winner's own account takes its effective secrets
+    too, even when its system user's username differs from its effective
+    one; for a winner's row this comes first.
+
+    ``winners`` holds one row per (asset_id, username), and a winner id
+    belongs to one group, so neither left join can multiply rows. Unmatched
+    accounts keep their values.
     """
     su = system_users.select(F.col("id").alias("_su_id"),
                              F.col("username").alias("_su_username"))
@@ -321,10 +326,17 @@ def propagate_credentials(accounts: DataFrame, owner_col: str, system_users: Dat
               .join(su, accounts["systemuser_id"] == su["_su_id"], "left")
               .join(win, (accounts[owner_col] == win["_w_owner"])
                     & (F.col("_su_username") == win["_w_user"]), "left"))
+    if own_rows:
+        own = winners.select(F.col("id").alias("_o_id"),
+                             *[F.col(c).alias(f"_o_{c}") for c in SECRET_COLUMNS])
+        joined = joined.join(own, accounts["id"] == own["_o_id"], "left")
     out_cols = []
     for c in accounts.columns:
         if c in SECRET_COLUMNS:
-            out_cols.append(F.when(F.col("_matched"), F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c))
+            value = F.when(F.col("_matched"), F.col(f"_w_{c}")).otherwise(F.col(c))
+            if own_rows:
+                value = F.when(F.col("_o_id").isNotNull(), F.col(f"_o_{c}")).otherwise(value)
+            out_cols.append(value.alias(c))
         else:
             out_cols.append(F.col(c))
     return joined.select(*out_cols)

@@ -67,11 +67,12 @@ def merged_accounts(t: SourceTables, winners: DataFrame, surviving: DataFrame) -
     hosts = acc.propagate_credentials(
         surviving.select(*acc.ACCOUNT_COLUMNS, *[F.col(c).alias(f"_old_{c}")
                                                  for c in acc.SECRET_COLUMNS]),
-        "asset_id", t.system_users, host_win)
+        "asset_id", t.system_users, host_win, own_rows=True)
     app_accounts = t.app_accounts.select(
         "id", "app_id", "systemuser_id", "name", "username", *acc.SECRET_COLUMNS,
         *[F.col(c).alias(f"_old_{c}") for c in acc.SECRET_COLUMNS])
-    apps = acc.propagate_credentials(app_accounts, "app_id", t.system_users, app_win)
+    apps = acc.propagate_credentials(app_accounts, "app_id", t.system_users, app_win,
+                                     own_rows=True)
     changed = ~(F.col("password").eqNullSafe(F.col("_old_password"))
                 & F.col("private_key").eqNullSafe(F.col("_old_private_key"))
                 & F.col("public_key").eqNullSafe(F.col("_old_public_key")))
