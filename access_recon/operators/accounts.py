@@ -27,10 +27,6 @@ ACCOUNT_COLUMNS = ["id", "asset_id", "systemuser_id", "name", "username",
                    "password", "private_key", "public_key"]
 SECRET_COLUMNS = ["password", "private_key", "public_key"]
 
-# Leading id digits that cut an election group into contiguous id ranges.
-# Three hex digits allow up to 4096 chunks per group, so even a group that
-# holds a large share of all accounts is folded in bounded pieces.
-ELECTION_CHUNK_DIGITS = 3
 
 
 def _blank_to(value: Column, fallback: Column) -> Column:
@@ -225,8 +221,11 @@ def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> Da
     The fold is order-dependent and no ranking expresses it, so it is
     computed exactly in two bounded stages instead of collecting a group:
 
-    1. Each group is cut into chunks of contiguous ids (their leading
-       digits). Within a chunk a window marks *records*: rows whose
+    1. Candidates are range-partitioned on (group, id) with sampled
+       bounds, so every partition holds a contiguous id range of each group
+       it touches and a hot group spreads over many partitions whatever its
+       ids look like; a chunk is (group, partition). Within a chunk a
+       window marks *records*: rows whose
        connections or duration exceed every earlier row of the chunk. Only
        a record can be the first row of a chunk that beats a best carried in
        from earlier chunks. For each record the chunk's fold continuing from
@@ -241,9 +240,9 @@ def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> Da
     """
     payload = payload or []
     pay = (F.struct(*payload) if payload else F.lit(None).cast("struct<none:string>")).alias("p")
-    keyed = candidates.select(
-        *GROUP_KEYS, "id", "connections", "duration", pay,
-        F.substring("id", 1, ELECTION_CHUNK_DIGITS).alias("chunk"))
+    keyed = (candidates.select(*GROUP_KEYS, "id", "connections", "duration", pay)
+             .repartitionByRange(*GROUP_KEYS, "id")
+             .withColumn("chunk", F.spark_partition_id()))
     pay_type = keyed.schema["p"].dataType.simpleString()
     chunk_keys = [*GROUP_KEYS, "chunk"]
     earlier = (Window.partitionBy(*chunk_keys).orderBy("id")
@@ -271,7 +270,7 @@ def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> Da
                               F.col("r.best").alias("best")).alias("rec"))
     groups = records.groupBy(*GROUP_KEYS).agg(
         F.array_sort(F.collect_list("rec")).alias("recs"))
-    start = ("named_struct('id', CAST(NULL AS STRING), 'chunk', CAST(NULL AS STRING), "
+    start = ("named_struct('id', CAST(NULL AS STRING), 'chunk', CAST(NULL AS INT), "
              "'connections', CAST(-1 AS BIGINT), 'duration', CAST(-1 AS BIGINT), "
              f"'p', CAST(NULL AS {pay_type}))")
     folded = groups.select(*GROUP_KEYS, F.expr(f"""

@@ -77,3 +77,11 @@ def test_result_does_not_depend_on_partitioning(spark):
     shuffled = rows[:]
     random.Random(9).shuffle(shuffled)
     assert elect(spark, rows, partitions=1) == elect(spark, shuffled, partitions=7)
+
+
+def test_sequential_ids_with_a_long_shared_prefix(spark):
+    rng = random.Random(5)
+    rows = [("host", "jump", "root", f"{i:032d}", rng.randint(1, 20), rng.randint(1, 200))
+            for i in range(3000)]
+    rows += [("host", "other", "", f"{i:032x}", 1 + i % 3, 5) for i in range(50)]
+    assert elect(spark, rows, partitions=3) == brute_force(rows)
