@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from access_recon.functions.ids import content_id, undash_id
 
@@ -208,6 +207,121 @@ GROUP_KEYS = ["kind", "asset_id", "username"]
 
 _BEATS = "(e.connections > s.connections OR e.duration > s.duration)"
 
+# Rows buffered before complete groups of a partition are summarised; a
+# group run longer than this is kept whole until it ends.
+_SUMMARY_FLUSH_ROWS = 50_000
+
+
+def chunk_record_function(key_cols: list[str], payload: list[str]):
+    """Per-partition step of the election, for ``mapInPandas``.
+
+    Input: one partition sorted by (group, id). Output: for every *record*
+    of each group run (a row whose connections or duration exceed every
+    earlier row of the run) the record's id and measures, the fold result
+    continuing from it to the end of the run (``best_*``) and the
+    partition index as ``chunk``.
+
+    For every row the first later row of the run that beats it is found
+    with two next-greater stacks (one per measure), and the fold result of
+    every row follows backwards from that link, so a run of n rows costs
+    O(n) whatever the data. Rows are buffered only until their group run
+    ends. Built from numpy, pandas and pyspark alone so that it is pickled
+    by value.
+    """
+    import numpy as np
+    import pandas as pd
+
+    flush_rows = _SUMMARY_FLUSH_ROWS
+
+    def run_index(frame: pd.DataFrame) -> np.ndarray:
+        change = np.zeros(len(frame), dtype=bool)
+        for c in key_cols:
+            col = frame[c].astype(object).where(frame[c].notna(), "\0null")
+            values = col.to_numpy()
+            change[1:] |= values[1:] != values[:-1]
+        return np.cumsum(change)
+
+    def summarise(frame: pd.DataFrame, runs: np.ndarray, chunk: int) -> pd.DataFrame:
+        conn = frame["connections"].to_numpy(dtype=np.int64)
+        dur = frame["duration"].to_numpy(dtype=np.int64)
+        n = len(frame)
+        first = np.ones(n, dtype=bool)
+        first[1:] = runs[1:] != runs[:-1]
+        cmax = pd.Series(conn).groupby(runs).cummax().to_numpy()
+        dmax = pd.Series(dur).groupby(runs).cummax().to_numpy()
+        prev_c = np.empty(n, dtype=np.int64)
+        prev_d = np.empty(n, dtype=np.int64)
+        prev_c[1:], prev_d[1:] = cmax[:-1], dmax[:-1]
+        record = first.copy()
+        record[1:] |= (conn[1:] > prev_c[1:]) | (dur[1:] > prev_d[1:])
+
+        best = np.arange(n)
+        up_c: list[int] = []
+        up_d: list[int] = []
+        conn_l, dur_l, runs_l = conn.tolist(), dur.tolist(), runs.tolist()
+        for i in range(n - 1, -1, -1):
+            if i == n - 1 or runs_l[i] != runs_l[i + 1]:
+                up_c.clear()
+                up_d.clear()
+            ci, di = conn_l[i], dur_l[i]
+            while up_c and conn_l[up_c[-1]] <= ci:
+                up_c.pop()
+            while up_d and dur_l[up_d[-1]] <= di:
+                up_d.pop()
+            nxt = min(up_c[-1] if up_c else n, up_d[-1] if up_d else n)
+            if nxt < n:
+                best[i] = best[nxt]
+            up_c.append(i)
+            up_d.append(i)
+
+        rec = np.flatnonzero(record)
+        won = best[rec]
+        out = {c: frame[c].to_numpy()[rec] for c in key_cols}
+        out["chunk"] = np.full(len(rec), chunk, dtype=np.int32)
+        out["id"] = frame["id"].to_numpy()[rec]
+        out["connections"] = conn[rec]
+        out["duration"] = dur[rec]
+        out["best_id"] = frame["id"].to_numpy()[won]
+        out["best_connections"] = conn[won]
+        out["best_duration"] = dur[won]
+        for c in payload:
+            out[f"best_{c}"] = frame[c].to_numpy()[won]
+        return pd.DataFrame(out)
+
+    def key_at(frame: pd.DataFrame, i: int) -> tuple:
+        return tuple(frame[c].iloc[i] for c in key_cols)
+
+    def records(batches):
+        from pyspark import TaskContext
+        chunk = TaskContext.get().partitionId()
+        pending: list[pd.DataFrame] = []
+        pending_rows = 0
+        pending_key = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            # A batch that only continues the open group run completes no
+            # group: keep it without copying.
+            continues = (bool(pending) and key_at(batch, 0) == pending_key
+                         and key_at(batch, len(batch) - 1) == pending_key)
+            pending.append(batch)
+            pending_rows += len(batch)
+            pending_key = key_at(batch, len(batch) - 1)
+            if continues or pending_rows < flush_rows:
+                continue
+            frame = pd.concat(pending, ignore_index=True)
+            runs = run_index(frame)
+            last = int(np.searchsorted(runs, runs[-1]))
+            if last > 0:
+                yield summarise(frame.iloc[:last], runs[:last], chunk)
+            rest = frame.iloc[last:]
+            pending, pending_rows = [rest], len(rest)
+        if pending:
+            frame = pd.concat(pending, ignore_index=True)
+            yield summarise(frame, run_index(frame), chunk)
+
+    return records
+
 
 def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """Winner per (kind, asset_id, username) under the left fold: take
@@ -216,58 +330,55 @@ def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> Da
 
     Returns the group keys, ``id`` of the winner, its connections and
     duration, and the ``payload`` columns of the winning row, carried through
-    the fold so that no join back to the candidates is needed.
+    the fold so that no join back to the candidates is needed. Connections
+    and duration are never NULL (a count and a sum over at least one
+    session).
 
     The fold is order-dependent and no ranking expresses it, so it is
     computed exactly in two bounded stages instead of collecting a group:
 
-    1. Candidates are range-partitioned on (group, id) with sampled
-       bounds, so every partition holds a contiguous id range of each group
-       it touches and a hot group spreads over many partitions whatever its
-       ids look like; a chunk is (group, partition). Within a chunk a
-       window marks *records*: rows whose
-       connections or duration exceed every earlier row of the chunk. Only
-       a record can be the first row of a chunk that beats a best carried in
-       from earlier chunks. For each record the chunk's fold continuing from
-       it is computed over the chunk alone.
-    2. Per group the chunk summaries (records with their fold results) are
-       folded in id order: the carried best jumps to the fold result of the
-       first record of a chunk that beats it, and the rest of that chunk is
-       skipped.
-
-    Stage 1 holds one chunk per task, stage 2 only record summaries, so a
-    group holding a third of all accounts never lands in one array.
+    1. Candidates are range-partitioned on (group, id) with sampled bounds
+       and sorted within partitions, so every partition holds a contiguous
+       id range of each group it touches and a hot group spreads over many
+       partitions whatever its ids look like; a chunk is (group, partition).
+       Each partition is summarised in one pass (:func:`chunk_record_function`):
+       only a record of a chunk can be the first row that beats a best
+       carried in from earlier chunks, and for each record the fold
+       continuing from it over the rest of the chunk is known. No further
+       shuffle and no per-chunk array is needed.
+    2. Per group the record summaries are folded in id order: the carried
+       best jumps to the fold result of the first record of a chunk that
+       beats it, and the rest of that chunk is skipped.
+
+    Stage 2 holds only records, a handful per chunk for measures in random
+    order, so a group holding a third of all accounts never lands in one
+    array.
     """
     payload = payload or []
-    pay = (F.struct(*payload) if payload else F.lit(None).cast("struct<none:string>")).alias("p")
-    keyed = (candidates.select(*GROUP_KEYS, "id", "connections", "duration", pay)
+    cols = [*GROUP_KEYS, "id", "connections", "duration", *payload]
+    keyed = (candidates.select(*GROUP_KEYS, "id",
+                               F.col("connections").cast("bigint").alias("connections"),
+                               F.col("duration").cast("bigint").alias("duration"), *payload)
              .repartitionByRange(*GROUP_KEYS, "id")
-             .withColumn("chunk", F.spark_partition_id()))
-    pay_type = keyed.schema["p"].dataType.simpleString()
-    chunk_keys = [*GROUP_KEYS, "chunk"]
-    earlier = (Window.partitionBy(*chunk_keys).orderBy("id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    prev_conn = F.max("connections").over(earlier)
-    prev_dur = F.max("duration").over(earlier)
-    marked = keyed.withColumn(
-        "is_record",
-        prev_conn.isNull() | (F.col("connections") > prev_conn) | (F.col("duration") > prev_dur))
-
-    chunks = marked.groupBy(*chunk_keys).agg(F.array_sort(F.collect_list(
-        F.struct("id", "connections", "duration", "is_record", "p"))).alias("members"))
-    row = "named_struct('id', {0}.id, 'connections', {0}.connections, 'duration', {0}.duration, 'p', {0}.p)"
-    summary = chunks.select(*chunk_keys, F.expr(f"""
-        transform(filter(members, r -> r.is_record), r -> named_struct(
-            'id', r.id, 'connections', r.connections, 'duration', r.duration,
-            'best', aggregate(filter(members, e -> e.id > r.id), {row.format('r')},
-                              (s, e) -> IF({_BEATS}, {row.format('e')}, s))))
-    """).alias("records"))
-
-    records = summary.select(*chunk_keys, F.explode("records").alias("r")).select(
-        *GROUP_KEYS, F.struct(F.col("r.id").alias("id"), F.col("chunk"),
-                              F.col("r.connections").alias("connections"),
-                              F.col("r.duration").alias("duration"),
-                              F.col("r.best").alias("best")).alias("rec"))
+             .sortWithinPartitions(*GROUP_KEYS, "id"))
+    types = {f.name: f.dataType.simpleString() for f in keyed.schema.fields}
+    out_ddl = ", ".join(
+        [f"{c} {types[c]}" for c in GROUP_KEYS] + ["chunk int"]
+        + [f"{c} {types[c]}" for c in ("id", "connections", "duration")]
+        + [f"best_{c} {types[c]}" for c in ("id", "connections", "duration", *payload)])
+    summary = keyed.select(*cols).mapInPandas(
+        chunk_record_function(GROUP_KEYS, payload), out_ddl)
+
+    pay = (F.struct(*[F.col(f"best_{c}").alias(c) for c in payload]) if payload
+           else F.lit(None).cast("struct<none:string>"))
+    pay_type = "struct<none:string>" if not payload else "struct<" + ",".join(
+        f"{c}:{types[c]}" for c in payload) + ">"
+    records = summary.select(*GROUP_KEYS, F.struct(
+        "id", "chunk", "connections", "duration",
+        F.struct(F.col("best_id").alias("id"),
+                 F.col("best_connections").alias("connections"),
+                 F.col("best_duration").alias("duration"),
+                 pay.alias("p")).alias("best")).alias("rec"))
     groups = records.groupBy(*GROUP_KEYS).agg(
         F.array_sort(F.collect_list("rec")).alias("recs"))
     start = ("named_struct('id', CAST(NULL AS STRING), 'chunk', CAST(NULL AS INT), "

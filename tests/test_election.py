@@ -13,7 +13,7 @@ CAND_DDL = ("kind string, asset_id string, username string, id string, "
 
 
 def fold(rows):
-    """Reference: take candidates in ascending id; a later one replaces the
+    """Plain fold: take candidates in ascending id; a later one replaces the
     best when its connections or its duration is greater."""
     best = None
     for r in sorted(rows, key=lambda r: r[3]):
@@ -85,3 +85,37 @@ def test_sequential_ids_with_a_long_shared_prefix(spark):
             for i in range(3000)]
     rows += [("host", "other", "", f"{i:032x}", 1 + i % 3, 5) for i in range(50)]
     assert elect(spark, rows, partitions=3) == brute_force(rows)
+
+
+def _patterned_rows(n):
+    """Adversarial measure orders in one hot group each: rising (every row a
+    record), falling (only the first is), and a zigzag where connections
+    rise while duration falls."""
+    rows = [("host", "rise", "root", f"{i:06d}", i, i) for i in range(n)]
+    rows += [("host", "fall", "root", f"{i:06d}", n - i, n - i) for i in range(n)]
+    rows += [("host", "zig", "root", f"{i:06d}", i // 2 if i % 2 else i, n - i)
+             for i in range(n)]
+    return rows
+
+
+def test_group_runs_across_batches_and_flushes(spark, monkeypatch):
+    monkeypatch.setattr(acc, "_SUMMARY_FLUSH_ROWS", 40)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16")
+    try:
+        rows = _random_rows(11, hot_size=900) + _patterned_rows(400)
+        assert elect(spark, rows, partitions=5) == brute_force(rows)
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_winner_payload_is_the_winning_row(spark):
+    rows = _random_rows(13, hot_size=300)
+    df = spark.createDataFrame(
+        [(*r, f"secret-of-{r[3]}") for r in rows], CAND_DDL + ", password string")
+    got = {(r.kind, r.asset_id, r.username): (r.id, r.password)
+           for r in acc.elect_winners(df, ["password"]).collect()}
+    want = brute_force(rows)
+    assert {k: v[0] for k, v in got.items()} == want
+    assert all(v[1] == f"secret-of-{v[0]}" for v in got.values())
