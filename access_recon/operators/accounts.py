@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from access_recon.functions.ids import content_id, undash_id
 
@@ -217,9 +218,11 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
 
     Input: one partition sorted by (group, id). Output: for every *record*
     of each group run (a row whose connections or duration exceed every
-    earlier row of the run) the record's id and measures, the fold result
-    continuing from it to the end of the run (``best_*``) and the
-    partition index as ``chunk``.
+    earlier row of the run) the record's id and measures, the maxima of the
+    rows before it in the run (``prev_*``, NULL for the first row), the
+    maxima of the whole run (``chunk_*``), the fold result continuing from
+    it to the end of the run (``best_*``) and the partition index as
+    ``chunk``.
 
     For every row the first later row of the run that beats it is found
     with two next-greater stacks (one per measure), and the fold result of
@@ -249,8 +252,8 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
         first[1:] = runs[1:] != runs[:-1]
         cmax = pd.Series(conn).groupby(runs).cummax().to_numpy()
         dmax = pd.Series(dur).groupby(runs).cummax().to_numpy()
-        prev_c = np.empty(n, dtype=np.int64)
-        prev_d = np.empty(n, dtype=np.int64)
+        prev_c = np.zeros(n, dtype=np.int64)
+        prev_d = np.zeros(n, dtype=np.int64)
         prev_c[1:], prev_d[1:] = cmax[:-1], dmax[:-1]
         record = first.copy()
         record[1:] |= (conn[1:] > prev_c[1:]) | (dur[1:] > prev_d[1:])
@@ -276,11 +279,18 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
 
         rec = np.flatnonzero(record)
         won = best[rec]
+        ordinal = np.cumsum(first) - 1
+        run_last = np.append(np.flatnonzero(first)[1:] - 1, n - 1)
+        no_prev = first[rec]
         out = {c: frame[c].to_numpy()[rec] for c in key_cols}
         out["chunk"] = np.full(len(rec), chunk, dtype=np.int32)
         out["id"] = frame["id"].to_numpy()[rec]
         out["connections"] = conn[rec]
         out["duration"] = dur[rec]
+        out["prev_connections"] = pd.arrays.IntegerArray(prev_c[rec], no_prev)
+        out["prev_duration"] = pd.arrays.IntegerArray(prev_d[rec], no_prev)
+        out["chunk_connections"] = cmax[run_last][ordinal][rec]
+        out["chunk_duration"] = dmax[run_last][ordinal][rec]
         out["best_id"] = frame["id"].to_numpy()[won]
         out["best_connections"] = conn[won]
         out["best_duration"] = dur[won]
@@ -323,16 +333,11 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
     return records
 
 
-def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
-    """Winner per (kind, asset_id, username) under the left fold: take
-    candidates in ascending account id; the first is best and each later one
-    replaces it when its connections or its duration is greater.
-
-    Returns the group keys, ``id`` of the winner, its connections and
-    duration, and the ``payload`` columns of the winning row, carried through
-    the fold so that no join back to the candidates is needed. Connections
-    and duration are never NULL (a count and a sum over at least one
-    session).
+def election_records(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """Stage 1 of the election: the record rows of every chunk that can
+    decide a group, each with the fold result from it (``best_*``).
+    Connections and duration are never NULL (a count and a sum over at least
+    one session).
 
     The fold is order-dependent and no ranking expresses it, so it is
     computed exactly in two bounded stages instead of collecting a group:
@@ -350,9 +355,10 @@ def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> Da
        best jumps to the fold result of the first record of a chunk that
        beats it, and the rest of that chunk is skipped.
 
-    Stage 2 holds only records, a handful per chunk for measures in random
-    order, so a group holding a third of all accounts never lands in one
-    array.
+    Stage 2 holds only records that can matter given the maxima of the
+    group's earlier chunks: a handful per chunk for measures in random
+    order, about one per chunk for rising measures, so a group holding a
+    third of all accounts never lands in one array.
     """
     payload = payload or []
     cols = [*GROUP_KEYS, "id", "connections", "duration", *payload]
@@ -365,14 +371,54 @@ def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> Da
     out_ddl = ", ".join(
         [f"{c} {types[c]}" for c in GROUP_KEYS] + ["chunk int"]
         + [f"{c} {types[c]}" for c in ("id", "connections", "duration")]
+        + ["prev_connections bigint", "prev_duration bigint",
+           "chunk_connections bigint", "chunk_duration bigint"]
         + [f"best_{c} {types[c]}" for c in ("id", "connections", "duration", *payload)])
     summary = keyed.select(*cols).mapInPandas(
         chunk_record_function(GROUP_KEYS, payload), out_ddl)
 
+    # The best carried into a chunk is a row of the group's earlier chunks,
+    # so its measures are at most their maxima. A record with an earlier
+    # row of its chunk above those maxima cannot be the first row beating
+    # it and is dropped; in the first chunk only the first row counts. This
+    # keeps rising measures to about one record per chunk. The window runs
+    # over one row per (group, chunk).
+    chunk_keys = [*GROUP_KEYS, "chunk"]
+    chunk_max = summary.groupBy(*chunk_keys).agg(
+        F.max("chunk_connections").alias("_cc"), F.max("chunk_duration").alias("_cd"))
+    earlier = (Window.partitionBy(*GROUP_KEYS).orderBy("chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    reach = chunk_max.select(*chunk_keys, F.max("_cc").over(earlier).alias("_before_c"),
+                             F.max("_cd").over(earlier).alias("_before_d"))
+    return (summary.join(reach, chunk_keys, "inner")
+            .where(F.col("prev_connections").isNull()
+                   | ((F.col("prev_connections") <= F.col("_before_c"))
+                      & (F.col("prev_duration") <= F.col("_before_d"))))
+            .drop("_before_c", "_before_d"))
+
+
+def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """Winner per (kind, asset_id, username) under the left fold: take
+    candidates in ascending account id; the first is best and each later one
+    replaces it when its connections or its duration is greater.
+
+    Returns the group keys, ``id`` of the winner, its connections and
+    duration, and the ``payload`` columns of the winning row, carried through
+    the fold so that no join back to the candidates is needed.
+
+    Stage 1 is :func:`election_records`. Stage 2: per group the record
+    summaries are folded in id order; the carried best jumps to the fold
+    result of the first record of a chunk that beats it, and the rest of
+    that chunk is skipped.
+    """
+    payload = payload or []
+    summary = election_records(candidates, payload)
+    types = {f.name: f.dataType.simpleString() for f in summary.schema.fields}
+
     pay = (F.struct(*[F.col(f"best_{c}").alias(c) for c in payload]) if payload
            else F.lit(None).cast("struct<none:string>"))
     pay_type = "struct<none:string>" if not payload else "struct<" + ",".join(
-        f"{c}:{types[c]}" for c in payload) + ">"
+        f"{c}:{types[f'best_{c}']}" for c in payload) + ">"
     records = summary.select(*GROUP_KEYS, F.struct(
         "id", "chunk", "connections", "duration",
         F.struct(F.col("best_id").alias("id"),
@@ -387,7 +433,7 @@ def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> Da
     folded = groups.select(*GROUP_KEYS, F.expr(f"""
         aggregate(recs, {start}, (s, e) ->
             IF(s.chunk IS NOT NULL AND s.chunk = e.chunk, s,
-               IF({_BEATS},
+               IF(s.chunk IS NULL OR {_BEATS},
                   named_struct('id', e.best.id, 'chunk', e.chunk,
                                'connections', e.best.connections,
                                'duration', e.best.duration, 'p', e.best.p), s)))

@@ -119,3 +119,24 @@ def test_winner_payload_is_the_winning_row(spark):
     want = brute_force(rows)
     assert {k: v[0] for k, v in got.items()} == want
     assert all(v[1] == f"secret-of-{v[0]}" for v in got.values())
+
+
+def test_rising_measures_keep_about_one_record_per_chunk(spark):
+    rows = [("host", "rise", "root", f"{i:06d}", i + 1, i + 1) for i in range(4000)]
+    df = spark.createDataFrame(rows, CAND_DDL).repartition(3)
+    # Keep the eight range partitions apart so the group spans several chunks.
+    conf = {"spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        records = acc.election_records(df).collect()
+        winners = elect(spark, rows, partitions=3)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    chunks = {r.chunk for r in records}
+    assert len(chunks) > 1
+    assert len(records) == len(chunks)
+    assert winners == brute_force(rows)
