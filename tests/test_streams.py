@@ -50,3 +50,24 @@ def test_probe_stream_counts_every_row(spark, scratch_dir):
         F.max("probed_at").alias("last_probed_at"))
     want = want.withColumn("down", F.col("successes") == 0)
     assert rows_multiset(got.collect()) == rows_multiset(want.collect())
+
+
+def test_compacted_usage_equals_batch_result(spark, scratch_dir):
+    sessions = read_table(spark, data_dir("odd"), "login_sessions")
+    src = f"{scratch_dir}/sessions"
+    _split(spark, sessions, src, 7)
+    files = f"{src}/part*/*.parquet"
+    state = f"{scratch_dir}/state"
+    # One file per batch and a base every two batches: seven batches leave
+    # three bases and one update batch after the newest.
+    first = start_session_usage(spark, files, state, max_files_per_trigger=1, compact_every=2)
+    first.processAllAvailable()
+    first.stop()
+    bases = spark.read.parquet(f"{state}/base").select("batch").distinct().collect()
+    assert sorted(r.batch for r in bases) == [1, 3, 5]
+    want = rows_multiset(acc.session_usage(sessions).collect())
+    assert rows_multiset(current_totals(spark, state, ["asset_id", "systemuser_id"])
+                         .collect()) == want
+    # A restart over the same files adds nothing.
+    again = session_usage_stream(spark, files, state, compact_every=2)
+    assert rows_multiset(again.collect()) == want
