@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from access_recon.functions.ids import content_id, undash_id
+from access_recon.session import ensure_checkpoint_dir
 
 ACCOUNT_COLUMNS = ["id", "asset_id", "systemuser_id", "name", "username",
                    "password", "private_key", "public_key"]
@@ -333,32 +334,19 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
     return records
 
 
-def election_records(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
-    """Stage 1 of the election: the record rows of every chunk that can
-    decide a group, each with the fold result from it (``best_*``).
+def chunk_summaries(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """Stage 1 of the election, lazy: every record row of every chunk with
+    the fold result from it (``best_*``); see :func:`chunk_record_function`.
     Connections and duration are never NULL (a count and a sum over at least
     one session).
 
-    The fold is order-dependent and no ranking expresses it, so it is
-    computed exactly in two bounded stages instead of collecting a group:
-
-    1. Candidates are range-partitioned on (group, id) with sampled bounds
-       and sorted within partitions, so every partition holds a contiguous
-       id range of each group it touches and a hot group spreads over many
-       partitions whatever its ids look like; a chunk is (group, partition).
-       Each partition is summarised in one pass (:func:`chunk_record_function`):
-       only a record of a chunk can be the first row that beats a best
-       carried in from earlier chunks, and for each record the fold
-       continuing from it over the rest of the chunk is known. No further
-       shuffle and no per-chunk array is needed.
-    2. Per group the record summaries are folded in id order: the carried
-       best jumps to the fold result of the first record of a chunk that
-       beats it, and the rest of that chunk is skipped.
-
-    Stage 2 holds only records that can matter given the maxima of the
-    group's earlier chunks: a handful per chunk for measures in random
-    order, about one per chunk for rising measures, so a group holding a
-    third of all accounts never lands in one array.
+    Candidates are range-partitioned on (group, id) with sampled bounds and
+    sorted within partitions, so every partition holds a contiguous id range
+    of each group it touches and a hot group spreads over many partitions
+    whatever its ids look like; a chunk is (group, partition). Only a record
+    of a chunk can be the first row that beats a best carried in from
+    earlier chunks, and for each record the fold continuing from it over the
+    rest of the chunk is known. One shuffle, no window, no per-chunk array.
     """
     payload = payload or []
     cols = [*GROUP_KEYS, "id", "connections", "duration", *payload]
@@ -374,15 +362,22 @@ def election_records(candidates: DataFrame, payload: list[str] | None = None) ->
         + ["prev_connections bigint", "prev_duration bigint",
            "chunk_connections bigint", "chunk_duration bigint"]
         + [f"best_{c} {types[c]}" for c in ("id", "connections", "duration", *payload)])
-    summary = keyed.select(*cols).mapInPandas(
-        chunk_record_function(GROUP_KEYS, payload), out_ddl)
-
-    # The best carried into a chunk is a row of the group's earlier chunks,
-    # so its measures are at most their maxima. A record with an earlier
-    # row of its chunk above those maxima cannot be the first row beating
-    # it and is dropped; in the first chunk only the first row counts. This
-    # keeps rising measures to about one record per chunk. The window runs
-    # over one row per (group, chunk).
+    return keyed.select(*cols).mapInPandas(chunk_record_function(GROUP_KEYS, payload), out_ddl)
+
+
+def decisive_records(summary: DataFrame) -> DataFrame:
+    """The records of stored chunk summaries that can decide their group.
+
+    The best carried into a chunk is a row of the group's earlier chunks,
+    so its measures are at most their maxima. A record with an earlier row
+    of its chunk above those maxima cannot be the first row beating it and
+    is dropped; in the first chunk only the first row counts. This keeps
+    rising measures to about one record per chunk. The window runs over one
+    row per (group, chunk).
+
+    ``summary`` is read twice (maxima and records), so it must be stored:
+    chunk numbers are partition indexes of the pass that made them.
+    """
     chunk_keys = [*GROUP_KEYS, "chunk"]
     chunk_max = summary.groupBy(*chunk_keys).agg(
         F.max("chunk_connections").alias("_cc"), F.max("chunk_duration").alias("_cd"))
@@ -397,6 +392,16 @@ def election_records(candidates: DataFrame, payload: list[str] | None = None) ->
             .drop("_before_c", "_before_d"))
 
 
+def election_records(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """Stage 1 stored, then pruned: the per-partition pass runs once, its
+    output is checkpointed into the shared checkpoint folder (so a lost
+    executor loses nothing and both reads see the same chunks), and only
+    decisive records are returned."""
+    summary = chunk_summaries(candidates, payload)
+    ensure_checkpoint_dir(summary.sparkSession)
+    return decisive_records(summary.checkpoint(eager=True))
+
+
 def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """Winner per (kind, asset_id, username) under the left fold: take
     candidates in ascending account id; the first is best and each later one
@@ -406,10 +411,14 @@ def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> Da
     duration, and the ``payload`` columns of the winning row, carried through
     the fold so that no join back to the candidates is needed.
 
-    Stage 1 is :func:`election_records`. Stage 2: per group the record
-    summaries are folded in id order; the carried best jumps to the fold
-    result of the first record of a chunk that beats it, and the rest of
-    that chunk is skipped.
+    The fold is order-dependent and no ranking expresses it, so it is
+    computed exactly in two bounded stages instead of collecting a group.
+    Stage 1 is :func:`election_records`: per chunk the few rows that can
+    decide it, with the fold from each. Stage 2: per group these records are
+    folded in id order; the carried best jumps to the fold result of the
+    first record of a chunk that beats it, and the rest of that chunk is
+    skipped. A group holding a third of all accounts never lands in one
+    task or array.
     """
     payload = payload or []
     summary = election_records(candidates, payload)

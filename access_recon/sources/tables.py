@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_recon.schemas import SOURCE_DDL, SOURCE_TABLES, source_schema
+from access_recon.schemas import SOURCE_TABLES, source_schema
 
 
 class SchemaMismatch(ValueError):
@@ -24,13 +24,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     The stored schema is compared with the declared one from the file
     footers before any data is read, so a missing table, a missing column or
     a column of another type fails at once instead of turning into NULLs.
-    Only the declared columns are returned; later projections prune further
-    and filters are pushed down to the scan.
+    Only the declared columns are returned, from the same read that checked
+    them; later projections prune further and filters are pushed down to
+    the scan.
     """
     declared = source_schema(name)
     path = table_path(tables_dir, name)
-    stored = spark.read.parquet(path).schema
-    stored_types = {f.name: f.dataType for f in stored.fields}
+    frame = spark.read.parquet(path)
+    stored_types = {f.name: f.dataType for f in frame.schema.fields}
     for field in declared.fields:
         found = stored_types.get(field.name)
         if found is None:
@@ -39,7 +40,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
             raise SchemaMismatch(
                 f"{name}: column {field.name} is {found.simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
-    return spark.read.schema(SOURCE_DDL[name]).parquet(path)
+    # Every declared column is stored with its declared type, so selecting
+    # them from this read equals a read with the declared schema, and the
+    # files are listed once.
+    return frame.select(*[field.name for field in declared.fields])
 
 
 class SourceTables:

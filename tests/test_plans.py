@@ -1,5 +1,6 @@
-"""Plan shape: no Python outside the cipher, no Cartesian products, and
-filters and column pruning reaching the Parquet scan."""
+"""Plan shape: no row-at-a-time Python (only the cipher's pandas UDFs and
+the election's per-partition pass run Python, Arrow-batched), no Cartesian
+products, and filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
@@ -38,3 +39,19 @@ def test_session_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(is_finished), EqualTo(is_finished,true), IsNotNull(date_end)" \
         in text or "IsNotNull(date_end)" in text
     assert "remote_addr" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_election_shuffles_candidates_once(spark):
+    """Candidates are range-partitioned once and summarised in place, with
+    no window and no further exchange below the per-partition pass."""
+    from access_recon.operators import accounts as acc
+    from access_recon.sources.tables import SourceTables
+    t = SourceTables(spark, data_dir("sf0.001"))
+    candidates = merge.plan_merge(t).candidates
+    text = plan_text(acc.chunk_summaries(candidates, acc.SECRET_COLUMNS))
+    assert text.count("MapInPandas") == 1
+    below_pass = text.split("MapInPandas", 1)[1]
+    assert below_pass.count("rangepartitioning") == 1
+    assert "Window " not in below_pass
+    above_range = below_pass.split("rangepartitioning", 1)[0]
+    assert "hashpartitioning" not in above_range
