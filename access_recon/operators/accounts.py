@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from access_recon.functions.ids import content_id, undash_id
-from access_recon.session import ensure_checkpoint_dir
+from access_recon.session import job_dir
 
 ACCOUNT_COLUMNS = ["id", "asset_id", "systemuser_id", "name", "username",
                    "password", "private_key", "public_key"]
@@ -375,8 +375,8 @@ def decisive_records(summary: DataFrame) -> DataFrame:
     rising measures to about one record per chunk. The window runs over one
     row per (group, chunk).
 
-    ``summary`` is read twice (maxima and records), so it must be stored:
-    chunk numbers are partition indexes of the pass that made them.
+    ``summary`` is read twice (maxima and records), so it must be a stored
+    table: chunk numbers are partition indexes of the pass that made them.
     """
     chunk_keys = [*GROUP_KEYS, "chunk"]
     chunk_max = summary.groupBy(*chunk_keys).agg(
@@ -392,14 +392,17 @@ def decisive_records(summary: DataFrame) -> DataFrame:
             .drop("_before_c", "_before_d"))
 
 
-def election_records(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
-    """Stage 1 stored, then pruned: the per-partition pass runs once, its
-    output is checkpointed into the shared checkpoint folder (so a lost
-    executor loses nothing and both reads see the same chunks), and only
-    decisive records are returned."""
-    summary = chunk_summaries(candidates, payload)
-    ensure_checkpoint_dir(summary.sparkSession)
-    return decisive_records(summary.checkpoint(eager=True))
+def election_records(candidates: DataFrame, payload: list[str] | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Stage 1 stored, then pruned: the per-partition pass runs once and its
+    output is written as a table (under ``out_dir``, else a fresh folder
+    below the shared checkpoint folder) and read back, so a lost executor
+    loses nothing, both reads see the same chunks, and the lineage above it
+    is not recomputed. Only decisive records are returned."""
+    spark = candidates.sparkSession
+    path = f"{job_dir(spark, 'election', out_dir)}/chunk_summaries"
+    chunk_summaries(candidates, payload).write.mode("overwrite").parquet(path)
+    return decisive_records(spark.read.parquet(path))
 
 
 def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ table instead of re-running the election.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,18 @@ MERGED_COLUMNS = ["kind", "id", "owner_id", "systemuser_id", "name", "username",
 DB_CLOUD = ("db", "cloud")
 
 
-@dataclass
 class MergePlan:
-    """Lazy frames of one account merge."""
-    surviving_hosts: DataFrame      # host accounts after the purge
-    candidates: DataFrame           # candidates that enter the election
-    winners: DataFrame              # elected credential per group
+    """Frames of one account merge: host accounts after the purge, the
+    candidates entering the election, and (on first use, since the election
+    stores its chunk summaries) the elected credential per group."""
+
+    def __init__(self, surviving_hosts: DataFrame, candidates: DataFrame):
+        self.surviving_hosts = surviving_hosts
+        self.candidates = candidates
+
+    @cached_property
+    def winners(self) -> DataFrame:
+        return acc.elect_credentials(self.candidates)
 
 
 def db_cloud_app_ids(apps: DataFrame) -> DataFrame:
@@ -56,7 +63,7 @@ def election_candidates(t: SourceTables, surviving_hosts: DataFrame,
 def plan_merge(t: SourceTables, usage: DataFrame | None = None) -> MergePlan:
     surviving = acc.purge_protocol_mismatch(t.host_accounts, t.system_users, t.hosts)
     candidates = election_candidates(t, surviving, usage)
-    return MergePlan(surviving, candidates, acc.elect_credentials(candidates))
+    return MergePlan(surviving, candidates)
 
 
 def merged_accounts(t: SourceTables, winners: DataFrame, surviving: DataFrame) -> DataFrame:
