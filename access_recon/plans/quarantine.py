@@ -12,18 +12,21 @@ from access_recon.sources.tables import SourceTables
 
 def session_quarantine(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
-    """Write clean sessions to ``<out>/clean`` and quarantined ones with
-    their reason to ``<out>/quarantined``; return the quarantined rows."""
+    """Write every checked session once, partitioned by outcome: the clean
+    sessions are ``<out>/sessions/outcome=clean`` and the quarantined ones
+    with their reason ``<out>/sessions/outcome=quarantined`` (each folder a
+    Parquet table of its own). The session log, the largest table, is
+    written in one pass and never read back whole. Returns the quarantined
+    rows."""
     out = job_dir(spark, "session_quarantine", out_dir)
     t = SourceTables(spark, tables_dir)
     reasons = quarantine.session_reasons(t.login_sessions, t.hosts, t.apps)
-    reasons.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
-    (checked.where(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").parquet(f"{out}/clean"))
-    (checked.where(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(f"{out}/quarantined"))
-    return spark.read.parquet(f"{out}/quarantined").select("id", "reason")
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+    checked = reasons.withColumn("outcome", outcome)
+    schema = checked.schema
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/sessions")
+    stored = spark.read.schema(schema).parquet(f"{out}/sessions")
+    return stored.where(F.col("outcome") == "quarantined").select("id", "reason")
 
 
 def app_attrs_quarantine(spark: SparkSession, tables_dir: str,

@@ -133,3 +133,18 @@ def test_jdbc_read_splits_on_id_ranges(spark, scratch_dir):
                            key_column='"id"')
     assert back.rdd.getNumPartitions() == 4
     assert rows_multiset(back.collect()) == rows_multiset(hosts.collect())
+
+
+def test_session_quarantine_writes_both_outcomes_once(spark, scratch_dir):
+    from access_recon.plans.quarantine import session_quarantine
+    from access_recon.sources.tables import read_table
+    out = f"{scratch_dir}/quarantine"
+    got = session_quarantine(spark, data_dir("odd"), out)
+    clean = spark.read.parquet(f"{out}/sessions/outcome=clean")
+    held = spark.read.parquet(f"{out}/sessions/outcome=quarantined")
+    sessions = read_table(spark, data_dir("odd"), "login_sessions")
+    # One row per session id across both tables, and none lost.
+    assert clean.count() + held.count() == sessions.select("id").distinct().count()
+    assert clean.where("reason IS NOT NULL").count() == 0
+    assert held.where("reason IS NULL").count() == 0
+    assert sorted(r.id for r in got.collect()) == sorted(r.id for r in held.collect())
