@@ -7,10 +7,6 @@ fails fast on a malformed line or a missing folder.
 
 from __future__ import annotations
 
-import os
-import stat
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -21,24 +17,21 @@ from access_recon.schemas import SNAPSHOT_DDL, snapshot_schema
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def _local_path(path: str) -> str | None:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return parsed.path
-    return None
-
-
-def restrict_to_owner(path: str) -> None:
-    """Make a local snapshot folder and its files readable by the owner only
-    (0700 / 0600); snapshots hold secrets. On a cluster file system the
-    folder's permissions follow the file system's umask setting."""
-    local = _local_path(path)
-    if local is None or not os.path.isdir(local):
+def restrict_to_owner(spark: SparkSession, path: str) -> None:
+    """Make a snapshot folder readable by its owner only (0700, files 0600);
+    snapshots hold secrets. Permissions are set through the Hadoop file
+    system of the path, so this works on a cluster file system as well as a
+    local disk; stores without permissions leave them as they are."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
         return
-    os.chmod(local, stat.S_IRWXU)
-    for entry in os.scandir(local):
-        if entry.is_file():
-            os.chmod(entry.path, stat.S_IRUSR | stat.S_IWUSR)
+    permission = jvm.org.apache.hadoop.fs.permission.FsPermission
+    fs.setPermission(folder, permission("700"))
+    for status in fs.listStatus(folder):
+        if status.isFile():
+            fs.setPermission(status.getPath(), permission("600"))
 
 
 def write_snapshot(df: DataFrame, path: str) -> int:
@@ -46,7 +39,7 @@ def write_snapshot(df: DataFrame, path: str) -> int:
     number of lines written (counted from the written folder)."""
     (df.write.mode("overwrite").option("ignoreNullFields", "false")
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path))
-    restrict_to_owner(path)
+    restrict_to_owner(df.sparkSession, path)
     return df.sparkSession.read.text(path).count()
 
 

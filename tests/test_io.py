@@ -60,6 +60,8 @@ def test_snapshots_round_trip_and_are_private(spark, scratch_dir):
         back = read_snapshot(spark, path, name)
         assert rows_multiset(back.collect()) == rows_multiset(frames[name].collect()), name
         assert stat.S_IMODE(os.stat(path).st_mode) == 0o700
+        for entry in os.scandir(path):
+            assert stat.S_IMODE(os.stat(entry.path).st_mode) & 0o077 == 0, entry.path
     again = upgrade.write_snapshots(spark, tables, scratch_dir).collect()
     assert sorted(again) == sorted(counts)
 
