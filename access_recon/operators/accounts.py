@@ -209,9 +209,11 @@ GROUP_KEYS = ["kind", "asset_id", "username"]
 
 _BEATS = "(e.connections > s.connections OR e.duration > s.duration)"
 
-# Rows buffered before complete groups of a partition are summarised; a
-# group run longer than this is kept whole until it ends.
+# Rows buffered before complete groups of a partition are summarised.
 _SUMMARY_FLUSH_ROWS = 50_000
+# A group run is cut into chunks of at most this many rows, so the memory of
+# the pass does not depend on how large the partitions are.
+_MAX_CHUNK_ROWS = 1_000_000
 
 
 def chunk_record_function(key_cols: list[str], payload: list[str]):
@@ -222,8 +224,10 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
     earlier row of the run) the record's id and measures, the maxima of the
     rows before it in the run (``prev_*``, NULL for the first row), the
     maxima of the whole run (``chunk_*``), the fold result continuing from
-    it to the end of the run (``best_*``) and the partition index as
-    ``chunk``.
+    it to the end of the run (``best_*``) and the chunk number, which rises
+    with id inside a group. A run longer than ``_MAX_CHUNK_ROWS`` is cut
+    into several chunks, so memory stays bounded however large the
+    partition.
 
     For every row the first later row of the run that beats it is found
     with two next-greater stacks (one per measure), and the fold result of
@@ -236,6 +240,7 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
     import pandas as pd
 
     flush_rows = _SUMMARY_FLUSH_ROWS
+    max_chunk_rows = _MAX_CHUNK_ROWS
 
     def run_index(frame: pd.DataFrame) -> np.ndarray:
         change = np.zeros(len(frame), dtype=bool)
@@ -246,6 +251,7 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
         return np.cumsum(change)
 
     def summarise(frame: pd.DataFrame, runs: np.ndarray, chunk: int) -> pd.DataFrame:
+        # Every run of ``frame`` is one chunk, numbered ``chunk``.
         conn = frame["connections"].to_numpy(dtype=np.int64)
         dur = frame["duration"].to_numpy(dtype=np.int64)
         n = len(frame)
@@ -284,7 +290,7 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
         run_last = np.append(np.flatnonzero(first)[1:] - 1, n - 1)
         no_prev = first[rec]
         out = {c: frame[c].to_numpy()[rec] for c in key_cols}
-        out["chunk"] = np.full(len(rec), chunk, dtype=np.int32)
+        out["chunk"] = np.full(len(rec), chunk, dtype=np.int64)
         out["id"] = frame["id"].to_numpy()[rec]
         out["connections"] = conn[rec]
         out["duration"] = dur[rec]
@@ -304,7 +310,10 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
 
     def records(batches):
         from pyspark import TaskContext
-        chunk = TaskContext.get().partitionId()
+        # Chunk numbers rise along the partition: the partition index, then
+        # one step for every cut of an over-long run.
+        base = TaskContext.get().partitionId() << 31
+        cuts = 0
         pending: list[pd.DataFrame] = []
         pending_rows = 0
         pending_key = None
@@ -312,9 +321,16 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
             if batch.empty:
                 continue
             # A batch that only continues the open group run completes no
-            # group: keep it without copying.
+            # group: keep it without copying, unless the run is due a cut.
             continues = (bool(pending) and key_at(batch, 0) == pending_key
                          and key_at(batch, len(batch) - 1) == pending_key)
+            if continues and pending_rows + len(batch) > max_chunk_rows:
+                # Earlier complete groups may still be buffered; they end
+                # in this chunk number and the open run is cut here.
+                frame = pd.concat(pending, ignore_index=True)
+                yield summarise(frame, run_index(frame), base + cuts)
+                cuts += 1
+                pending, pending_rows = [], 0
             pending.append(batch)
             pending_rows += len(batch)
             pending_key = key_at(batch, len(batch) - 1)
@@ -324,12 +340,12 @@ def chunk_record_function(key_cols: list[str], payload: list[str]):
             runs = run_index(frame)
             last = int(np.searchsorted(runs, runs[-1]))
             if last > 0:
-                yield summarise(frame.iloc[:last], runs[:last], chunk)
+                yield summarise(frame.iloc[:last], runs[:last], base + cuts)
             rest = frame.iloc[last:]
             pending, pending_rows = [rest], len(rest)
         if pending:
             frame = pd.concat(pending, ignore_index=True)
-            yield summarise(frame, run_index(frame), chunk)
+            yield summarise(frame, run_index(frame), base + cuts)
 
     return records
 
@@ -357,7 +373,7 @@ def chunk_summaries(candidates: DataFrame, payload: list[str] | None = None) ->
              .sortWithinPartitions(*GROUP_KEYS, "id"))
     types = {f.name: f.dataType.simpleString() for f in keyed.schema.fields}
     out_ddl = ", ".join(
-        [f"{c} {types[c]}" for c in GROUP_KEYS] + ["chunk int"]
+        [f"{c} {types[c]}" for c in GROUP_KEYS] + ["chunk bigint"]
         + [f"{c} {types[c]}" for c in ("id", "connections", "duration")]
         + ["prev_connections bigint", "prev_duration bigint",
            "chunk_connections bigint", "chunk_duration bigint"]
@@ -439,7 +455,7 @@ def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> Da
                  pay.alias("p")).alias("best")).alias("rec"))
     groups = records.groupBy(*GROUP_KEYS).agg(
         F.array_sort(F.collect_list("rec")).alias("recs"))
-    start = ("named_struct('id', CAST(NULL AS STRING), 'chunk', CAST(NULL AS INT), "
+    start = ("named_struct('id', CAST(NULL AS STRING), 'chunk', CAST(NULL AS BIGINT), "
              "'connections', CAST(-1 AS BIGINT), 'duration', CAST(-1 AS BIGINT), "
              f"'p', CAST(NULL AS {pay_type}))")
     folded = groups.select(*GROUP_KEYS, F.expr(f"""

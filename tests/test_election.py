@@ -98,8 +98,10 @@ def _patterned_rows(n):
     return rows
 
 
-def test_group_runs_across_batches_and_flushes(spark, monkeypatch):
+@pytest.mark.parametrize("max_chunk_rows", [1_000_000, 25, 100])
+def test_group_runs_across_batches_and_flushes(spark, monkeypatch, max_chunk_rows):
     monkeypatch.setattr(acc, "_SUMMARY_FLUSH_ROWS", 40)
+    monkeypatch.setattr(acc, "_MAX_CHUNK_ROWS", max_chunk_rows)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)
     spark.conf.set(key, "16")
