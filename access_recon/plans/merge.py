@@ -123,7 +123,9 @@ def run_merge(spark: SparkSession, t: SourceTables, out_dir: str | None = None)
      .select("id", F.col("owner_id").alias("app_id"), "systemuser_id", "name", "username",
              *acc.SECRET_COLUMNS)
      .write.mode("overwrite").parquet(f"{out}/app_accounts"))
-    purged = acc.purged_count(t.host_accounts, t.system_users, t.hosts).first()["purged"]
+    # The merge keeps every surviving host account, so the purge removed
+    # exactly the difference; both counts read stored tables only.
+    purged = t.host_accounts.count() - spark.read.parquet(f"{out}/host_accounts").count()
     report = summary_frame(stored, winners, candidates, purged)
     report.write.mode("overwrite").parquet(f"{out}/report")
     return MergeRun(out, stored, winners, candidates, purged)
