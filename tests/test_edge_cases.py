@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from access_recon.functions.ids import content_id, dash_id, undash_id, uuid5_hex
 from access_recon.operators import accounts as acc
 from access_recon.operators import acls, assets, paging, permissions, reachability as reach
+from access_recon.sources.tables import SourceTables
+from conftest import data_dir
 
 HOST_DDL = ("id string, ip string, hostname string, protocols string, is_active boolean, "
             "public_ip string, comment string")
@@ -220,10 +222,7 @@ def test_content_id_writes_null_as_empty(spark):
 
 
 def test_purged_count_is_the_accounts_the_purge_removes(spark):
-    import os
-
-    from access_recon.sources.tables import SourceTables
-    t = SourceTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    t = SourceTables(spark, data_dir("odd"))
     kept = acc.purge_protocol_mismatch(t.host_accounts, t.system_users, t.hosts).count()
     purged = acc.purged_count(t.host_accounts, t.system_users, t.hosts).first()["purged"]
     assert purged > 0
