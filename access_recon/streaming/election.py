@@ -3,18 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
+from access_recon.operators import accounts as acc
 from access_recon.plans.merge import plan_merge
 from access_recon.sources.tables import SourceTables
 from access_recon.streaming.state import session_usage_stream
 
+WINNER_COLUMNS = [*acc.GROUP_KEYS, "id", "connections", "duration"]
+
+
+def _newest(spark: SparkSession, path: str, column: str) -> tuple[DataFrame | None, int | None]:
+    """The rows of the newest ``<column>=<n>`` folder under ``path``."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return None, None
+    newest = stored.agg(F.max(column).alias("n")).first()["n"]
+    if newest is None:
+        return None, None
+    return stored.where(F.col(column) == newest).drop(column), int(newest)
+
 
 def credential_election_stream(spark: SparkSession, tables_dir: str, sessions_path: str,
                                state_dir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bring the streamed usage up to date, then elect over the static
-    account tables with that usage. The election reads only the compact
-    usage table, so it can run after any micro-batch."""
+    """Bring the streamed usage up to date, then bring the stored winners up
+    to date: the first run elects every group; later runs re-elect only the
+    groups holding an account whose usage changed in the update batches
+    since the last election (new usage included) and keep every other
+    winner, since the account tables are static and an untouched group's
+    candidates are the same. Winners are written to
+    ``<state>/election/upto=<usage batch>`` and read back."""
     usage = session_usage_stream(spark, sessions_path, state_dir, max_files_per_trigger)
-    winners = plan_merge(SourceTables(spark, tables_dir), usage).winners
-    return winners.select("kind", "asset_id", "username", "id", "connections", "duration")
+    updates = spark.read.parquet(f"{state_dir}/updates")
+    latest = updates.agg(F.max("batch").alias("b")).first()["b"]
+    elected_dir = f"{state_dir}/election"
+    previous, upto = _newest(spark, elected_dir, "upto")
+    if previous is not None and upto == latest:
+        return previous
+    plan = plan_merge(SourceTables(spark, tables_dir), usage)
+    if previous is None:
+        winners = plan.winners.select(*WINNER_COLUMNS)
+    else:
+        changed = (updates.where(F.col("batch") > upto)
+                   .select(F.col("asset_id").alias("_owner"),
+                           F.col("systemuser_id").alias("_su")).distinct())
+        cands = plan.candidates
+        touched = (cands.join(changed, (cands["asset_id"] == changed["_owner"])
+                              & (cands["systemuser_id"] == changed["_su"]), "left_semi")
+                   .select(*acc.GROUP_KEYS).distinct())
+        fresh = acc.elect_credentials(cands.join(touched, acc.GROUP_KEYS, "left_semi"))
+        winners = (previous.join(touched, acc.GROUP_KEYS, "left_anti")
+                   .unionByName(fresh.select(*WINNER_COLUMNS)))
+    path = f"{elected_dir}/upto={int(latest)}"
+    winners.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*WINNER_COLUMNS)

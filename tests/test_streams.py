@@ -71,3 +71,30 @@ def test_compacted_usage_equals_batch_result(spark, scratch_dir):
     # A restart over the same files adds nothing.
     again = session_usage_stream(spark, files, state, compact_every=2)
     assert rows_multiset(again.collect()) == want
+
+
+def test_election_stream_reelects_only_what_changed(spark, scratch_dir):
+    from access_recon.plans import merge
+    from access_recon.streaming.election import credential_election_stream
+    tables = data_dir("odd")
+    sessions = read_table(spark, tables, "login_sessions")
+    src = f"{scratch_dir}/sessions"
+    shuffled = sessions.withColumn("_part", (F.rand(5) * 6).cast("int"))
+    state = f"{scratch_dir}/state"
+    cols = ["kind", "asset_id", "username", "id", "connections", "duration"]
+    # First three files, then three more arriving later in the same folder.
+    for p in range(6):
+        (shuffled.where(F.col("_part") == p).drop("_part").coalesce(1)
+         .write.mode("overwrite").parquet(f"{src}/part{p:02d}"))
+        if p == 2:
+            credential_election_stream(spark, tables, f"{src}/part*/*.parquet", state,
+                                       max_files_per_trigger=1).collect()
+    got = credential_election_stream(spark, tables, f"{src}/part*/*.parquet", state,
+                                     max_files_per_trigger=1)
+    want = merge.elect_credentials(spark, tables).select(*cols)
+    assert rows_multiset(got.select(*cols).collect()) == rows_multiset(want.collect())
+    elections = spark.read.parquet(f"{state}/election").select("upto").distinct().count()
+    assert elections == 2
+    # Nothing new: the stored winners are returned as they are.
+    again = credential_election_stream(spark, tables, f"{src}/part*/*.parquet", state)
+    assert rows_multiset(again.select(*cols).collect()) == rows_multiset(want.collect())
