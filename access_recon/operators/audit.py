@@ -23,17 +23,22 @@ def shared_passwords(host_accounts: DataFrame, app_accounts: DataFrame,
     (accounts of unknown system users are left out, as in the effective
     account view); '' is no password. A password is reported only by its
     SHA-256 fingerprint (hex), with the number of accounts, distinct owners
-    (kind and id) and distinct system users holding it. The secret itself
-    leaves the first projection as a fingerprint and never reaches a
-    shuffle.
+    (kind and id) and distinct system users holding it. Both sides are
+    fingerprinted in their scans, so no secret crosses a shuffle or a
+    broadcast.
     """
+    def fingerprint(c):
+        # NULL stays NULL (inherit), '' stays '' (no password), else SHA-256.
+        return F.when(F.col(c) == "", F.lit("")).otherwise(F.sha2(F.col(c), 256))
+
     acc = owner_accounts(host_accounts, app_accounts).select(
-        "kind", "owner_id", "systemuser_id", "password")
-    su = system_users.select(F.col("id").alias("_su_id"), F.col("password").alias("_su_password"))
-    effective = F.coalesce(F.col("password"), F.col("_su_password"), F.lit(""))
+        "kind", "owner_id", "systemuser_id", fingerprint("password").alias("_fp"))
+    su = system_users.select(F.col("id").alias("_su_id"),
+                             fingerprint("password").alias("_su_fp"))
+    effective = F.coalesce(F.col("_fp"), F.col("_su_fp"), F.lit(""))
     held = (acc.join(su, acc["systemuser_id"] == su["_su_id"], "inner")
             .where(effective != "")
-            .select(F.sha2(effective, 256).alias("fingerprint"),
+            .select(effective.alias("fingerprint"),
                     F.concat_ws(":", "kind", "owner_id").alias("owner"), "systemuser_id"))
     per_owner = held.groupBy("fingerprint", "owner").agg(F.count(F.lit(1)).alias("n"))
     totals = per_owner.groupBy("fingerprint").agg(

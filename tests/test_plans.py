@@ -55,3 +55,20 @@ def test_election_shuffles_candidates_once(spark):
     assert "Window " not in below_pass
     above_range = below_pass.split("rangepartitioning", 1)[0]
     assert "hashpartitioning" not in above_range
+
+
+def test_password_reuse_moves_fingerprints_only(spark):
+    """No shuffle or broadcast of the reuse report carries a password
+    column; only fingerprints move between tasks."""
+    import re
+
+    from access_recon.plans import audit
+    df = audit.shared_passwords(spark, data_dir("sf0.001"))
+    text = spark.sparkContext._jvm.PythonSQLUtils.explainString(
+        df._jdf.queryExecution(), "formatted")
+    sections = re.split(r"\n(?=\(\d+\) )", text)
+    exchanges = [sec for sec in sections if re.match(r"\(\d+\) \w*Exchange", sec)]
+    assert exchanges
+    for sec in exchanges:
+        inputs = re.search(r"Input \[\d+\]: \[(.*)\]", sec).group(1)
+        assert "password" not in inputs, sec
