@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from access_recon.llm.decontamination import find_passages, hit_words
 from access_recon.llm.exact_dedup import DigestIndex
 from access_recon.llm.mixing import mix_sources
 from access_recon.llm.sharding import assign_shards
 from access_recon.llm.tables import scratch_path
+from access_recon.llm.token_files import read_token_files, write_token_files
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +53,27 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return mix_sources(docs, cycled_weights(docs)).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is verbatim benchmark text, and of which items."""
+    found = find_passages(read(spark, tables_dir, "documents").select("doc_id", "text"),
+                          read(spark, tables_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
+    return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), hit_words().alias("n_hit"),
+                        F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+                        (F.size("matches") > 0).alias("contaminated"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token files of all documents, and what they hold of each document.
+
+    ``tokenizer_dir`` (by default the environment's TOKENIZER_DIR) holds the
+    tokenizer's file byte_bpe_50k.json.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer_json = f.read()
+    folder = scratch_path(spark, "token-files")
+    parts = write_token_files(read(spark, tables_dir, "documents"), folder, tokenizer_json, end_id=2)
+    return read_token_files(parts, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
