@@ -39,9 +39,9 @@ def as_bytes(column: pa.Array) -> list[bytes]:
 
 
 def map_texts(docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-              schema: str | StructType) -> DataFrame:
+              schema: str | StructType, text: str = "text") -> DataFrame:
     """``docs`` through ``work``, which gets its rows in slices of bounded size."""
-    return docs.mapInArrow(lambda batches: work(slices(batches)), schema)
+    return docs.mapInArrow(lambda batches: work(slices(batches, text)), schema)
 
 
 def unused_name(df: DataFrame, name: str) -> str:
