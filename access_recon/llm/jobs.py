@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from access_recon.llm.decontamination import find_passages, hit_words
 from access_recon.llm.exact_dedup import DigestIndex
 from access_recon.llm.html_text import extract_main_text
+from access_recon.llm.jaccard_join import near_duplicates
 from access_recon.llm.language_id import identify_languages
 from access_recon.llm.mixing import mix_sources
 from access_recon.llm.samples import held_out
@@ -86,25 +87,24 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document, learned from the documents not held out."""
     docs = read(spark, tables_dir, "documents")
-    labelled = docs.where(~held_out()).select("doc_id", "text", F.col("lang").alias("label"))
-    return identify_languages(docs.select("doc_id", "text"), labelled).select(
+    labels = docs.where(~held_out()).select("doc_id", F.col("lang").alias("label"))
+    return identify_languages(docs.select("doc_id", "text"), labels).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 TOXIC_FROM = 0.3
 
 
-def toxicity_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their label, without those held out: doc_id, text, label."""
-    known = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")).distinct()
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def toxicity_labels(labels: DataFrame) -> DataFrame:
+    """The labels that may be learned from: doc_id, label."""
+    return labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document, learned from the labels not held out."""
     docs = read(spark, tables_dir, "documents")
-    labelled = toxicity_labels(docs, read(spark, tables_dir, "labels"))
-    return score_toxicity(docs.select("doc_id", "text"), labelled).select(
+    labels = toxicity_labels(read(spark, tables_dir, "labels"))
+    return score_toxicity(docs.select("doc_id", "text"), labels).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
@@ -112,3 +112,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of each web page."""
     return extract_main_text(read(spark, tables_dir, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return near_duplicates(read(spark, tables_dir, "documents"))

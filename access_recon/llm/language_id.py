@@ -86,15 +86,15 @@ def predict_batches(model: LanguageModel | None, batches: Iterator[pa.RecordBatc
         yield batch.append_column("lang_pred", pa.array(names, pa.string())).append_column("score", pa.array(values))
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 600) -> DataFrame:
+def identify_languages(docs: DataFrame, labels: DataFrame, per_language: int = 600) -> DataFrame:
     """``docs`` with ``lang_pred`` and its ``score`` (0 to 1), from whole texts.
 
-    Learns from up to ``per_language`` texts of each label of ``labelled``
-    (doc_id, text, label). A text without any letter, an empty or a null one
+    Learns from up to ``per_language`` texts of each label of ``labels``
+    (doc_id, label). A text without any letter, an empty or a null one
     is ``und`` with score 0, and so is every text if there is nothing to learn
     from. Columns lang_pred and score of ``docs`` are replaced.
     """
-    sample = labelled_sample(labelled, per_language)
+    sample = labelled_sample(docs, labels, per_language)
     model = LanguageModel(sample) if sample else None
     rows = docs.drop(*[c for c in docs.columns if c.lower() in ("lang_pred", "score")])
     return map_texts(rows, partial(predict_batches, model),

@@ -11,15 +11,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def labelled_sample(rows: DataFrame, per_label: int, seed: int = 11) -> list[tuple[str, object]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, longest: int | None = None,
+                    seed: int = 11) -> list[tuple[str, object]]:
     """Up to ``per_label`` texts of each label, as (text, label) in a fixed order.
 
-    ``rows`` has doc_id, text and label; nulls are left out. Labels are drawn
-    from the ids alone; the texts are read only for the rows drawn.
+    ``docs`` has doc_id and text, ``labels`` doc_id and label; nulls are left
+    out, and so are drawn texts of more than ``longest`` characters. Ids are
+    drawn from the labels alone, so only texts that were drawn leave their task.
     """
-    rows = rows.where("doc_id IS NOT NULL AND text IS NOT NULL AND label IS NOT NULL")
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id"))
-    drawn = (rows.select("doc_id", "label").withColumn("place", place)
-             .where(F.col("place") <= per_label).select("doc_id", "label"))
-    texts = rows.join(F.broadcast(drawn), ["doc_id", "label"], "left_semi")  # per_label rows of each label
-    return sorted((r.text, r.label) for r in texts.select("text", "label").collect())
+    drawn = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label").distinct()
+             .withColumn("place", place).where(F.col("place") <= per_label).drop("place"))
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    if longest:
+        texts = texts.where(F.length("text") <= longest)
+    texts = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return sorted((r.text, r.label) for r in texts.collect())

@@ -131,9 +131,9 @@ class ToxicityModel:
         chance = n[1] / max(1, sum(n))
         surely = -math.log(10 * (1 + sum(map(len, seen))))
 
-        def telling(clean: int, toxic: int) -> bool:
+        def telling(clean: int, toxic: int, least: float = 0.8) -> bool:
             share = toxic / max(1, clean + toxic)
-            if share < 0.8 or not 0 < chance < 0.9:
+            if share < least or not 0 < chance < 0.9:
                 return False
             gain = toxic * math.log(chance / share)
             return gain + (clean * math.log((1 - chance) / (1 - share)) if clean else 0) < surely
@@ -145,7 +145,7 @@ class ToxicityModel:
             longer[key[:-1]] = max(longer.get(key[:-1], 0), toxic)
         for key in sorted(seen[1], key=len):
             clean, toxic, before, forms = seen[1][key]
-            if (len(forms) >= 4 and telling(clean, len(before)) and longer.get(key, 0) < 0.95 * toxic
+            if (len(forms) >= 4 and telling(clean, len(before), 0.97) and longer.get(key, 0) < 0.95 * toxic
                     and not any(key[:k] in stems for k in STEM_LENGTHS)):
                 stems[key] = precision(clean, toxic)
         terms = {w: (precision(clean, toxic), 0.25) for w, (clean, toxic, before, _) in seen[0].items()
@@ -192,15 +192,15 @@ def score_batches(model: ToxicityModel | None, batches: Iterator[pa.RecordBatch]
         yield batch.append_column("score", pa.array(scores, pa.float64()))
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, per_label: int = 3000, longest: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, longest: int = 20_000) -> DataFrame:
     """``docs`` with ``score``, 0 to 1: how likely the whole text is abusive.
 
-    Learns from up to ``per_label`` texts of either label of ``labelled``
-    (doc_id, text, label 1 or 0) that have at most ``longest`` characters.
+    Learns from up to ``per_label`` texts of either label of ``labels``
+    (doc_id, label 1 or 0) that have at most ``longest`` characters.
     Null and empty texts score 0, and so do all texts if there are no labels.
     A column score of ``docs`` is replaced.
     """
-    sample = labelled_sample(labelled.where(F.length("text") <= longest), per_label)
+    sample = labelled_sample(docs, labels, per_label, longest)
     model = ToxicityModel(sample) if sample else None
     rows = docs.drop(*[c for c in docs.columns if c.lower() == "score"])
     return map_texts(rows, partial(score_batches, model), rows.withColumn("score", F.lit(0.0)).schema)

@@ -24,7 +24,7 @@ def test_languages_of_held_out_documents(spark):
 
 def test_texts_without_letters_and_without_labels(spark):
     docs = spark.createDataFrame(odd_rows() + [(200, "12 ?! \n", "en", None, 3)], DOCS)
-    labelled = docs.select("doc_id", "text", F.col("lang").alias("label"))
+    labelled = docs.select("doc_id", F.col("lang").alias("label"))
     got = {r.doc_id: r for r in identify_languages(docs, labelled).collect()}
     assert [got[i].lang_pred for i in (100, 101, 200)] == ["und"] * 3 and got[102].lang_pred == "de"
     assert {r.lang_pred for r in identify_languages(docs, labelled.limit(0)).collect()} == {"und"}
