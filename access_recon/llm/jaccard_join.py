@@ -27,6 +27,7 @@ SHINGLE_WORDS = 5
 FREQUENT_FROM = 32          # documents
 FREQUENT_SHINGLES = 1 << 18  # at most so many, the most frequent, are handled as pairs
 FILTER_BITS = 24
+TURNS = 3
 CACHED_WORDS = 500_000
 GOLDEN, OTHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -154,26 +155,50 @@ def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) of set ids that are near-duplicates.
+def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingles of the sets in ``ids`` (set_id), built again from the texts.
 
-    Sets are built again from the texts, only for ids that a filter of
-    fixed size lets through.
+    Only ids that a filter of fixed size lets through leave their task.
     """
-    pairs = stored(pairs, "candidate-pairs")
-    slot = F.pmod("id", F.lit(1 << FILTER_BITS))
-    words = (pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot.alias("slot")).groupBy((F.col("slot") / 32).cast("int").alias("word"))
+    slot = F.pmod("set_id", F.lit(1 << FILTER_BITS))
+    words = (ids.select(slot.alias("slot")).groupBy((F.col("slot") / 32).cast("int").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).collect())
     bits = np.zeros((1 << FILTER_BITS) // 32, np.uint32)
     bits[[w.word for w in words]] = [w.bits for w in words]
     wanted = np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
-    sets = map_texts(docs, partial(wanted_sets, wanted), "set_id BIGINT, tokens BINARY").dropDuplicates(["set_id"])
-    sets = stored(sets, "shingle-sets")
+    sets = map_texts(docs, partial(wanted_sets, wanted), "set_id BIGINT, tokens BINARY")
+    return stored(sets.dropDuplicates(["set_id"]), "shingle-sets")
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) of set ids that are near-duplicates."""
     joined = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a")), "a")
               .join(sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tokens_b")), "b"))
     return stored(map_texts(joined, linked, "a BIGINT, b BIGINT", "tokens_a"), "links")
 
 
+def keys_apart(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """The keys that sets of several groups share, with the largest group of each."""
+    grouped = (keys.join(groups, F.col("set_id") == F.col("node"), "left")
+               .select("set_id", "n", "single", "key", F.coalesce("component", "set_id").alias("group")))
+    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("size"), (-F.min("n")).alias("slim"))
+    split = (sizes.groupBy("key").agg(F.max_by("group", F.struct("size", "slim", "group")).alias("largest"),
+                                      F.count("*").alias("groups")).where("groups > 1"))
+    return stored(grouped.join(split.select("key", "largest"), "key"), "keys-apart")
+
+
+def proposals(apart: DataFrame, turn: int) -> DataFrame:
+    """For each set outside a key's largest group one partner inside: of its keys'
+    candidates in this turn, the one it shares most keys with. The smallest set
+    comes first, as it is nearest to what all have in common; every other turn they are random."""
+    rank = F.xxhash64("set_id", F.lit(turn)) if turn % 2 else F.struct("n", "set_id")
+    drawn = (apart.where("group = largest").groupBy("key")
+             .agg(F.min_by("set_id", rank).alias("b")))
+    return (apart.where("group <> largest").join(drawn, "key").groupBy("set_id", "single", "b")
+            .agg(F.count("*").alias("shared")).where("shared * 5 >= single")
+            .groupBy(F.col("set_id").alias("a")).agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -182,10 +207,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links lead to. Null texts and texts without words have no shingles and no
     links. Repeated rows stay repeated; other columns are not read.
 
-    Equal sets are one node. Sets are first linked to the partner with which
-    they share most keys among the first of each key; that joins the large
-    groups. Only sets that share a key and are still apart are then paired,
-    counted and compared, so large groups never make all their pairs.
+    Equal sets are one node. In a few turns every set proposes to one member of
+    the largest group it shares keys with; that joins the large groups. Only
+    sets that share a key and are still apart are then paired, counted and
+    compared, so large groups never make all their pairs.
     """
     docs = docs.select("doc_id", "text")
     described = stored(map_texts(docs, describe, "doc_id BIGINT, n_shingles BIGINT, set_id BIGINT, shingle BIGINT, "
@@ -198,20 +223,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keys = (indexed.dropDuplicates(["set_id"]).select("set_id", "n", "single", F.explode("keys").alias("key"))
             .withColumn("first", F.min("set_id").over(Window.partitionBy("key")))
             .withColumn("last", F.max("set_id").over(Window.partitionBy("key"))))
-    keys = stored(keys.where("first < last").drop("last"), "shared-keys")
-
-    best = (keys.where("first < set_id").groupBy("set_id", "first", "single").agg(F.count("*").alias("shared"))
-            .where("shared * 5 >= single").groupBy("set_id").agg(F.max_by("first", F.struct("shared", "first")).alias("b")))
-    links = verified(docs, best.select(F.col("set_id").alias("a"), "b"))
-    groups = stored(components(links), "groups")
-
-    group = F.coalesce("component", "set_id").alias("group")
-    grouped = keys.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "n", "single", "key", group)
-    # Of each key the largest group needs no pairs inside; the others meet all its sets.
-    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("size"))
-    split = (sizes.groupBy("key").agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
-             .where("groups > 1"))
-    apart = stored(grouped.join(split.select("key", "largest"), "key"), "keys-apart")
+    keys = stored(keys.where("first < last").drop("first", "last"), "shared-keys")
+
+    sets = sets_of(docs, keys.select("set_id").distinct())
+    links = docs.sparkSession.createDataFrame([], "a BIGINT, b BIGINT")
+    groups = links.toDF("node", "component")
+    for turn in range(TURNS):
+        links = links.union(verified(proposals(keys_apart(keys, groups), turn), sets))
+        groups = stored(components(links), "groups")
+    apart = keys_apart(keys, groups)
     x, y = apart.where("group <> largest").alias("x"), apart.alias("y")
     common = F.expr("ceil(3 * (x.n + y.n) / 7)")  # shingles that partners of these sizes share at least
     pairs = (x.join(y, F.expr("x.key = y.key AND x.group <> y.group AND (y.group = y.largest OR x.set_id < y.set_id) "
@@ -221,11 +241,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                               F.col("y.single") - F.col("y.n") + common).alias("least"))
              .agg(F.count("*").alias("shared")).where("shared >= least")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.union(verified(docs, pairs))
+    links = links.union(verified(pairs, sets))
     groups = stored(components(links), "groups")
 
     members = (described.where("shingle IS NULL").join(groups, F.col("set_id") == F.col("node"), "left")
-               .select("doc_id", "n_shingles", group))
+               .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group")))
     smallest = members.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return (members.join(smallest, "group", "left")
             .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")))

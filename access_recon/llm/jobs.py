@@ -13,6 +13,7 @@ from access_recon.llm.exact_dedup import DigestIndex
 from access_recon.llm.html_text import extract_main_text
 from access_recon.llm.jaccard_join import near_duplicates
 from access_recon.llm.language_id import identify_languages
+from access_recon.llm.line_dedup import drop_repeated_lines
 from access_recon.llm.mixing import mix_sources
 from access_recon.llm.samples import held_out
 from access_recon.llm.sharding import assign_shards
@@ -117,3 +118,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that an earlier line repeats but for one word."""
+    return drop_repeated_lines(read(spark, tables_dir, "documents")).select("doc_id", "lines_removed", "text")

@@ -15,9 +15,11 @@ Parts follow each other in ascending order of doc_id.
 from __future__ import annotations
 
 import re
+import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,13 @@ from access_recon.llm.tables import stored
 from access_recon.llm.texts import map_texts
 
 BATCH_ROWS = 256
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 # A space belongs to the word after it. Before more white space or the end it
 # doesn't, and such a text can't be encoded word by word.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+PLAIN = re.compile(rf"(?:[ \n]{LETTERS}[.,]?)+")  # the tokenizer never joins these parts
+PART = re.compile(rf"[ \n]{LETTERS}|[.,]")
 
 
 class WordEncoder(dict):
@@ -48,6 +53,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.parts: dict[str, bytes] = {}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def ids(self, text: str) -> bytes:
@@ -56,9 +62,21 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = ids = self.ids(" " + word)
+        parts = PART.findall(f" {word}") if PLAIN.fullmatch(f" {word}") else ()
+        if len(parts) > 1:
+            ids = b"".join(self[p[1:]] if p[0] == " " else self.part(p) for p in parts)
+        else:
+            ids = self.ids(" " + word)
+        self[word] = ids
         return ids
 
+    def part(self, text: str) -> bytes:
+        if text not in self.parts:
+            if len(self.parts) >= CACHED_WORDS:
+                self.parts.clear()
+            self.parts[text] = self.ids(text)
+        return self.parts[text]
+
     def encode(self, text: str) -> bytes:
         if LOOSE_SPACE.search(text):
             return self.ids(text)
@@ -66,6 +84,14 @@ class WordEncoder(dict):
         return (self.ids(first) if first else b"") + b"".join(map(self.__getitem__, words))
 
 
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this worker process: what it has met serves later tasks too."""
+    state = sys.modules.setdefault("access_recon_worker_state", ModuleType("access_recon_worker_state"))
+    if getattr(state, "tokenizer_json", None) != tokenizer_json:
+        state.tokenizer_json, state.encoder = tokenizer_json, WordEncoder(tokenizer_json)
+    return state.encoder
+
+
 class TokenFile:
     """Random access to the sequences of one token file on a local disk."""
 
@@ -85,7 +111,7 @@ def write_part(tokenizer_json: str, folder: str, end_id: int, length: int,
     Files appear under their names only when they are complete, and a task
     that runs again writes the same names.
     """
-    encoder, part = WordEncoder(tokenizer_json), TaskContext.get().partitionId()
+    encoder, part = worker_encoder(tokenizer_json), TaskContext.get().partitionId()
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     attempt = f"{root}/.{part}-{uuid.uuid4().hex}"
