@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from access_recon.schemas import source_schema
 
-HEX_DIGITS = "0123456789abcdef"
-
-
 def id_range_predicates(column: str = "id", splits: int = 16) -> list[str]:
     """WHERE clauses that cut the text order of ``column`` into ``splits``
     contiguous ranges at hex-digit boundaries (NULL ids go to the first)."""
-    step = max(1, len(HEX_DIGITS) // max(1, min(splits, len(HEX_DIGITS))))
-    bounds = [HEX_DIGITS[i] for i in range(step, len(HEX_DIGITS), step)]
+    if splits <= 1:
+        return ["1 = 1"]
+    digits = 1
+    while 16 ** digits < splits:
+        digits += 1
+    bounds = [f"{16 ** digits * i // splits:0{digits}x}" for i in range(1, splits)]
     preds = []
     for i in range(len(bounds) + 1):
         low = bounds[i - 1] if i > 0 else None

@@ -10,7 +10,7 @@ from access_recon.functions.ids import content_id, dash_id, undash_id, uuid5_hex
 from access_recon.operators import accounts as acc
 from access_recon.operators import acls, assets, paging, permissions, reachability as reach
 from access_recon.sources.tables import SourceTables
-from conftest import data_dir
+from table_folders import data_dir
 
 HOST_DDL = ("id string, ip string, hostname string, protocols string, is_active boolean, "
             "public_ip string, comment string")

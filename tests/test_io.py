@@ -18,7 +18,7 @@ from access_recon.sources.exports import UNREACHABLE_CSV_HEADER, export_unreacha
 from access_recon.sources.loads import insert_ignore
 from access_recon.sources.snapshots import read_snapshot, write_snapshot
 from access_recon.sources.tables import SchemaMismatch, read_table
-from conftest import data_dir
+from table_folders import data_dir
 from oracle import rows_multiset
 
 # Made up for the test: an envelope of "hello" under the key "fixture-key".

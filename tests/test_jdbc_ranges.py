@@ -1,0 +1,13 @@
+import pytest
+
+from access_recon.sources.jdbc import id_range_predicates
+
+
+@pytest.mark.parametrize("splits", [1, 5, 16, 64])
+def test_every_id_is_in_one_range(spark, splits):
+    ids = spark.createDataFrame([(None,), ("",), ("zz",)] + [(f"{i:03x}f",) for i in range(0, 4096, 7)], "id string")
+    predicates = id_range_predicates("id", splits)
+    assert len(predicates) == splits
+    counts = [ids.where(p).count() for p in predicates]
+    assert sum(counts) == ids.count() and min(counts) > 0
+    assert ids.where(" OR ".join(f"({p})" for p in predicates)).count() == ids.count()

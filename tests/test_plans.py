@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from access_recon.plans import acls, assets, merge
-from conftest import data_dir
+from table_folders import data_dir
 from test_reference_sql import JOBS as ALL_JOBS
 
 

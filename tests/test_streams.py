@@ -9,7 +9,7 @@ from access_recon.operators import accounts as acc
 from access_recon.sources.tables import read_table
 from access_recon.streaming.state import (current_totals, probe_status_stream,
                                           session_usage_stream, start_session_usage)
-from conftest import data_dir
+from table_folders import data_dir
 from oracle import rows_multiset
 
 
