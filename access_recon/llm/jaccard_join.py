@@ -236,11 +236,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = F.expr("ceil(3 * (x.n + y.n) / 7)")  # shingles that partners of these sizes share at least
     pairs = (x.join(y, F.expr("x.key = y.key AND x.group <> y.group AND (y.group = y.largest OR x.set_id < y.set_id) "
                               "AND 4 * x.n >= 3 * y.n AND 4 * y.n >= 3 * x.n"))
-             .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"),
+             # Which of two sets is in the largest group differs from key to key.
+             .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"),
                       F.least(F.col("x.single") - F.col("x.n") + common,
                               F.col("y.single") - F.col("y.n") + common).alias("least"))
-             .agg(F.count("*").alias("shared")).where("shared >= least")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+             .agg(F.count("*").alias("shared")).where("shared >= least").select("a", "b"))
     links = links.union(verified(pairs, sets))
     groups = stored(components(links), "groups")
 
