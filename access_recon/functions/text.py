@@ -31,10 +31,27 @@ def blank_if_null(c: Column | str) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
+# Up to a number outside of strings, then the number. Matches follow each
+# other without a gap, so none can start inside a string.
+JSON_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object with nothing behind it. The parser
+    stops after a complete value, so the text is read as an array's only element."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(parsed) == 1) & text.rlike(r"^\s*\{"), F.lit(False))
+
+
 def json_text(attrs: Column | str, key: str) -> Column:
     """Top-level ``key`` of a JSON object as text: strings unquoted and
-    unescaped, numbers and booleans as their JSON text, objects as compact
-    JSON; '' when the key is missing or JSON null or the text is not a JSON
-    object."""
+    unescaped, numbers exactly as written, booleans as their JSON text,
+    objects as compact JSON; '' when the key is missing or JSON null or the
+    text is not a JSON object."""
     attrs = F.col(attrs) if isinstance(attrs, str) else attrs
-    return F.coalesce(F.get_json_object(attrs, f"$.{key}"), F.lit(""))
+    value = F.get_json_object(attrs, f"$.{key}")
+    # The parser rewrites numbers, but not strings: quote numbers first.
+    exact = F.get_json_object(F.regexp_replace(attrs, JSON_NUMBER, '$1"$2"'), f"$.{key}")
+    text = F.when(value.rlike(r"^[0-9-]"), exact).otherwise(value)
+    return F.coalesce(F.when(is_json_object(attrs), text), F.lit(""))

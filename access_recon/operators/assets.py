@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from access_recon.functions.ids import content_id, uuid5_hex
-from access_recon.functions.text import blank_if_null, json_text
+from access_recon.functions.text import blank_if_null, is_json_object, json_text
 from access_recon.operators.acls import app_address
-from access_recon.session import bounded_broadcast
 
 DB_CLOUD = ("db", "cloud")
 
@@ -54,9 +53,8 @@ def extract_web_assets(apps: DataFrame) -> DataFrame:
 
 def extract_app_domains(apps: DataFrame, domains: DataFrame) -> DataFrame:
     """db and cloud apps with address and zone name, for relinking zones
-    after the upgrade changes their ids. Zones are a small lookup."""
-    zones = bounded_broadcast(
-        domains.select(F.col("id").alias("_zone_id"), F.col("name").alias("_zone_name")))
+    after the upgrade changes their ids."""
+    zones = domains.select(F.col("id").alias("_zone_id"), F.col("name").alias("_zone_name"))
     dc = apps.where(F.col("category").isin(*DB_CLOUD))
     joined = dc.join(zones, dc["domain_id"] == zones["_zone_id"], "left")
     return joined.select(
@@ -79,7 +77,7 @@ _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 def _with_variant(apps: DataFrame) -> DataFrame:
     """Apps with their attributes parsed once into a variant column."""
-    return apps.withColumn("_v", F.try_parse_json(F.col("attrs")))
+    return apps.withColumn("_v", F.when(is_json_object(F.col("attrs")), F.try_parse_json(F.col("attrs"))))
 
 
 def _attr_validity():
@@ -273,21 +271,20 @@ def relink_domains(assets_v3: DataFrame, app_domains: DataFrame,
     """Set each migrated db or cloud asset's zone by the zone's name.
 
     The zone is chosen per snapshot row: same org preferred, then the lowest
-    id. Zones are a small lookup. The chosen pairs are made unique on the
-    asset's match key before the update join, so assets cannot multiply; a
-    row with no zone found changes nothing.
+    id. Zones are first reduced to one per name and org and one per name, so
+    a name that many orgs use adds no rows. The chosen pairs are made unique
+    on the asset's match key before the update join, so assets cannot
+    multiply; a row with no zone found changes nothing.
     """
     wanted = (app_domains.where(F.col("domain_name") != "")
               .select("org_id", F.col("domain_name").alias("zone_name"),
                       prefixed_app_name(F.col("category"), F.col("name")).alias("asset_name"),
                       "address"))
-    zones = bounded_broadcast(domains_v3.select(
-        F.col("id").alias("zone_id"), F.col("name").alias("zone_name"),
-        F.col("org_id").alias("zone_org")))
-    matched = wanted.join(zones, "zone_name", "inner")
-    best = (matched.groupBy("org_id", "asset_name", "address", "zone_name")
-            .agg(F.min_by("zone_id", F.struct((F.col("zone_org") != F.col("org_id")).alias("o"),
-                                               F.col("zone_id"))).alias("zone_id")))
+    own = (domains_v3.groupBy(F.col("org_id"), F.col("name").alias("zone_name"))
+           .agg(F.min("id").alias("own_zone")))
+    any_org = domains_v3.groupBy(F.col("name").alias("zone_name")).agg(F.min("id").alias("any_zone"))
+    best = (wanted.join(own, ["org_id", "zone_name"], "left").join(any_org, "zone_name", "left")
+            .withColumn("zone_id", F.coalesce("own_zone", "any_zone")).where("zone_id IS NOT NULL"))
     # Several snapshot rows may target the same asset key; the lowest zone
     # id among them wins so that the update is deterministic.
     per_asset = (best.groupBy("org_id", "asset_name", "address")

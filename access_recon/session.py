@@ -10,8 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions; timestamps
@@ -63,28 +62,3 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
     return f"{checkpoint_root(spark)}/access_recon/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register the checkpoint root with the context so ``checkpoint()``
-    writes into it."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
-# Row bound for lookups that the source promises not to grow with the data
-# (network zones, portal users); above it they are joined by shuffle.
-LOOKUP_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it really holds at most ``max_rows`` rows.
-
-    The count is run first (for a plain table scan it reads Parquet footers
-    only); above the bound the frame is returned unhinted and the planner
-    picks a shuffle join, with adaptive execution still free to broadcast
-    from measured sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -10,15 +10,9 @@ from pyspark.sql import functions as F
 UNREACHABLE_CSV_HEADER = ["资产名称", "资产地址", "不可达端口"]
 BYTE_ORDER_MARK = "\ufeff"
 
-# Up to this many rows the export is one file written by one task; larger
-# exports are written by many tasks, one file each, every file with its own
-# byte-order mark and header.
-SINGLE_FILE_MAX_ROWS = 5_000_000
 
-
-def export_unreachable_csv(rows: DataFrame, path: str,
-                           single_file_max_rows: int = SINGLE_FILE_MAX_ROWS) -> int:
-    """Write name, address and port as UTF-8 CSV with a byte-order mark and
+def export_unreachable_csv(rows: DataFrame, path: str) -> int:
+    """Write name, address and port as one UTF-8 CSV file with a byte-order mark and
     the fixed header; return the number of data rows. No file is written
     when there is no row. Values are written as they are (no trimming, empty
     text as an empty field); fields holding a comma, quote or line break are
@@ -29,9 +23,8 @@ def export_unreachable_csv(rows: DataFrame, path: str,
     header = [BYTE_ORDER_MARK + UNREACHABLE_CSV_HEADER[0], *UNREACHABLE_CSV_HEADER[1:]]
     out = rows.select(F.col("name").alias(header[0]), F.col("address").alias(header[1]),
                       F.col("port").cast("string").alias(header[2]))
-    if count <= single_file_max_rows:
-        out = out.coalesce(1)
-    (out.write.mode("overwrite")
+    # One task streams the rows into the file; those before it stay parallel.
+    (out.repartition(1).write.mode("overwrite")
      .option("header", "true").option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

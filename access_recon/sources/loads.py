@@ -10,13 +10,13 @@ def insert_ignore(target: DataFrame, incoming: DataFrame, keys: list[str],
                   order_by: list[str] | None = None) -> DataFrame:
     """The target plus each incoming row whose key is new; existing rows win.
 
-    Among incoming rows sharing a new key, the first in ``order_by`` (the
-    keys by default) is kept. Loading the same rows again changes nothing.
+    Among incoming rows sharing a new key, the first in ``order_by`` (all
+    columns by default) is kept. Loading the same rows again changes nothing.
     Keys compare exactly. One shuffle on the keys de-duplicates the incoming
     rows and an anti join on the keys drops those already present.
     """
-    order = order_by or keys
     cols = target.columns
+    order = order_by or cols
     rest = [c for c in cols if c not in keys]
     firsts = (incoming.select(*cols)
               .groupBy(*keys)
