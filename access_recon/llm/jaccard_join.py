@@ -15,29 +15,22 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from access_recon.llm.components import components
 from access_recon.llm.tables import stored
-from access_recon.llm.texts import as_bytes, map_texts
+from access_recon.llm.texts import as_bytes, map_texts, slices
 
 SHINGLE_WORDS = 5
 FREQUENT_FROM = 32          # documents
 FREQUENT_SHINGLES = 1 << 18  # at most so many, the most frequent, are handled as pairs
 FILTER_BITS = 24
 TURNS = 3
-CACHED_WORDS = 500_000
+HASHED_BYTES = 1 << 20     # hashed at a time
 GOLDEN, OTHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
+POWER = np.uint64(0x5851F42D4C957F2D)
+INVERSE_POWER = np.uint64(pow(int(POWER), -1, 1 << 64))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -45,21 +38,66 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: bytes, hashes: WordHashes) -> np.ndarray:
-    """The set of a text's shingles, as sorted 64-bit hashes.
+def byte_codes() -> np.ndarray:
+    """A number for each byte: none for ASCII white space, and A-Z count as a-z."""
+    letters = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64)
+    codes = mixed(letters * OTHER + GOLDEN)
+    codes[list(b" \t\n\v\f\r")] = 0
+    return codes
+
+
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``data`` start, and a hash of each.
+
+    ``data`` are bytes that begin with white space. A word's hash is the sum of
+    its bytes' codes, each times a power for its place in the word.
+    """
+    codes = byte_codes()
+    blank = (codes == 0)[data]
+    starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + HASHED_BYTES)))
+        begin, end = starts[first], starts[last] if last < len(starts) else len(data)
+        up, down = np.full(end - begin, POWER), np.full(end - begin, INVERSE_POWER)
+        up[0] = down[0] = 1
+        places = starts[first:last] - begin
+        sums = np.add.reduceat(codes[data[begin:end]] * np.cumprod(up), places)
+        hashes[first:last] = mixed(sums * np.cumprod(down)[places])
+        first = last
+    return starts, hashes
+
+
+def runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive words."""
+    n = max(0, len(words) - size + 1)
+    total = np.full(n, size, np.uint64)
+    for i in range(size):
+        total = mixed(total + words[i:i + n])
+    return total
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def text_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The set of each text's shingles, as sorted 64-bit hashes.
 
     Words lie between ASCII white space, A-Z in lower case. Fewer than five
     words are one shingle; no word gives an empty set.
     """
-    words = text.lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    size = min(SHINGLE_WORDS, len(words))
-    total = np.full(len(words) - size + 1, size, np.uint64)
-    for i in range(size):
-        total = mixed(total + values[i:len(words) - size + 1 + i])
-    return np.unique(total)
+    for part in slices(iter([batch]), limit=HASHED_BYTES):
+        texts = as_bytes(part["text"])
+        starts, words = word_hashes(np.frombuffer(b" ".join([b"", *texts]), np.uint8))
+        shingles, begin = runs(words, SHINGLE_WORDS), 0
+        for end in np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])).tolist():
+            if end - begin >= SHINGLE_WORDS:
+                yield distinct(shingles[begin:end - SHINGLE_WORDS + 1])
+            else:
+                yield runs(words[begin:end], max(1, end - begin))
+            begin = end
 
 
 def set_id(tokens: np.ndarray) -> int:
@@ -67,16 +105,11 @@ def set_id(tokens: np.ndarray) -> int:
     return int(mixed(tokens * OTHER).sum(dtype=np.uint64).view(np.int64))
 
 
-def text_sets(batch: pa.RecordBatch, hashes: WordHashes) -> Iterator[np.ndarray]:
-    return (shingles(t, hashes) for t in as_bytes(batch["text"]))
-
-
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set, then the shingles that several of the batch's sets hold."""
-    hashes = WordHashes()
     names = ["doc_id", "n_shingles", "set_id", "shingle", "n_sets"]
     for batch in batches:
-        sets = list(text_sets(batch, hashes))
+        sets = list(text_sets(batch))
         n = len(sets)
         ids = [set_id(s) if len(s) else None for s in sets]
         yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
@@ -119,14 +152,13 @@ def prefix_keys(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, i
     return np.concatenate([rare, pair_keys(tokens[often], len(tokens), needed - len(rare))]), len(rare)
 
 
-def distinct_sets(batch: pa.RecordBatch, hashes: WordHashes) -> dict[int, np.ndarray]:
-    return {set_id(s): s for s in text_sets(batch, hashes) if len(s)}
+def distinct_sets(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+    return {set_id(s): s for s in text_sets(batch) if len(s)}
 
 
 def index(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        sets = distinct_sets(batch, hashes)
+        sets = distinct_sets(batch)
         keys = [prefix_keys(s, frequent) for s in sets.values()]
         yield pa.record_batch([
             pa.array(sets, pa.int64()), pa.array([len(s) for s in sets.values()], pa.int32()),
@@ -135,9 +167,8 @@ def index(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def wanted_sets(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        sets = {i: s for i, s in distinct_sets(batch, hashes).items() if wanted[i % len(wanted)]}
+        sets = {i: s for i, s in distinct_sets(batch).items() if wanted[i % (1 << FILTER_BITS) // 32] >> i % 32 & 1}
         items = iter(sets.items())
         while part := list(islice(items, 500)):
             yield pa.record_batch([pa.array([i for i, _ in part], pa.int64()),
@@ -150,7 +181,8 @@ def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = []
         for a, b in zip(batch["tokens_a"].to_pylist(), batch["tokens_b"].to_pylist()):
             a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(a) + len(b) - len(np.union1d(a, b))
+            merged = np.sort(np.concatenate([a, b]))
+            both = int(np.count_nonzero(merged[1:] == merged[:-1]))
             keep.append(100 * both >= 75 * (len(a) + len(b) - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -165,13 +197,17 @@ def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).collect())
     bits = np.zeros((1 << FILTER_BITS) // 32, np.uint32)
     bits[[w.word for w in words]] = [w.bits for w in words]
-    wanted = np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
-    sets = map_texts(docs, partial(wanted_sets, wanted), "set_id BIGINT, tokens BINARY")
+    sets = map_texts(docs, partial(wanted_sets, bits), "set_id BIGINT, tokens BINARY")
     return stored(sets.dropDuplicates(["set_id"]), "shingle-sets")
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) of set ids that are near-duplicates."""
+def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) of set ids that are near-duplicates.
+
+    Hashing the texts again costs less than moving or keeping every set, so
+    only the sets of these pairs are built."""
+    pairs = stored(pairs, "pairs")
+    sets = sets_of(docs, pairs.select("a").union(pairs.select("b")).toDF("set_id"))
     joined = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a")), "a")
               .join(sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tokens_b")), "b"))
     return stored(map_texts(joined, linked, "a BIGINT, b BIGINT", "tokens_a"), "links")
@@ -225,11 +261,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("last", F.max("set_id").over(Window.partitionBy("key"))))
     keys = stored(keys.where("first < last").drop("first", "last"), "shared-keys")
 
-    sets = sets_of(docs, keys.select("set_id").distinct())
     links = docs.sparkSession.createDataFrame([], "a BIGINT, b BIGINT")
     groups = links.toDF("node", "component")
     for turn in range(TURNS):
-        links = links.union(verified(proposals(keys_apart(keys, groups), turn), sets))
+        links = links.union(verified(docs, proposals(keys_apart(keys, groups), turn)))
         groups = stored(components(links), "groups")
     apart = keys_apart(keys, groups)
     x, y = apart.where("group <> largest").alias("x"), apart.alias("y")
@@ -241,7 +276,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                       F.least(F.col("x.single") - F.col("x.n") + common,
                               F.col("y.single") - F.col("y.n") + common).alias("least"))
              .agg(F.count("*").alias("shared")).where("shared >= least").select("a", "b"))
-    links = links.union(verified(pairs, sets))
+    links = links.union(verified(docs, pairs))
     groups = stored(components(links), "groups")
 
     members = (described.where("shingle IS NULL").join(groups, F.col("set_id") == F.col("node"), "left")

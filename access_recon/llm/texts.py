@@ -19,8 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules["access_recon.llm"])
 SLICE_BYTES = 16_000_000
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most SLICE_BYTES of text, or one row."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes of text, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -28,7 +28,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         ends, start = np.cumsum(sizes, dtype=np.int64), 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
