@@ -19,17 +19,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from access_recon.functions.ids import content_id, undash_id
-from access_recon.session import job_dir
 
 ACCOUNT_COLUMNS = ["id", "asset_id", "systemuser_id", "name", "username",
                    "password", "private_key", "public_key"]
 SECRET_COLUMNS = ["password", "private_key", "public_key"]
 
 
-
 def _blank_to(value: Column, fallback: Column) -> Column:
     """``value`` unless it is '', then ``fallback`` (NULL stays NULL)."""
     return F.when(value == F.lit(""), fallback).otherwise(value)
@@ -119,17 +116,10 @@ def mismatch_flag(accounts: DataFrame, system_users: DataFrame, hosts: DataFrame
 
 def purge_protocol_mismatch(accounts: DataFrame, system_users: DataFrame,
                             hosts: DataFrame) -> DataFrame:
-    """Surviving host accounts after deleting protocol mismatches; orphans
-    survive. Deleting is a filter on two lookups, not an anti join."""
-    flagged = mismatch_flag(accounts.select(*ACCOUNT_COLUMNS), system_users, hosts)
-    return flagged.where(~F.col("purge")).drop("purge")
-
-
-def purged_count(accounts: DataFrame, system_users: DataFrame, hosts: DataFrame) -> DataFrame:
-    """One row with the number of host accounts the purge deletes."""
-    flagged = mismatch_flag(accounts.select("id", "asset_id", "systemuser_id"),
-                            system_users, hosts)
-    return flagged.agg(F.count_if(F.col("purge")).alias("purged"))
+    """Surviving host accounts, with all their columns, after deleting protocol
+    mismatches; orphans survive. Deleting is a filter on two lookups, not an
+    anti join."""
+    return mismatch_flag(accounts, system_users, hosts).where(~F.col("purge")).drop("purge")
 
 
 def effective_accounts(host_accounts: DataFrame, app_accounts: DataFrame,
@@ -168,6 +158,27 @@ def effective_valid_accounts(host_accounts: DataFrame, system_users: DataFrame,
         *[F.coalesce(F.col(c), F.col(f"_su_{c}"), F.lit("")).alias(c) for c in SECRET_COLUMNS])
 
 
+def effective_login_secrets() -> list[Column]:
+    """The secrets an account logs in with, over its own columns and its system
+    user's (``_su_*``): only a NULL password is inherited, and only '' keys."""
+    def key(c: str) -> Column:
+        return F.coalesce(_blank_to(F.col(c), F.col(f"_su_{c}")), F.lit("")).alias(c)
+    return [F.coalesce("password", "_su_password", F.lit("")).alias("password"),
+            key("private_key"), key("public_key")]
+
+
+def with_secrets(winners: DataFrame, accounts: DataFrame, system_users: DataFrame) -> DataFrame:
+    """Elected accounts (kind, asset_id, username, id, connections, duration)
+    with the secrets they log in with. ``accounts`` is as for
+    :func:`credential_candidates`."""
+    su = system_users.select(F.col("id").alias("systemuser_id"),
+                             *[F.col(c).alias(f"_su_{c}") for c in SECRET_COLUMNS])
+    return (winners.join(accounts.select("kind", "id", "systemuser_id", *SECRET_COLUMNS), ["kind", "id"])
+            .join(su, "systemuser_id")
+            .select("kind", "asset_id", "username", "id", *effective_login_secrets(),
+                    "connections", "duration"))
+
+
 def credential_candidates(accounts: DataFrame, system_users: DataFrame,
                           usage: DataFrame) -> DataFrame:
     """Accounts (kind, id, owner_id, ...) that have session usage, with
@@ -194,336 +205,37 @@ def credential_candidates(accounts: DataFrame, system_users: DataFrame,
 
     return joined.select(
         "kind", "id", F.col("owner_id").alias("asset_id"), "systemuser_id",
-        inherit("name"), inherit("username"),
-        F.coalesce(F.col("password"), F.col("_su_password"), F.lit("")).alias("password"),
-        inherit("private_key"), inherit("public_key"),
+        inherit("name"), inherit("username"), *effective_login_secrets(),
         "connections", "duration", "last_connect_time",
         F.coalesce(F.col("_su_comment"), F.lit("")).alias("comment"))
 
 
-# --------------------------------------------------------------------------
-# Election
-# --------------------------------------------------------------------------
-
-GROUP_KEYS = ["kind", "asset_id", "username"]
-
-_BEATS = "(e.connections > s.connections OR e.duration > s.duration)"
-
-# Rows buffered before complete groups of a partition are summarised.
-_SUMMARY_FLUSH_ROWS = 50_000
-# A group run is cut into chunks of at most this many rows, so the memory of
-# the pass does not depend on how large the partitions are.
-_MAX_CHUNK_ROWS = 1_000_000
-
-
-def chunk_record_function(key_cols: list[str], payload: list[str]):
-    """Per-partition step of the election, for ``mapInPandas``.
-
-    Input: one partition sorted by (group, id). Output: for every *record*
-    of each group run (a row whose connections or duration exceed every
-    earlier row of the run) the record's id and measures, the maxima of the
-    rows before it in the run (``prev_*``, NULL for the first row), the
-    maxima of the whole run (``chunk_*``), the fold result continuing from
-    it to the end of the run (``best_*``) and the chunk number, which rises
-    with id inside a group. A run longer than ``_MAX_CHUNK_ROWS`` is cut
-    into several chunks, so memory stays bounded however large the
-    partition.
-
-    For every row the first later row of the run that beats it is found
-    with two next-greater stacks (one per measure), and the fold result of
-    every row follows backwards from that link, so a run of n rows costs
-    O(n) whatever the data. Rows are buffered only until their group run
-    ends. Built from numpy, pandas and pyspark alone so that it is pickled
-    by value.
-    """
-    import numpy as np
-    import pandas as pd
-
-    flush_rows = _SUMMARY_FLUSH_ROWS
-    max_chunk_rows = _MAX_CHUNK_ROWS
-
-    def run_index(frame: pd.DataFrame) -> np.ndarray:
-        change = np.zeros(len(frame), dtype=bool)
-        for c in key_cols:
-            col = frame[c].astype(object).where(frame[c].notna(), "\0null")
-            values = col.to_numpy()
-            change[1:] |= values[1:] != values[:-1]
-        return np.cumsum(change)
-
-    def summarise(frame: pd.DataFrame, runs: np.ndarray, chunk: int) -> pd.DataFrame:
-        # Every run of ``frame`` is one chunk, numbered ``chunk``.
-        conn = frame["connections"].to_numpy(dtype=np.int64)
-        dur = frame["duration"].to_numpy(dtype=np.int64)
-        n = len(frame)
-        first = np.ones(n, dtype=bool)
-        first[1:] = runs[1:] != runs[:-1]
-        cmax = pd.Series(conn).groupby(runs).cummax().to_numpy()
-        dmax = pd.Series(dur).groupby(runs).cummax().to_numpy()
-        prev_c = np.zeros(n, dtype=np.int64)
-        prev_d = np.zeros(n, dtype=np.int64)
-        prev_c[1:], prev_d[1:] = cmax[:-1], dmax[:-1]
-        record = first.copy()
-        record[1:] |= (conn[1:] > prev_c[1:]) | (dur[1:] > prev_d[1:])
-
-        best = np.arange(n)
-        up_c: list[int] = []
-        up_d: list[int] = []
-        conn_l, dur_l, runs_l = conn.tolist(), dur.tolist(), runs.tolist()
-        for i in range(n - 1, -1, -1):
-            if i == n - 1 or runs_l[i] != runs_l[i + 1]:
-                up_c.clear()
-                up_d.clear()
-            ci, di = conn_l[i], dur_l[i]
-            while up_c and conn_l[up_c[-1]] <= ci:
-                up_c.pop()
-            while up_d and dur_l[up_d[-1]] <= di:
-                up_d.pop()
-            nxt = min(up_c[-1] if up_c else n, up_d[-1] if up_d else n)
-            if nxt < n:
-                best[i] = best[nxt]
-            up_c.append(i)
-            up_d.append(i)
-
-        rec = np.flatnonzero(record)
-        won = best[rec]
-        ordinal = np.cumsum(first) - 1
-        run_last = np.append(np.flatnonzero(first)[1:] - 1, n - 1)
-        no_prev = first[rec]
-        out = {c: frame[c].to_numpy()[rec] for c in key_cols}
-        out["chunk"] = np.full(len(rec), chunk, dtype=np.int64)
-        out["id"] = frame["id"].to_numpy()[rec]
-        out["connections"] = conn[rec]
-        out["duration"] = dur[rec]
-        out["prev_connections"] = pd.arrays.IntegerArray(prev_c[rec], no_prev)
-        out["prev_duration"] = pd.arrays.IntegerArray(prev_d[rec], no_prev)
-        out["chunk_connections"] = cmax[run_last][ordinal][rec]
-        out["chunk_duration"] = dmax[run_last][ordinal][rec]
-        out["best_id"] = frame["id"].to_numpy()[won]
-        out["best_connections"] = conn[won]
-        out["best_duration"] = dur[won]
-        for c in payload:
-            out[f"best_{c}"] = frame[c].to_numpy()[won]
-        return pd.DataFrame(out)
-
-    def key_at(frame: pd.DataFrame, i: int) -> tuple:
-        return tuple(frame[c].iloc[i] for c in key_cols)
-
-    def records(batches):
-        from pyspark import TaskContext
-        # Chunk numbers rise along the partition: the partition index, then
-        # one step for every cut of an over-long run.
-        base = TaskContext.get().partitionId() << 31
-        cuts = 0
-        pending: list[pd.DataFrame] = []
-        pending_rows = 0
-        pending_key = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            # A batch that only continues the open group run completes no
-            # group: keep it without copying, unless the run is due a cut.
-            continues = (bool(pending) and key_at(batch, 0) == pending_key
-                         and key_at(batch, len(batch) - 1) == pending_key)
-            if continues and pending_rows + len(batch) > max_chunk_rows:
-                # Earlier complete groups may still be buffered; they end
-                # in this chunk number and the open run is cut here.
-                frame = pd.concat(pending, ignore_index=True)
-                yield summarise(frame, run_index(frame), base + cuts)
-                cuts += 1
-                pending, pending_rows = [], 0
-            pending.append(batch)
-            pending_rows += len(batch)
-            pending_key = key_at(batch, len(batch) - 1)
-            if continues or pending_rows < flush_rows:
-                continue
-            frame = pd.concat(pending, ignore_index=True)
-            runs = run_index(frame)
-            last = int(np.searchsorted(runs, runs[-1]))
-            if last > 0:
-                yield summarise(frame.iloc[:last], runs[:last], base + cuts)
-            rest = frame.iloc[last:]
-            pending, pending_rows = [rest], len(rest)
-        if pending:
-            frame = pd.concat(pending, ignore_index=True)
-            yield summarise(frame, run_index(frame), base + cuts)
-
-    return records
-
-
-def chunk_summaries(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
-    """Stage 1 of the election, lazy: every record row of every chunk with
-    the fold result from it (``best_*``); see :func:`chunk_record_function`.
-    Connections and duration are never NULL (a count and a sum over at least
-    one session).
-
-    Candidates are range-partitioned on (group, id) with sampled bounds and
-    sorted within partitions, so every partition holds a contiguous id range
-    of each group it touches and a hot group spreads over many partitions
-    whatever its ids look like; a chunk is (group, partition). Only a record
-    of a chunk can be the first row that beats a best carried in from
-    earlier chunks, and for each record the fold continuing from it over the
-    rest of the chunk is known. One shuffle, no window, no per-chunk array.
-    """
-    payload = payload or []
-    cols = [*GROUP_KEYS, "id", "connections", "duration", *payload]
-    keyed = (candidates.select(*GROUP_KEYS, "id",
-                               F.col("connections").cast("bigint").alias("connections"),
-                               F.col("duration").cast("bigint").alias("duration"), *payload)
-             .repartitionByRange(*GROUP_KEYS, "id")
-             .sortWithinPartitions(*GROUP_KEYS, "id"))
-    types = {f.name: f.dataType.simpleString() for f in keyed.schema.fields}
-    out_ddl = ", ".join(
-        [f"{c} {types[c]}" for c in GROUP_KEYS] + ["chunk bigint"]
-        + [f"{c} {types[c]}" for c in ("id", "connections", "duration")]
-        + ["prev_connections bigint", "prev_duration bigint",
-           "chunk_connections bigint", "chunk_duration bigint"]
-        + [f"best_{c} {types[c]}" for c in ("id", "connections", "duration", *payload)])
-    return keyed.select(*cols).mapInPandas(chunk_record_function(GROUP_KEYS, payload), out_ddl)
-
-
-def decisive_records(summary: DataFrame) -> DataFrame:
-    """The records of stored chunk summaries that can decide their group.
-
-    The best carried into a chunk is a row of the group's earlier chunks,
-    so its measures are at most their maxima. A record with an earlier row
-    of its chunk above those maxima cannot be the first row beating it and
-    is dropped; in the first chunk only the first row counts. This keeps
-    rising measures to about one record per chunk. The window runs over one
-    row per (group, chunk).
-
-    ``summary`` is read twice (maxima and records), so it must be a stored
-    table: chunk numbers are partition indexes of the pass that made them.
-    """
-    chunk_keys = [*GROUP_KEYS, "chunk"]
-    chunk_max = summary.groupBy(*chunk_keys).agg(
-        F.max("chunk_connections").alias("_cc"), F.max("chunk_duration").alias("_cd"))
-    earlier = (Window.partitionBy(*GROUP_KEYS).orderBy("chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    reach = chunk_max.select(*chunk_keys, F.max("_cc").over(earlier).alias("_before_c"),
-                             F.max("_cd").over(earlier).alias("_before_d"))
-    return (summary.join(reach, chunk_keys, "inner")
-            .where(F.col("prev_connections").isNull()
-                   | ((F.col("prev_connections") <= F.col("_before_c"))
-                      & (F.col("prev_duration") <= F.col("_before_d"))))
-            .drop("_before_c", "_before_d"))
-
-
-def election_records(candidates: DataFrame, payload: list[str] | None = None,
-                     out_dir: str | None = None) -> DataFrame:
-    """Stage 1 stored, then pruned: the per-partition pass runs once and its
-    output is written as a table (under ``out_dir``, else a fresh folder
-    below the shared checkpoint folder) and read back, so a lost executor
-    loses nothing, both reads see the same chunks, and the lineage above it
-    is not recomputed. Only decisive records are returned."""
-    spark = candidates.sparkSession
-    path = f"{job_dir(spark, 'election', out_dir)}/chunk_summaries"
-    chunk_summaries(candidates, payload).write.mode("overwrite").parquet(path)
-    return decisive_records(spark.read.parquet(path))
-
-
-def elect_winners(candidates: DataFrame, payload: list[str] | None = None) -> DataFrame:
-    """Winner per (kind, asset_id, username) under the left fold: take
-    candidates in ascending account id; the first is best and each later one
-    replaces it when its connections or its duration is greater.
-
-    Returns the group keys, ``id`` of the winner, its connections and
-    duration, and the ``payload`` columns of the winning row, carried through
-    the fold so that no join back to the candidates is needed.
-
-    The fold is order-dependent and no ranking expresses it, so it is
-    computed exactly in two bounded stages instead of collecting a group.
-    Stage 1 is :func:`election_records`: per chunk the few rows that can
-    decide it, with the fold from each. Stage 2: per group these records are
-    folded in id order; the carried best jumps to the fold result of the
-    first record of a chunk that beats it, and the rest of that chunk is
-    skipped. A group holding a third of all accounts never lands in one
-    task or array.
-    """
-    payload = payload or []
-    summary = election_records(candidates, payload)
-    types = {f.name: f.dataType.simpleString() for f in summary.schema.fields}
-
-    pay = (F.struct(*[F.col(f"best_{c}").alias(c) for c in payload]) if payload
-           else F.lit(None).cast("struct<none:string>"))
-    pay_type = "struct<none:string>" if not payload else "struct<" + ",".join(
-        f"{c}:{types[f'best_{c}']}" for c in payload) + ">"
-    records = summary.select(*GROUP_KEYS, F.struct(
-        "id", "chunk", "connections", "duration",
-        F.struct(F.col("best_id").alias("id"),
-                 F.col("best_connections").alias("connections"),
-                 F.col("best_duration").alias("duration"),
-                 pay.alias("p")).alias("best")).alias("rec"))
-    groups = records.groupBy(*GROUP_KEYS).agg(
-        F.array_sort(F.collect_list("rec")).alias("recs"))
-    start = ("named_struct('id', CAST(NULL AS STRING), 'chunk', CAST(NULL AS BIGINT), "
-             "'connections', CAST(-1 AS BIGINT), 'duration', CAST(-1 AS BIGINT), "
-             f"'p', CAST(NULL AS {pay_type}))")
-    folded = groups.select(*GROUP_KEYS, F.expr(f"""
-        aggregate(recs, {start}, (s, e) ->
-            IF(s.chunk IS NOT NULL AND s.chunk = e.chunk, s,
-               IF(s.chunk IS NULL OR {_BEATS},
-                  named_struct('id', e.best.id, 'chunk', e.chunk,
-                               'connections', e.best.connections,
-                               'duration', e.best.duration, 'p', e.best.p), s)))
-    """).alias("w"))
-    return folded.select(*GROUP_KEYS, F.col("w.id").alias("id"),
-                         *[F.col(f"w.p.{c}").alias(c) for c in payload],
-                         F.col("w.connections").alias("connections"),
-                         F.col("w.duration").alias("duration"))
-
-
-def elect_winner_ids(candidates: DataFrame) -> DataFrame:
-    """Winner id per (kind, asset_id, username)."""
-    return elect_winners(candidates).select(*GROUP_KEYS, F.col("id").alias("winner_id"))
-
-
-def elect_credentials(candidates: DataFrame) -> DataFrame:
-    """One winner per (kind, asset_id, username) with the winner's candidate
-    columns; single-member groups are elected too."""
-    return elect_winners(candidates, SECRET_COLUMNS).select(
-        *GROUP_KEYS, "id", *SECRET_COLUMNS, "connections", "duration")
-
-
 # --------------------------------------------------------------------------
 # Propagation
 # --------------------------------------------------------------------------
 
 def propagate_credentials(accounts: DataFrame, owner_col: str, system_users: DataFrame,
-                          winners: DataFrame, own_rows: bool = False) -> DataFrame:
+                          winners: DataFrame) -> DataFrame:
     """Give every account whose owner has a winner, and whose *system user's*
     username equals the winner's effective username, the winner's secrets.
 
-    With ``own_rows`` each winner's own account takes its effective secrets
-    too, even when its system user's username differs from its effective
-    one; for a winner's row this comes first.
-
-    ``winners`` holds one row per (asset_id, username), and a winner id
-    belongs to one group, so neither left join can multiply rows. Unmatched
-    accounts keep their values.
+    This rule alone decides, for a winner's own row too. ``winners`` holds one
+    row per (asset_id, username), so the left join can't multiply rows.
+    Unmatched accounts keep their values. The result has the accounts' columns
+    and ``winner_id``, the account whose secrets were received, or NULL.
     """
     su = system_users.select(F.col("id").alias("_su_id"),
                              F.col("username").alias("_su_username"))
     win = winners.select(F.col("asset_id").alias("_w_owner"), F.col("username").alias("_w_user"),
-                         *[F.col(c).alias(f"_w_{c}") for c in SECRET_COLUMNS],
-                         F.lit(True).alias("_matched"))
+                         F.col("id").alias("winner_id"),
+                         *[F.col(c).alias(f"_w_{c}") for c in SECRET_COLUMNS])
     joined = (accounts
               .join(su, accounts["systemuser_id"] == su["_su_id"], "left")
               .join(win, (accounts[owner_col] == win["_w_owner"])
                     & (F.col("_su_username") == win["_w_user"]), "left"))
-    if own_rows:
-        own = winners.select(F.col("id").alias("_o_id"),
-                             *[F.col(c).alias(f"_o_{c}") for c in SECRET_COLUMNS])
-        joined = joined.join(own, accounts["id"] == own["_o_id"], "left")
-    out_cols = []
-    for c in accounts.columns:
-        if c in SECRET_COLUMNS:
-            value = F.when(F.col("_matched"), F.col(f"_w_{c}")).otherwise(F.col(c))
-            if own_rows:
-                value = F.when(F.col("_o_id").isNotNull(), F.col(f"_o_{c}")).otherwise(value)
-            out_cols.append(value.alias(c))
-        else:
-            out_cols.append(F.col(c))
-    return joined.select(*out_cols)
+    received = {c: F.when(F.col("winner_id").isNotNull(), F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c)
+                for c in SECRET_COLUMNS}
+    return joined.select(*[received.get(c, F.col(c)) for c in accounts.columns], "winner_id")
 
 
 # --------------------------------------------------------------------------
@@ -544,6 +256,25 @@ def duplicate_usernames(host_accounts: DataFrame, app_accounts: DataFrame,
             .where(F.col("n") > 1))
 
 
+def unmerged_duplicates(accounts: DataFrame, system_users: DataFrame, winners: DataFrame) -> DataFrame:
+    """Accounts sharing owner and effective username that don't receive their
+    group's credential. ``reason`` is 'no_winner' when nobody ever used the
+    group, and 'other_login' when the account isn't the winner and its system
+    user has another username than the group."""
+    su = system_users.select(F.col("id").alias("systemuser_id"), F.col("username").alias("su_username"))
+    named = (accounts.select("kind", "id", "owner_id", "systemuser_id", "username").join(su, "systemuser_id")
+             .withColumn("username", _blank_to(F.col("username"), F.col("su_username"))).where("username <> ''"))
+    group = ["kind", "owner_id", "username"]
+    shared = named.groupBy(*group).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    elected = winners.select("kind", F.col("asset_id").alias("owner_id"), "username", F.col("id").alias("winner_id"))
+    reason = (F.when(F.col("winner_id").isNull(), "no_winner")
+              .when((F.col("id") != F.col("winner_id")) & ~F.col("su_username").eqNullSafe(F.col("username")),
+                    "other_login"))
+    return (named.join(shared, group, "left_semi").join(elected, group, "left").withColumn("reason", reason)
+            .where("reason IS NOT NULL")
+            .select("kind", "id", "owner_id", "systemuser_id", "username", "reason", "winner_id"))
+
+
 def multi_secret_accounts(accounts_v3: DataFrame) -> DataFrame:
     """Accounts whose (asset_id, username) has more than one distinct id.
 

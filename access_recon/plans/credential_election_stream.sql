@@ -23,7 +23,7 @@ surviving AS (
 ),
 elect_src AS (
   SELECT 'host' AS kind, id, asset_id AS owner_id, systemuser_id, name, username, password, private_key, public_key
-  FROM surviving WHERE asset_id IN (SELECT id FROM hosts)
+  FROM surviving
   UNION ALL
   SELECT 'app' AS kind, id, app_id AS owner_id, systemuser_id, name, username, password, private_key, public_key
   FROM app_accounts WHERE app_id IN (SELECT id FROM apps WHERE category IN ('db', 'cloud'))

@@ -5,153 +5,148 @@ candidates, elect one per (host, effective username) and copy the winner's
 secrets to same-login accounts. Apps of category db or cloud go through the
 same steps without the purge. Accounts of other owners pass through.
 
-The session log is aggregated once and shared by both owner kinds; the
-winners (one row per group, far smaller than the accounts) are written once
-and read back, so both merged tables and the reports start from a stored
-table instead of re-running the election.
+A run writes into one folder that only its owner can read: the candidates'
+measures and the winners (both without secrets), a journal of every account
+that is deleted or overwritten, and the two merged account tables, complete
+and in the layout of the source tables.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from access_recon.operators import accounts as acc
-from access_recon.session import job_dir
-from access_recon.sources.tables import SourceTables
+from access_recon.operators import election
+from access_recon.session import job_dir, private_folder
+from access_recon.sources.tables import SourceTables, read_table, table_path
 
 MERGED_COLUMNS = ["kind", "id", "owner_id", "systemuser_id", "name", "username",
                   "password", "private_key", "public_key"]
+JOURNAL_COLUMNS = ["kind", "id", "change", "winner_id", "owner_id", "systemuser_id", "name", "username",
+                   "password", "private_key", "public_key", "date_created"]
+OWNER_COLUMNS = {"host": "asset_id", "app": "app_id"}
 DB_CLOUD = ("db", "cloud")
 
 
 class MergePlan:
-    """Frames of one account merge: host accounts after the purge, the
-    candidates entering the election, and (on first use, since the election
-    stores its chunk summaries) the elected credential per group."""
+    """Lazy frames of one account merge: host accounts after the purge, the
+    accounts that may be elected (those and the accounts of db and cloud
+    apps), and which of them are candidates, having session usage."""
 
-    def __init__(self, surviving_hosts: DataFrame, candidates: DataFrame):
-        self.surviving_hosts = surviving_hosts
-        self.candidates = candidates
+    def __init__(self, t: SourceTables, usage: DataFrame | None = None):
+        self.tables = t
+        self.surviving_hosts = acc.purge_protocol_mismatch(t.host_accounts, t.system_users, t.hosts)
+        apps = t.app_accounts.join(db_cloud_app_ids(t.apps).withColumnRenamed("id", "app_id"),
+                                   "app_id", "left_semi")
+        self.accounts = acc.owner_accounts(self.surviving_hosts, apps)
+        if usage is None:
+            usage = acc.session_usage(t.login_sessions)
+        self.candidates = acc.credential_candidates(self.accounts, t.system_users, usage)
 
-    @cached_property
-    def winners(self) -> DataFrame:
-        return acc.elect_credentials(self.candidates)
+    def with_secrets(self, winners: DataFrame) -> DataFrame:
+        return acc.with_secrets(winners, self.accounts, self.tables.system_users)
+
+    def elect(self) -> DataFrame:
+        """The elected credential per group; stores the candidates' measures."""
+        return self.with_secrets(election.elect_winners(election.stored_measures(self.candidates)))
 
 
 def db_cloud_app_ids(apps: DataFrame) -> DataFrame:
     return apps.where(F.col("category").isin(*DB_CLOUD)).select("id")
 
 
-def election_candidates(t: SourceTables, surviving_hosts: DataFrame,
-                        usage: DataFrame | None = None) -> DataFrame:
-    """Candidates entering the election: surviving accounts of existing hosts
-    and accounts of db and cloud apps, each with session usage."""
-    hosts = surviving_hosts.join(t.hosts.select(F.col("id").alias("asset_id")),
-                                 "asset_id", "left_semi")
-    apps = t.app_accounts.join(db_cloud_app_ids(t.apps).withColumnRenamed("id", "app_id"),
-                               "app_id", "left_semi")
-    owners = acc.owner_accounts(hosts, apps)
-    if usage is None:
-        usage = acc.session_usage(t.login_sessions)
-    return acc.credential_candidates(owners, t.system_users, usage)
-
-
-def plan_merge(t: SourceTables, usage: DataFrame | None = None) -> MergePlan:
-    surviving = acc.purge_protocol_mismatch(t.host_accounts, t.system_users, t.hosts)
-    candidates = election_candidates(t, surviving, usage)
-    return MergePlan(surviving, candidates)
-
-
-def merged_accounts(t: SourceTables, winners: DataFrame, surviving: DataFrame) -> DataFrame:
-    """Every account after the merge, with ``changed`` telling whether any
-    secret differs from before (NULL to '' counts)."""
-    host_win = winners.where(F.col("kind") == "host")
-    app_win = winners.where(F.col("kind") == "app")
-    hosts = acc.propagate_credentials(
-        surviving.select(*acc.ACCOUNT_COLUMNS, *[F.col(c).alias(f"_old_{c}")
-                                                 for c in acc.SECRET_COLUMNS]),
-        "asset_id", t.system_users, host_win, own_rows=True)
-    app_accounts = t.app_accounts.select(
-        "id", "app_id", "systemuser_id", "name", "username", *acc.SECRET_COLUMNS,
-        *[F.col(c).alias(f"_old_{c}") for c in acc.SECRET_COLUMNS])
-    apps = acc.propagate_credentials(app_accounts, "app_id", t.system_users, app_win,
-                                     own_rows=True)
-    changed = ~(F.col("password").eqNullSafe(F.col("_old_password"))
-                & F.col("private_key").eqNullSafe(F.col("_old_private_key"))
-                & F.col("public_key").eqNullSafe(F.col("_old_public_key")))
-    host_rows = hosts.select(F.lit("host").alias("kind"), "id",
-                             F.col("asset_id").alias("owner_id"), "systemuser_id", "name",
-                             "username", *acc.SECRET_COLUMNS, changed.alias("changed"))
-    app_rows = apps.select(F.lit("app").alias("kind"), "id", F.col("app_id").alias("owner_id"),
-                           "systemuser_id", "name", "username", *acc.SECRET_COLUMNS,
-                           changed.alias("changed"))
-    return host_rows.unionByName(app_rows)
+def received_secrets(plan: MergePlan, winners: DataFrame) -> dict[str, DataFrame]:
+    """Every account after the merge, per kind: the source table's columns, the
+    secrets of before (``old_*``) and ``winner_id``. Accounts of hosts that
+    don't exist receive nothing."""
+    t = plan.tables
+    known = winners.join(t.hosts.select(F.col("id").alias("asset_id")), "asset_id", "left_semi")
+    old = [F.col(c).alias(f"old_{c}") for c in acc.SECRET_COLUMNS]
+    return {
+        "host": acc.propagate_credentials(plan.surviving_hosts.select("*", *old), "asset_id", t.system_users,
+                                          known.where("kind = 'host'")),
+        "app": acc.propagate_credentials(t.app_accounts.select("*", *old), "app_id", t.system_users,
+                                         winners.where("kind = 'app'")),
+    }
+
+
+def journal_rows(plan: MergePlan, received: dict[str, DataFrame]) -> DataFrame:
+    """The accounts that the merge deletes (``change`` is 'purged') or gives
+    other secrets ('overwritten'; NULL turned '' counts), as they were before."""
+    t = plan.tables
+    purged = acc.mismatch_flag(t.host_accounts, t.system_users, t.hosts).where("purge")
+    rows = purged.select(F.lit("host").alias("kind"), F.lit("purged").alias("change"),
+                         F.lit(None).cast("string").alias("winner_id"), F.col("asset_id").alias("owner_id"),
+                         *[c for c in purged.columns if c not in ("asset_id", "purge")]).select(*JOURNAL_COLUMNS)
+    same = " AND ".join(f"{c} <=> old_{c}" for c in acc.SECRET_COLUMNS)
+    for kind, accounts in received.items():
+        rows = rows.unionByName(accounts.where(f"NOT ({same})").select(
+            F.lit(kind).alias("kind"), "id", F.lit("overwritten").alias("change"), "winner_id",
+            F.col(OWNER_COLUMNS[kind]).alias("owner_id"), "systemuser_id", "name", "username",
+            *[F.col(f"old_{c}").alias(c) for c in acc.SECRET_COLUMNS], "date_created"))
+    return rows
+
+
+def restored_accounts(merged: DataFrame, journal: DataFrame, kind: str) -> DataFrame:
+    """The account table as it was before the merge, from the merged table and
+    the journal."""
+    before = journal.where(F.col("kind") == kind).withColumnRenamed("owner_id", OWNER_COLUMNS[kind])
+    return merged.join(before, "id", "left_anti").unionByName(before.select(*merged.columns))
 
 
 @dataclass
 class MergeRun:
     """Stored results of one merge run."""
     out_dir: str
-    merged: DataFrame         # kind, id, owner_id, ..., changed
-    winners: DataFrame
-    candidates: DataFrame
-    purged: int
+    host_accounts: DataFrame
+    app_accounts: DataFrame
+    journal: DataFrame
+    winners: DataFrame        # group, id and measures, without secrets
+    report: DataFrame         # one row per kind
+
+    @property
+    def merged(self) -> DataFrame:
+        return acc.owner_accounts(self.host_accounts, self.app_accounts).select(*MERGED_COLUMNS)
 
 
 def run_merge(spark: SparkSession, t: SourceTables, out_dir: str | None = None) -> MergeRun:
-    """Run the merge and write its tables under ``out_dir``: the winners,
-    the merged host accounts and the merged app accounts (each Parquet), and
-    a one-row report of purged, elected and updated counts."""
-    out = job_dir(spark, "merge_accounts", out_dir)
-    plan = plan_merge(t)
-    plan.candidates.write.mode("overwrite").parquet(f"{out}/candidates")
-    candidates = spark.read.parquet(f"{out}/candidates")
-    acc.elect_credentials(candidates).write.mode("overwrite").parquet(f"{out}/winners")
-    winners = spark.read.parquet(f"{out}/winners")
-    merged = merged_accounts(t, winners, plan.surviving_hosts)
-    (merged.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/accounts"))
-    stored = spark.read.parquet(f"{out}/accounts").select(*MERGED_COLUMNS, "changed")
-    (stored.where(F.col("kind") == "host")
-     .select("id", F.col("owner_id").alias("asset_id"), "systemuser_id", "name", "username",
-             *acc.SECRET_COLUMNS)
-     .write.mode("overwrite").parquet(f"{out}/host_accounts"))
-    (stored.where(F.col("kind") == "app")
-     .select("id", F.col("owner_id").alias("app_id"), "systemuser_id", "name", "username",
-             *acc.SECRET_COLUMNS)
-     .write.mode("overwrite").parquet(f"{out}/app_accounts"))
-    # The merge keeps every surviving host account, so the purge removed
-    # exactly the difference; both counts read stored tables only.
-    purged = t.host_accounts.count() - spark.read.parquet(f"{out}/host_accounts").count()
-    report = summary_frame(stored, winners, candidates, purged)
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    return MergeRun(out, stored, winners, candidates, purged)
-
-
-def summary_frame(merged: DataFrame, winners: DataFrame, candidates: DataFrame,
-                  purged: int) -> DataFrame:
-    """One row per kind: purged, candidates, contested groups, winners,
+    """Run the merge and write its tables under ``out_dir``, the journal before
+    the merged accounts. ``t`` may read the accounts of an earlier run."""
+    out = private_folder(spark, job_dir(spark, "merge_accounts", out_dir))
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    plan = MergePlan(t)
+    measures = election.stored_measures(plan.candidates, f"{out}/candidates")
+    winners = stored(election.elect_winners(measures), "winners")
+    received = received_secrets(plan, plan.with_secrets(winners))
+    journal = stored(journal_rows(plan, received), "journal")
+    for name, kind in (("host_accounts", "host"), ("app_accounts", "app")):
+        received[kind].select(*t.table(name).columns).write.mode("overwrite").parquet(table_path(out, name))
+    report = stored(merge_report(measures, winners, journal), "report")
+    return MergeRun(out, read_table(spark, out, "host_accounts"), read_table(spark, out, "app_accounts"),
+                    journal, winners, report)
+
+
+def merge_report(measures: DataFrame, winners: DataFrame, journal: DataFrame) -> DataFrame:
+    """One row per kind: purged accounts, candidates, contested groups, winners,
     changed accounts and the winners' summed connections and duration."""
-    spark = merged.sparkSession
-    kinds = spark.createDataFrame([("host", int(purged)), ("app", 0)], "kind string, purged bigint")
-    cand = candidates.groupBy("kind", "asset_id", "username").agg(F.count(F.lit(1)).alias("n"))
-    cand_stats = cand.groupBy("kind").agg(
-        F.sum("n").cast("bigint").alias("candidates"),
-        F.count_if(F.col("n") > 1).alias("contested"))
-    win_stats = winners.groupBy("kind").agg(
-        F.count(F.lit(1)).alias("winners"),
-        F.sum("connections").cast("bigint").alias("connections"),
-        F.sum("duration").cast("bigint").alias("duration"))
-    changed = merged.groupBy("kind").agg(F.count_if(F.col("changed")).alias("changed"))
-    out = (kinds.join(cand_stats, "kind", "left").join(win_stats, "kind", "left")
-           .join(changed, "kind", "left"))
-    return out.select(
-        "kind", "purged",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ["candidates", "contested", "winners", "changed", "connections", "duration"]])
+    kinds = measures.sparkSession.createDataFrame([("host",), ("app",)], "kind string")
+    groups = measures.groupBy(*election.GROUP_KEYS).agg(F.count("*").alias("n"))
+    stats = [groups.groupBy("kind").agg(F.sum("n").alias("candidates"), F.count_if(F.col("n") > 1).alias("contested")),
+             winners.groupBy("kind").agg(F.count("*").alias("winners"), F.sum("connections").alias("connections"),
+                                         F.sum("duration").alias("duration")),
+             journal.groupBy("kind").agg(F.count_if(F.col("change") == "purged").alias("purged"),
+                                         F.count_if(F.col("change") == "overwritten").alias("changed"))]
+    for part in stats:
+        kinds = kinds.join(part, "kind", "left")
+    return kinds.select("kind", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
+        "purged", "candidates", "contested", "winners", "changed", "connections", "duration")])
 
 
 # ---------------------------------------------------------------------------
@@ -160,15 +155,31 @@ def summary_frame(merged: DataFrame, winners: DataFrame, candidates: DataFrame,
 
 def merge_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every account after the merge (kind, id, owner_id, ...); the merged
-    host and app account tables and the count report are written too."""
-    run = run_merge(spark, SourceTables(spark, tables_dir), out_dir)
-    return run.merged.select(*MERGED_COLUMNS)
+    host and app account tables, the journal and the report are written too."""
+    return run_merge(spark, SourceTables(spark, tables_dir), out_dir).merged
 
 
 def merge_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """What the merge did, one row per owner kind."""
-    run = run_merge(spark, SourceTables(spark, tables_dir), out_dir)
-    return spark.read.parquet(f"{run.out_dir}/report")
+    return run_merge(spark, SourceTables(spark, tables_dir), out_dir).report
+
+
+def merge_journal(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every account that the merge deletes or overwrites, with its old values
+    and whose credential it received, to review the merge and to undo it."""
+    return run_merge(spark, SourceTables(spark, tables_dir), out_dir).journal.select(*JOURNAL_COLUMNS)
+
+
+def unmerged_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-username accounts of one owner that the merge can't give their
+    group's credential, for someone to settle by hand."""
+    t = SourceTables(spark, tables_dir)
+    plan = MergePlan(t)
+    winners = election.elect_winners(election.stored_measures(plan.candidates))
+    hosts = t.hosts.select(F.lit("host").alias("kind"), F.col("id").alias("owner_id"))
+    apps = db_cloud_app_ids(t.apps).select(F.lit("app").alias("kind"), F.col("id").alias("owner_id"))
+    accounts = plan.accounts.join(hosts.union(apps), ["kind", "owner_id"], "left_semi")
+    return acc.unmerged_duplicates(accounts, t.system_users, winners)
 
 
 def session_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +188,8 @@ def session_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purge_protocol_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SourceTables(spark, tables_dir)
-    return acc.purge_protocol_mismatch(t.host_accounts, t.system_users, t.hosts)
+    return (acc.purge_protocol_mismatch(t.host_accounts, t.system_users, t.hosts)
+            .select(*acc.ACCOUNT_COLUMNS))
 
 
 def effective_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,24 +210,22 @@ def credential_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def elect_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = SourceTables(spark, tables_dir)
-    return plan_merge(t).winners
+    """The credential that each login on each host or app keeps."""
+    return MergePlan(SourceTables(spark, tables_dir)).elect()
 
 
 def propagate_host_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SourceTables(spark, tables_dir)
-    plan = plan_merge(t)
-    return acc.propagate_credentials(plan.surviving_hosts, "asset_id", t.system_users,
-                                     plan.winners.where(F.col("kind") == "host"))
+    plan = MergePlan(t)
+    return acc.propagate_credentials(plan.surviving_hosts.select(*acc.ACCOUNT_COLUMNS), "asset_id", t.system_users,
+                                     plan.elect().where("kind = 'host'")).drop("winner_id")
 
 
 def propagate_app_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SourceTables(spark, tables_dir)
-    plan = plan_merge(t)
-    app_accounts = t.app_accounts.select("id", "app_id", "systemuser_id", "name", "username",
-                                         *acc.SECRET_COLUMNS)
-    return acc.propagate_credentials(app_accounts, "app_id", t.system_users,
-                                     plan.winners.where(F.col("kind") == "app"))
+    accounts = t.app_accounts.select("id", "app_id", "systemuser_id", "name", "username", *acc.SECRET_COLUMNS)
+    return acc.propagate_credentials(accounts, "app_id", t.system_users,
+                                     MergePlan(t).elect().where("kind = 'app'")).drop("winner_id")
 
 
 def duplicate_usernames(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from access_recon.operators import accounts as acc
 from access_recon.operators import acls, assets, permissions
 from access_recon.plans.merge import run_merge
 from access_recon.schemas import SNAPSHOT_NAMES
-from access_recon.session import job_dir
+from access_recon.session import job_dir, private_folder
 from access_recon.sources.loads import insert_ignore
 from access_recon.sources.snapshots import read_snapshot, write_snapshot
 from access_recon.sources.tables import SourceTables
@@ -51,6 +51,7 @@ def write_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def write_snapshot_set(t: SourceTables, folder: str) -> dict[str, int]:
+    private_folder(t.spark, folder)
     return {name: write_snapshot(frame, f"{folder}/{name}")
             for name, frame in snapshot_frames(t).items()}
 
@@ -59,7 +60,7 @@ def read_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Write the system user snapshot and read it back with its schema."""
     out = job_dir(spark, "snapshots", out_dir)
     t = SourceTables(spark, tables_dir)
-    path = f"{out}/snapshots/systemuser"
+    path = private_folder(spark, f"{out}/snapshots") + "/systemuser"
     write_snapshot(snapshot_frames(t)["systemuser"], path)
     return read_snapshot(spark, path, "systemuser")
 
@@ -69,20 +70,21 @@ def read_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 # --------------------------------------------------------------------------
 
 MARKER = "phase_marker"
+SNAPSHOT_MARKER = "snapshot_marker"  # whether all snapshots are written
 
 
-def read_phase(spark: SparkSession, state_dir: str) -> str | None:
+def read_phase(spark: SparkSession, state_dir: str, marker: str = MARKER) -> str | None:
     """The phase recorded under ``state_dir``, or None when none is."""
     try:
-        row = spark.read.text(f"{state_dir}/{MARKER}").first()
+        row = spark.read.text(f"{state_dir}/{marker}").first()
     except AnalysisException:
         return None
     return row["value"] if row else None
 
 
-def mark_phase(spark: SparkSession, state_dir: str, phase: str) -> None:
+def mark_phase(spark: SparkSession, state_dir: str, phase: str, marker: str = MARKER) -> None:
     spark.createDataFrame([(phase,)], "value string").coalesce(1).write.mode("overwrite") \
-        .text(f"{state_dir}/{MARKER}")
+        .text(f"{state_dir}/{marker}")
 
 
 # --------------------------------------------------------------------------
@@ -95,18 +97,23 @@ PRE_SUMMARY_DDL = ("purged bigint, host_winners bigint, app_winners bigint, "
                    "systemuser bigint")
 
 
-def pre_upgrade(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the pre phase into ``out_dir``: mark the run as past pre before
-    any work (so a stopped run resumes with post), merge accounts (merged
-    tables under ``<out>/merge``), write the snapshots under
-    ``<out>/snapshots`` (owner-only), and return one row of counts."""
-    out = job_dir(spark, "upgrade", out_dir)
+def pre_upgrade(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                accounts_dir: str | None = None) -> DataFrame:
+    """Run the pre phase into ``out_dir``, a folder only its owner can read:
+    mark the run as past pre before any work, merge accounts (``<out>/merge``),
+    write the snapshots (``<out>/snapshots``), and return one row of counts.
+
+    ``accounts_dir`` names a folder of already merged accounts, such as
+    ``<out>/merge`` of an earlier run; running on them purges nothing more and
+    elects the same winners."""
+    out = private_folder(spark, job_dir(spark, "upgrade", out_dir))
     mark_phase(spark, out, "post")
-    t = SourceTables(spark, tables_dir)
-    run = run_merge(spark, t, f"{out}/merge")
-    report = {r["kind"]: r for r in spark.read.parquet(f"{run.out_dir}/report").collect()}
+    mark_phase(spark, out, "begun", SNAPSHOT_MARKER)
+    t = SourceTables(spark, tables_dir, accounts_dir)
+    report = {r["kind"]: r for r in run_merge(spark, t, f"{out}/merge").report.collect()}
     snaps = write_snapshot_set(t, f"{out}/snapshots")
-    row = (run.purged, report["host"]["winners"], report["app"]["winners"],
+    mark_phase(spark, out, "complete", SNAPSHOT_MARKER)
+    row = (report["host"]["purged"], report["host"]["winners"], report["app"]["winners"],
            report["host"]["changed"], report["app"]["changed"],
            *[snaps[n] for n in SNAPSHOT_NAMES])
     return spark.createDataFrame([row], PRE_SUMMARY_DDL)
@@ -196,10 +203,12 @@ def auto_run_upgrade(spark: SparkSession, tables_dir: str, state_dir: str,
                      upgraded: UpgradedTables | None = None, key: str | None = None,
                      as_of: dt.datetime | None = None) -> DataFrame:
     """Run whichever phase the marker in ``state_dir`` calls for: pre when
-    there is none, post after a pre run (even one that stopped midway, since
-    the marker is written before pre does any work). Returns one row with
-    the phase run and the counts it produced as JSON text."""
+    there is none or when a pre run stopped before all its snapshots were
+    written, then post. Returns one row with the phase run and the counts it
+    produced as JSON text."""
     phase = read_phase(spark, state_dir) or "pre"
+    if phase == "post" and read_phase(spark, state_dir, SNAPSHOT_MARKER) != "complete":
+        phase = "pre"
     if phase == "done":
         return spark.createDataFrame([("done", "[]")], "phase string, counts string")
     if phase == "pre":

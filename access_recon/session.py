@@ -7,6 +7,7 @@ unless the caller passes an explicit output path.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -46,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -62,3 +63,16 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
     return f"{checkpoint_root(spark)}/access_recon/{job}/{uuid.uuid4().hex}"
+
+
+def private_folder(spark: SparkSession, path: str) -> str:
+    """Make ``path`` a folder that only its owner can enter, before anything is
+    written there. The rights are set through the path's Hadoop file system;
+    stores without rights leave it as it is."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    owner_only = jvm.org.apache.hadoop.fs.permission.FsPermission("700")
+    fs.mkdirs(folder, owner_only)
+    fs.setPermission(folder, owner_only)
+    return path

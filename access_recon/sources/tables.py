@@ -47,11 +47,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class SourceTables:
-    """Lazily read source tables of one folder; each is read at most once."""
+    """Lazily read source tables of one folder; each is read at most once.
+    The two account tables may come from another folder, that of a merge."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, accounts_dir: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.accounts_dir = accounts_dir or tables_dir
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -66,7 +68,7 @@ class SourceTables:
 
     @cached_property
     def host_accounts(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "host_accounts")
+        return read_table(self.spark, self.accounts_dir, "host_accounts")
 
     @cached_property
     def apps(self) -> DataFrame:
@@ -74,7 +76,7 @@ class SourceTables:
 
     @cached_property
     def app_accounts(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "app_accounts")
+        return read_table(self.spark, self.accounts_dir, "app_accounts")
 
     @cached_property
     def login_sessions(self) -> DataFrame:

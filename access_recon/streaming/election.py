@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from access_recon.operators import accounts as acc
-from access_recon.plans.merge import plan_merge
+from access_recon.operators.election import GROUP_KEYS, elect_winners, stored_measures
+from access_recon.plans.merge import MergePlan
 from access_recon.sources.tables import SourceTables
 from access_recon.streaming.state import session_usage_stream
 
-WINNER_COLUMNS = [*acc.GROUP_KEYS, "id", "connections", "duration"]
+WINNER_COLUMNS = [*GROUP_KEYS, "id", "connections", "duration"]
 
 
 def _newest(spark: SparkSession, path: str, column: str) -> tuple[DataFrame | None, int | None]:
@@ -43,20 +43,19 @@ def credential_election_stream(spark: SparkSession, tables_dir: str, sessions_pa
     previous, upto = _newest(spark, elected_dir, "upto")
     if previous is not None and upto == latest:
         return previous
-    plan = plan_merge(SourceTables(spark, tables_dir), usage)
+    cands = MergePlan(SourceTables(spark, tables_dir), usage).candidates
     if previous is None:
-        winners = plan.winners.select(*WINNER_COLUMNS)
+        winners = elect_winners(stored_measures(cands))
     else:
         changed = (updates.where(F.col("batch") > upto)
                    .select(F.col("asset_id").alias("_owner"),
                            F.col("systemuser_id").alias("_su")).distinct())
-        cands = plan.candidates
         touched = (cands.join(changed, (cands["asset_id"] == changed["_owner"])
                               & (cands["systemuser_id"] == changed["_su"]), "left_semi")
-                   .select(*acc.GROUP_KEYS).distinct())
-        fresh = acc.elect_credentials(cands.join(touched, acc.GROUP_KEYS, "left_semi"))
-        winners = (previous.join(touched, acc.GROUP_KEYS, "left_anti")
+                   .select(*GROUP_KEYS).distinct())
+        fresh = elect_winners(stored_measures(cands.join(touched, GROUP_KEYS, "left_semi")))
+        winners = (previous.join(touched, GROUP_KEYS, "left_anti")
                    .unionByName(fresh.select(*WINNER_COLUMNS)))
     path = f"{elected_dir}/upto={int(latest)}"
-    winners.write.mode("overwrite").parquet(path)
+    winners.select(*WINNER_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*WINNER_COLUMNS)

@@ -219,11 +219,3 @@ def test_content_id_writes_null_as_empty(spark):
     df = spark.createDataFrame([("a", None)], "x string, y string")
     assert df.select(content_id("x", "y")).first()[0] == \
         spark.createDataFrame([("a:",)], "t string").select(uuid5_hex("t")).first()[0]
-
-
-def test_purged_count_is_the_accounts_the_purge_removes(spark):
-    t = SourceTables(spark, data_dir("odd"))
-    kept = acc.purge_protocol_mismatch(t.host_accounts, t.system_users, t.hosts).count()
-    purged = acc.purged_count(t.host_accounts, t.system_users, t.hosts).first()["purged"]
-    assert purged > 0
-    assert purged == t.host_accounts.count() - kept

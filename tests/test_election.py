@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from access_recon.operators import accounts as acc
+from access_recon.operators import election
 
 CAND_DDL = ("kind string, asset_id string, username string, id string, "
             "connections bigint, duration bigint")
@@ -31,8 +31,15 @@ def brute_force(rows):
 
 def elect(spark, rows, partitions=4):
     df = spark.createDataFrame(rows, CAND_DDL).repartition(partitions)
-    return {(r.kind, r.asset_id, r.username): r.winner_id
-            for r in acc.elect_winner_ids(df).collect()}
+    return {(r.kind, r.asset_id, r.username): r.id
+            for r in election.elect_winners(df).collect()}
+
+
+def fold_all_in_chunks(spark, rows, partitions=4):
+    """Every group through the chunked fold, settled ones too."""
+    df = spark.createDataFrame(rows, CAND_DDL).repartition(partitions)
+    return {(r.kind, r.asset_id, r.username): r.id
+            for r in election.fold_in_chunks(df).collect()}
 
 
 @pytest.mark.parametrize("a, b, want", [
@@ -98,31 +105,19 @@ def _patterned_rows(n):
     return rows
 
 
-@pytest.mark.parametrize("max_chunk_rows", [1_000_000, 25, 100])
-def test_group_runs_across_batches_and_flushes(spark, monkeypatch, max_chunk_rows):
-    monkeypatch.setattr(acc, "_SUMMARY_FLUSH_ROWS", 40)
-    monkeypatch.setattr(acc, "_MAX_CHUNK_ROWS", max_chunk_rows)
+@pytest.mark.parametrize("batch_rows", ["7", "100", "10000"])
+def test_groups_run_across_batches(spark, batch_rows):
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)
-    spark.conf.set(key, "16")
+    spark.conf.set(key, batch_rows)
     try:
         rows = _random_rows(11, hot_size=900) + _patterned_rows(400)
+        assert fold_all_in_chunks(spark, rows, partitions=5) == brute_force(rows)
         assert elect(spark, rows, partitions=5) == brute_force(rows)
     finally:
         spark.conf.set(key, before)
 
 
-def test_winner_payload_is_the_winning_row(spark):
-    rows = _random_rows(13, hot_size=300)
-    df = spark.createDataFrame(
-        [(*r, f"secret-of-{r[3]}") for r in rows], CAND_DDL + ", password string")
-    got = {(r.kind, r.asset_id, r.username): (r.id, r.password)
-           for r in acc.elect_winners(df, ["password"]).collect()}
-    want = brute_force(rows)
-    assert {k: v[0] for k, v in got.items()} == want
-    assert all(v[1] == f"secret-of-{v[0]}" for v in got.values())
-
-
 def test_rising_measures_keep_about_one_record_per_chunk(spark):
     rows = [("host", "rise", "root", f"{i:06d}", i + 1, i + 1) for i in range(4000)]
     df = spark.createDataFrame(rows, CAND_DDL).repartition(3)
@@ -133,8 +128,8 @@ def test_rising_measures_keep_about_one_record_per_chunk(spark):
     for k, v in conf.items():
         spark.conf.set(k, v)
     try:
-        records = acc.election_records(df).collect()
-        winners = elect(spark, rows, partitions=3)
+        records = election.decisive_records(df).collect()
+        winners = fold_all_in_chunks(spark, rows, partitions=3)
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)

@@ -44,11 +44,10 @@ def test_session_filter_reaches_the_scan(spark):
 def test_election_shuffles_candidates_once(spark):
     """Candidates are range-partitioned once and summarised in place, with
     no window and no further exchange below the per-partition pass."""
-    from access_recon.operators import accounts as acc
+    from access_recon.operators import election
     from access_recon.sources.tables import SourceTables
     t = SourceTables(spark, data_dir("sf0.001"))
-    candidates = merge.plan_merge(t).candidates
-    text = plan_text(acc.chunk_summaries(candidates, acc.SECRET_COLUMNS))
+    text = plan_text(election.chunk_records(merge.MergePlan(t).candidates))
     assert text.count("MapInPandas") == 1
     below_pass = text.split("MapInPandas", 1)[1]
     assert below_pass.count("rangepartitioning") == 1
