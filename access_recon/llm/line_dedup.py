@@ -29,16 +29,22 @@ def lines_of(docs: DataFrame) -> DataFrame:
             .withColumn("n", F.regexp_count("line", F.lit(" ")) + 1))
 
 
+def halves() -> Column:
+    """Hashes of a line's first and last half, with their number of words.
+
+    Of two lines one word apart in length, one of the two cuts gives the same.
+    """
+    return F.expr("""array_distinct(flatten(transform(array(n div 2, (n - 1) div 2), m -> array(
+        xxhash64(1, m, substring_index(line, ' ', m)), xxhash64(2, m, substring_index(line, ' ', -m))))))""")
+
+
 def lines_with_half_a_partner(lines: DataFrame) -> DataFrame:
     """The lines that share their first or last half with another line.
 
     Two lines that differ in one word have one half in common, so only these
-    need variants. A half is told by its hash and number of words.
+    need variants. ``lines`` is a stored table with the column ``halves``.
     """
-    # Of two lengths one word apart, one of these two halves is the same.
-    halves = F.expr("""array_distinct(flatten(transform(array(n div 2, (n - 1) div 2), m -> array(
-        xxhash64(1, m, substring_index(line, ' ', m)), xxhash64(2, m, substring_index(line, ' ', -m))))))""")
-    keys = lines.select(*LINE, F.explode(halves).alias("half"))
+    keys = lines.select(*LINE, F.explode("halves").alias("half"))
     shared = (keys.groupBy("half").agg(F.min("hash_a").alias("low"), F.max("hash_a").alias("high"))
               .where("low < high").select("half"))
     return keys.join(shared, "half", "left_semi").select(*LINE).distinct()
@@ -80,12 +86,13 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     ``least_words`` words or more and one word replaced, added or left out makes
     it an earlier line. That earlier line may itself go for a still earlier one.
     """
-    lines = stored(lines_of(docs).select("doc_id", "text_hash", "at", "n", *line_hashes(F.col("line"))), "lines")
+    lines = stored(lines_of(docs).select("doc_id", "text_hash", "at", "n", *line_hashes(F.col("line")),
+                                         F.when(F.col("n") >= least_words, halves()).alias("halves")), "lines")
     first = F.min(F.struct("doc_id", "text_hash", "at")).alias("first")
     firsts = stored(lines.groupBy(*LINE, "n").agg(first), "first-lines")
 
     long = lines_of(docs).where(F.col("n") >= least_words).select("*", *line_hashes(F.col("line")))
-    alike = stored(lines_with_half_a_partner(long.select("line", "n", *LINE)), "half-alike")
+    alike = stored(lines_with_half_a_partner(lines), "half-alike")
     texts = (long.join(alike, LINE, "left_semi").groupBy(*LINE, "n").agg(F.min("line").alias("line"))
              .join(firsts.select(*LINE, "first"), LINE))
     keys = stored(variants(texts), "line-variants")
