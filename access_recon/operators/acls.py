@@ -285,3 +285,19 @@ def selectors_from_accounts(filters: DataFrame) -> DataFrame:
                                         F.array_sort("accounts")))).alias("accounts"),
         _id_selector(F.col("asset_ids")).alias("assets"),
         _id_selector(F.col("user_ids")).alias("users"))
+
+
+def acl_scope_loss(filters: DataFrame, rules: DataFrame) -> DataFrame:
+    """Filters that protect less once they are command ACLs, which have no user
+    groups, nodes, applications or rule priorities. Filters without rules
+    become no ACL and are left out."""
+    def distinct_ids(c: str):
+        return F.size(F.array_distinct(F.array_compact(c))).cast("bigint")
+    priorities = (rules.groupBy(F.col("filter_id").alias("id"))
+                  .agg(F.count_distinct("priority").alias("priorities")))
+    return (filters.join(priorities, "id")
+            .select("id", "name", "org_id", "is_active", distinct_ids("user_group_ids").alias("user_groups"),
+                    distinct_ids("node_ids").alias("nodes"), distinct_ids("application_ids").alias("applications"),
+                    "priorities", (distinct_ids("user_ids") == 0).alias("no_users"),
+                    (distinct_ids("asset_ids") == 0).alias("no_assets"))
+            .where("user_groups > 0 OR nodes > 0 OR applications > 0 OR priorities > 1"))

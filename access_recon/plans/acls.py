@@ -67,3 +67,9 @@ def acl_reviewer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SourceTables(spark, tables_dir)
     return acls.acl_reviewer_links(
         acls.acl_rows(t.command_filters, t.filter_rules, t.system_users), t.filter_rules)
+
+
+def acl_scope_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Command filters that will protect less after the upgrade."""
+    t = SourceTables(spark, tables_dir)
+    return acls.acl_scope_loss(t.command_filters, t.filter_rules)

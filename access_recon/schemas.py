@@ -56,6 +56,23 @@ SOURCE_DDL = {
 
 SOURCE_TABLES = tuple(SOURCE_DDL)
 
+# The same installation's tables after the schema upgrade.
+UPGRADED_DDL = {
+    "new_zones": "id string, name string, org_id string, comment string",
+    "new_assets": (
+        "id string, name string, address string, is_active boolean, created_by string, "
+        "date_created timestamp_ntz, date_updated timestamp_ntz, comment string, org_id string, "
+        "platform_id bigint, domain_id string, connectivity string, custom_info string, "
+        "gathered_info string, ports array<int>"),
+    "new_accounts": (
+        "id string, asset_id string, org_id string, name string, username string, "
+        "secret_type string, secret string, privileged boolean, is_active boolean, "
+        "date_created timestamp_ntz"),
+    "new_grants": (
+        "id string, name string, org_id string, is_active boolean, accounts string, "
+        "asset_ids array<string>"),
+}
+
 # Snapshots handed from the pre phase to the post phase (JSON lines).
 SNAPSHOT_DDL = {
     "web_assets": (
@@ -92,7 +109,7 @@ def struct_of(ddl: str) -> StructType:
 
 
 def source_schema(name: str) -> StructType:
-    return struct_of(SOURCE_DDL[name])
+    return struct_of({**SOURCE_DDL, **UPGRADED_DDL}[name])
 
 
 def snapshot_schema(name: str) -> StructType:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_recon.schemas import SOURCE_TABLES, source_schema
+from access_recon.schemas import SOURCE_TABLES, UPGRADED_DDL, source_schema
 
 
 class SchemaMismatch(ValueError):
@@ -134,3 +134,31 @@ def load_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def load_upgraded_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the upgraded schema's tables and report, per table, rows, distinct
+    ids and rows with a reference that matches no id, to look at before the
+    post-upgrade job changes them."""
+    zones, assets, accounts, grants = (read_table(spark, tables_dir, name) for name in UPGRADED_DDL)
+    row = F.struct("id", "asset_ids").alias("row")
+    lost_grants = (grants.select(row, F.explode("asset_ids").alias("ref")).where("ref IS NOT NULL")
+                   .join(assets.select(F.col("id").alias("ref")), "ref", "left_anti").select("row").distinct())
+    dangling = {
+        "new_zones": zones.where("FALSE"),
+        "new_assets": assets.where("domain_id IS NOT NULL").join(
+            zones.select(F.col("id").alias("domain_id")), "domain_id", "left_anti"),
+        "new_accounts": accounts.where("asset_id IS NOT NULL").join(
+            assets.select(F.col("id").alias("asset_id")), "asset_id", "left_anti"),
+        "new_grants": grants.select(row).join(lost_grants, "row", "left_semi"),
+    }
+    none = F.lit(0).cast("bigint")
+    counts = []
+    for name, frame in zip(UPGRADED_DDL, (zones, assets, accounts, grants)):
+        table = F.lit(name).alias("table_name")
+        counts.append(frame.agg(F.count("*").alias("rows"), F.count_distinct("id").alias("distinct_ids"))
+                      .select(table, "*", none.alias("dangling")))
+        counts.append(dangling[name].agg(F.count("*").alias("dangling"))
+                      .select(table, none.alias("rows"), none.alias("distinct_ids"), "dangling"))
+    return (reduce(DataFrame.unionByName, counts).groupBy("table_name")
+            .agg(*[F.sum(c).alias(c) for c in ("rows", "distinct_ids", "dangling")]))

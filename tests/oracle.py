@@ -11,7 +11,8 @@ import duckdb
 
 SOURCE_TABLES = ["hosts", "system_users", "host_accounts", "apps", "app_accounts",
                  "login_sessions", "net_domains", "portal_users", "command_filters",
-                 "filter_rules", "app_grants", "port_probes"]
+                 "filter_rules", "app_grants", "port_probes", "new_zones", "new_assets",
+                 "new_accounts", "new_grants"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
