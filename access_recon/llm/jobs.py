@@ -121,5 +121,5 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier line repeats but for one word."""
+    """Documents without the lines that an earlier line repeats but for one letter."""
     return drop_repeated_lines(read(spark, tables_dir, "documents")).select("doc_id", "lines_removed", "text")

@@ -1,28 +1,31 @@
 import random
+import re
 from collections import Counter
 
 from access_recon.llm.line_dedup import drop_repeated_lines
 from rows import DOCS, odd_rows
 
 
-def within_one_word(a, b):
+def within_one_letter(a, b):
     if len(a) > len(b):
         a, b = b, a
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) <= 1
-    return len(b) == len(a) + 1 and any(a == b[:i] + b[i + 1:] for i in range(len(b)))
+    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return len(b) - len(a) <= 1 and a[i + (len(a) == len(b)):] == b[i + 1:]
 
 
 def brute_force(rows):
-    earlier, out = [], []
+    numbers = lambda line: re.findall(r"\S*\d\S*", line)
+    seen, stay, out = set(), [], []
     for doc, text in rows:
         kept = []
         for line in (text or "").split("\n"):
-            words = line.strip(" ").split(" ")
-            gone = line.strip(" ") and any(
-                words == e or min(len(words), len(e)) >= 5 and within_one_word(words, e) for e in earlier)
-            if line.strip(" "):
-                earlier.append(words)
+            bare = line.strip(" ")
+            gone = bare in seen or any(min(len(bare), len(e)) >= 5 and within_one_letter(bare, e)
+                                       and numbers(bare) == numbers(e) for e in stay)
+            if bare and not gone:
+                stay.append(bare)
+            if bare:
+                seen.add(bare)
             if not gone:
                 kept.append(line)
         out.append((doc, None if text is None else "\n".join(kept)))
@@ -31,17 +34,25 @@ def brute_force(rows):
 
 def test_lines_match_brute_force(spark):
     rng, rows = random.Random(2), []
-    for i in range(120):
-        lines = [" ".join(rng.choices("ab", k=rng.choice((1, 2, 5, 6, 7, 8)))) + rng.choice(("", "", " ", " é"))
-                 for _ in range(rng.randrange(5))]
+    for i in range(150):
+        lines = ["".join(rng.choices("ab 1", (9, 9, 3, 1), k=rng.choice((1, 4, 5, 6, 7, 8, 9, 10)))) + rng.choice(("", "", " ", " é"))
+                 for _ in range(rng.randrange(6))]
         rows.append((i, "\n".join(lines)))
-    long = [f"w{i}" for i in range(3000)]
-    rows += [(200, " ".join(long)), (201, " ".join(long[:1500] + ["x"] + long[1500:])), (202, " ".join(long[1:])),
-             (203, None), (204, ""), (205, "\n\n")]
+    long = " ".join(f"w{'abcdefghij'[i % 10]}{'klmnopq'[i % 7]}" for i in range(3000))
+    rows += [(200, long), (201, long[:5000] + "x" + long[5000:]), (202, long[1:]), (203, long[:-1] + "é"),
+             (204, None), (205, ""), (206, "\n\n")]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
     assert Counter((r.doc_id, r.text) for r in got) == brute_force(rows)
 
 
+def test_only_misspelt_lines_go(spark):
+    # Made-up lines from one template, some of them misspelt on purpose.
+    lines = ["Born in Paris in 1950", "Born in Paris in 1960", "Born in Madrid in 1950", "Born in Pariss in 1950",
+             "Contact us", "Contcat us", "Contat us", "Contt us"]
+    got = drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert [r.doc_id for r in got.where("lines_removed = 1").orderBy("doc_id").collect()] == [3, 6]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = spark.createDataFrame(odd_rows(), DOCS).withColumnRenamed("lang", "gone").withColumnRenamed("source", "hash")
     got = drop_repeated_lines(docs)
