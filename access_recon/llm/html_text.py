@@ -17,13 +17,14 @@ from access_recon.llm.labelled_pages import labelled_pages
 from access_recon.llm.texts import map_texts
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("script style template noscript head svg math select textarea button iframe object".split())
+UNSEEN = set("script style template noscript head title svg math select textarea button iframe object".split())
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td
 tfoot th thead tr ul head title""".split())
 # A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
+IN_HEAD = set("base basefont bgsound html link meta noframes noscript script style template title".split())
 HOLDS_ITEMS = {"ul", "ol", "menu", "dl", "table"}
 NAME_PART = re.compile(r"[a-z]+")
 
@@ -54,7 +55,14 @@ class LeafBlocks(HTMLParser):
                 f"linked {round(4 * min(1, self.linked / len(text)))}",
                 "sentence" if text[-1] in ".!?…。\"”»" else "no sentence", "any"]
 
+    def end_head(self) -> None:
+        """Close an open head, whose end tag pages may leave out."""
+        if any(t == "head" for t, _ in self.open):
+            self.leave("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS:
             self.end_block()
             if any(t == "p" for t, _ in self.open):
@@ -89,6 +97,8 @@ class LeafBlocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0

@@ -109,3 +109,9 @@ def test_odd_pages(spark):
     assert got[0].text == "A&amp;B c\n\nOne two <p>\n\nThree four five."
     assert [r.text for r in got[1:4]] == [""] * 3 and len(got) == 5
     assert extract_main_text(rows.limit(0)).count() == 0
+    # The end tag of head, and the start tag of body, may be left out.
+    for start in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<head><link><p>Hi<title>T</title>"):
+        blocks = [text for text, _ in LeafBlocks(f"<html>{start}{page.removeprefix('<body>')}").blocks]
+        assert "A&amp;B c" in blocks and "T" not in blocks
+    unclosed = rows.limit(1).withColumn("html", F.concat(F.lit("<html><head><title>T</title>"), "html"))
+    assert extract_main_text(unclosed).first().text == got[0].text
