@@ -148,11 +148,18 @@ class ToxicityModel:
             if (len(forms) >= 4 and telling(clean, len(before), 0.97) and longer.get(key, 0) < 0.95 * toxic
                     and not any(key[:k] in stems for k in STEM_LENGTHS)):
                 stems[key] = precision(clean, toxic)
-        terms = {w: (precision(clean, toxic), 0.25) for w, (clean, toxic, before, _) in seen[0].items()
+        terms = {w: precision(clean, toxic) for w, (clean, toxic, before, _) in seen[0].items()
                  if telling(clean, len(before)) and not any(w[:k] in stems for k in STEM_LENGTHS)}
         # A word near a term that clean texts hold is a word of its own.
         fuzzy = Lexicon({t: (0.0, 1.0) for t in terms}, {})
-        own = {w: 0.0 for w, (clean, toxic, *_) in seen[0].items() if clean and w not in terms and fuzzy.weight(w)}
+        near = {w: entry[:2] for w, entry in seen[0].items() if w not in terms and fuzzy.weight(w)}
+        own = {w: 0.0 for w, (clean, _) in near.items() if clean}
+        # Words met in one text tell what a word not met yet is likely to be.
+        rare = [(w, clean) for w, (clean, toxic) in near.items() if clean + toxic == 1]
+        for term, weight in terms.items():
+            alike = Lexicon({term: (0.0, 1.0)}, {})
+            found = [clean for w, clean in rare if abs(len(w) - len(term)) <= 1 and alike.weight(w)]
+            terms[term] = weight, weight * precision(sum(found), len(found) - sum(found))
         self.lexicon, self.own_words = Lexicon(terms, stems), own
         self.quoted = 1.0
         toxic = clean = 0

@@ -71,6 +71,7 @@ def test_quotations_count_less_than_abuse():
     assert score("what a numbskull") > 0.8 > 0.3 > score('it said "what a numbskull" once')
     assert 0 < score("what a numbskul") < score("what a numbskull")
     assert score("a fine day") == 0
+    assert score("what a numbskul") >= jobs.TOXIC_FROM  # one misspelt term is enough
 
 
 def test_article_of_given_pages(spark):
