@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -19,6 +21,8 @@ QUOTED = re.compile(r'"[^"\n]{1,300}"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|
 STEM_LENGTHS = (4, 5, 6)
 FUZZY_LENGTH = 5       # terms this long may have one wrong, missing or extra letter
 CACHED_WORDS = 500_000
+WINDOW = 6             # words looked at on either side of a term
+MARKS = {'"': 3.0}     # a quotation around a term tells more than one word near it
 
 
 class Lexicon:
@@ -105,7 +109,7 @@ def quoted_spans(text: str) -> list[tuple[int, int]]:
 
 
 class ToxicityModel:
-    """Lexicon weights and how much a term counts inside a quotation."""
+    """Lexicon weights and how much the words around a term change them."""
 
     def __init__(self, sample: list[tuple[str, int]]):
         """Learn from (text, 1 or 0). Terms are words, and starts shared by
@@ -161,14 +165,54 @@ class ToxicityModel:
             found = [clean for w, clean in rare if abs(len(w) - len(term)) <= 1 and alike.weight(w)]
             terms[term] = weight, weight * precision(sum(found), len(found) - sum(found))
         self.lexicon, self.own_words = Lexicon(terms, stems), own
-        self.quoted = 1.0
-        toxic = clean = 0
-        weights = self.weights()
-        for text, y in sample:
-            spans = quoted_spans(text)
-            if any(weights[w] > 0.3 for a, b in spans for w in WORD.findall(text[a:b].lower())):
-                toxic, clean = toxic + y, clean + 1 - y
-        self.quoted = (toxic + 0.5) / (toxic + clean + 2)
+        self.context: dict[str, float] = {}
+        self.learn_context(sample)
+
+    def learn_context(self, sample: list[tuple[str, int]], rounds: int = 8, rate: float = 0.3) -> None:
+        """Fit how much each word near a term speaks for or against abuse.
+
+        A logistic regression that starts from the terms' own weights. Only
+        what stands near terms in several texts counts, and without clean texts
+        that hold terms there is nothing to learn."""
+        weights, near, texts = self.weights(), [], Counter()
+        for text, toxic in sample:
+            found = [(x, around) for _, x, around in self.occurrences(text, weights) if x > 0.3]
+            near += [(x, around, toxic) for x, around in found]
+            texts.update(set().union(*(around for _, around in found)))
+        if len({toxic for *_, toxic in near}) < 2:
+            return
+        near = [(x, sorted(f for f in around if texts[f] >= 5), toxic) for x, around, toxic in near]
+        squares: dict[str, float] = {}
+        for _ in range(rounds):
+            for x, around, toxic in near:
+                error = toxic - self.in_context(x, around)
+                for f in around:
+                    step = error * MARKS.get(f, 1.0)
+                    squares[f] = squares.get(f, 1.0) + step * step
+                    self.context[f] = self.context.get(f, 0.0) + rate * step / math.sqrt(squares[f])
+
+    def in_context(self, weight: float, around: Iterable[str]) -> float:
+        """A term's weight, given what stands around it."""
+        shift = sum(self.context[f] * MARKS.get(f, 1.0) for f in around if f in self.context)
+        return 1 / (1 + (1 / weight - 1) * math.exp(max(-30.0, min(30.0, -shift))))
+
+    @staticmethod
+    def occurrences(text: str, weights: Weights) -> Iterator[tuple[str, float, set[str]]]:
+        """Each term found, with its weight, the words near it and a mark if it is quoted."""
+        text = text.lower()
+        words = WORD.findall(text)
+        found = {w for w in set(words) if weights[w]}
+        if not found:
+            return
+        spans = quoted_spans(text)
+        starts = [a for a, _ in spans]
+        for i, m in enumerate(WORD.finditer(text)):
+            if m[0] in found:
+                around = set(words[max(0, i - WINDOW):i + WINDOW + 1]) - found
+                span = bisect_right(starts, m.start()) - 1
+                if span >= 0 and m.start() < spans[span][1]:
+                    around.add('"')
+                yield m[0], weights[m[0]], around
 
     def weights(self) -> Weights:
         weights = Weights(self.lexicon)
@@ -177,19 +221,10 @@ class ToxicityModel:
 
     def score(self, text: str, weights: Weights) -> float:
         """Chance that at least one term found is meant as abuse."""
-        words = set(WORD.findall(text.lower()))
-        found = {w: weights[w] for w in words}
-        found = {w: x for w, x in found.items() if x}
-        if not found:
-            return 0.0
-        spans, free = quoted_spans(text), set(found)
-        if spans:  # a term that only quotations hold counts less
-            outside = QUOTED.sub(" ", text).lower()
-            free &= set(WORD.findall(outside))
-        innocent = 1.0
-        for w, x in found.items():
-            innocent *= 1 - x * (1 if w in free else self.quoted)
-        return 1 - innocent
+        meant: dict[str, float] = {}
+        for word, weight, around in self.occurrences(text, weights):
+            meant[word] = max(meant.get(word, 0.0), self.in_context(weight, around))
+        return 1 - math.prod(1 - x for x in meant.values())
 
 
 def score_batches(model: ToxicityModel | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,6 +74,18 @@ def test_quotations_count_less_than_abuse():
     assert score("what a numbskul") >= jobs.TOXIC_FROM  # one misspelt term is enough
 
 
+def test_words_around_a_term_tell_reports_from_abuse():
+    # Made-up texts around one mild insult; no text has quotation marks.
+    names = [f"n{'aeiou'[i % 5]}{'bcdfg'[i // 5 % 5]}{'klmnp'[i // 25]}" for i in range(100)]
+    sample = [(f"you {n} numbskull go away", 1) for n in names] + [(f"dear {n} friend", 0) for n in names]
+    sample_with_reports = sample + [(f"the court found that {n} numbskull was an insult", 0) for n in names[:12]]
+    model, plain = ToxicityModel(sample_with_reports), ToxicityModel(sample)
+    score = lambda model, text: model.score(text, model.weights())
+    assert score(model, "a court found that numbskull was an insult") < jobs.TOXIC_FROM < score(model, "you numbskull")
+    # Without quoted terms to learn from, quotation marks excuse nothing.
+    assert score(plain, 'you are a "numbskull"') > jobs.TOXIC_FROM
+
+
 def test_article_of_given_pages(spark):
     """The pages' own markup tells which blocks belong to the article."""
     pages = {r.page_id: r.html for r in jobs.read(spark, TABLES, "pages").collect()}
