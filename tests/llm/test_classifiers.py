@@ -9,6 +9,7 @@ from access_recon.llm import jobs
 from access_recon.llm.html_text import BlockField, LeafBlocks, extract_main_text
 from access_recon.llm.labelled_pages import labelled_pages
 from access_recon.llm.language_id import identify_languages
+from access_recon.llm.samples import labelled_sample, lowest_draws
 from access_recon.llm.toxicity import Lexicon, ToxicityModel, score_toxicity
 from rows import DOCS, odd_rows
 
@@ -41,6 +42,15 @@ def test_toxicity_of_held_out_documents(spark):
     assert sum(p for t, p in pairs if not t) <= 0.03 * len(pairs)
 
 
+def test_sample_ranks_few_rows_of_a_large_label(spark):
+    ids = spark.range(50_000).select(F.col("id").alias("doc_id"), (F.col("id") % 500 == 0).cast("int").alias("label"))
+    drawn = ids.withColumn("draw", F.xxhash64("doc_id", F.lit(11)))
+    assert lowest_draws(drawn, 300).groupBy("label").count().where("count > 400").count() == 0
+    lowest = {str(r.doc_id) for label in (0, 1) for r in drawn.where(F.col("label") == label).orderBy("draw").limit(300).collect()}
+    sample = labelled_sample(ids.withColumn("text", F.col("doc_id").cast("string")), ids, 300)
+    assert {text for text, _ in sample} == lowest and len(sample) == 400
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
