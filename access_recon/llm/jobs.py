@@ -15,6 +15,7 @@ from access_recon.llm.jaccard_join import near_duplicates
 from access_recon.llm.language_id import identify_languages
 from access_recon.llm.line_dedup import drop_repeated_lines
 from access_recon.llm.mixing import mix_sources
+from access_recon.llm.piece_tokens import encode_pieces
 from access_recon.llm.samples import held_out
 from access_recon.llm.sharding import assign_shards
 from access_recon.llm.tables import scratch_path
@@ -85,6 +86,20 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     return read_token_files(parts, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's piece ids and of the text that they decode to.
+
+    ``tokenizer_dir`` (by default the environment's TOKENIZER_DIR) holds the
+    model file piece_bpe_32k.model.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    return encode_pieces(read(spark, tables_dir, "documents"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document, learned from the documents not held out."""
     docs = read(spark, tables_dir, "documents")
