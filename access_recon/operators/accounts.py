@@ -275,30 +275,44 @@ def unmerged_duplicates(accounts: DataFrame, system_users: DataFrame, winners: D
             .select("kind", "id", "owner_id", "systemuser_id", "username", "reason", "winner_id"))
 
 
+def shared_logins(accounts_v3: DataFrame) -> DataFrame:
+    """The (asset_id, username) pairs of more than one distinct account id."""
+    return (accounts_v3.where("username IS NOT NULL").groupBy("asset_id", "username")
+            .agg(F.count_distinct("id").alias("ids")).where("ids > 1").drop("ids"))
+
+
 def multi_secret_accounts(accounts_v3: DataFrame) -> DataFrame:
     """Accounts whose (asset_id, username) has more than one distinct id.
 
     The pairs are counted with partial aggregation and the result is a
     semi join, so a busy asset is never gathered into one window.
     """
-    keyed = accounts_v3.where(F.col("username").isNotNull())
-    shared = (keyed.groupBy("asset_id", "username")
-              .agg(F.count_distinct("id").alias("_ids"))
-              .where(F.col("_ids") > 1).drop("_ids"))
-    return (keyed.join(shared, ["asset_id", "username"], "left_semi")
+    return (accounts_v3.join(shared_logins(accounts_v3), ["asset_id", "username"], "left_semi")
             .select("id", "name", "username", "asset_id", "secret_type"))
 
 
-def standardize_account_names(accounts: DataFrame) -> DataFrame:
-    """New names for accounts sharing an asset and username: an empty name
-    becomes the username; text after the last '-' is replaced by the secret
-    type; a name without '-' stays. Names need not end unique."""
+def standard_account_name() -> Column:
+    """An empty name becomes the username; text after the last '-' is replaced
+    by the secret type; a name without '-' stays."""
     name = F.col("name")
     head = F.expr("left(name, length(name) - length(substring_index(name, '-', -1)))")
-    new_name = (F.when(name.isNull() | (name == ""), F.col("username"))
-                .when(F.instr(name, "-") > 0, F.concat(head, F.col("secret_type")))
-                .otherwise(name))
-    return accounts.select("id", new_name.alias("name"))
+    return (F.when(name.isNull() | (name == ""), F.col("username"))
+            .when(F.instr(name, "-") > 0, F.concat(head, F.col("secret_type")))
+            .otherwise(name))
+
+
+def standardize_account_names(accounts: DataFrame) -> DataFrame:
+    """New names for accounts sharing an asset and username. Names need not end
+    unique."""
+    return accounts.select("id", standard_account_name().alias("name"))
+
+
+def rename_shared_logins(accounts_v3: DataFrame) -> DataFrame:
+    """All accounts, those that share an asset and username with new names."""
+    shared = shared_logins(accounts_v3).withColumn("shared", F.lit(True))
+    return (accounts_v3.join(shared, ["asset_id", "username"], "left")
+            .withColumn("name", F.when(F.col("shared"), standard_account_name()).otherwise(F.col("name")))
+            .select(*accounts_v3.columns))
 
 
 # --------------------------------------------------------------------------

@@ -241,7 +241,7 @@ def migrate_web_assets(web_assets: DataFrame, platform_id: int, encrypted_passwo
         F.lit(None).cast("string").alias("domain_id"))
     accounts = keyed.select(
         F.col("account_id").alias("id"), "asset_id", "org_id", "name", "username",
-        F.lit("password").alias("secret_type"), F.col("secret").alias("_secret"),
+        F.lit("password").alias("secret_type"), "secret",
         F.lit(False).alias("privileged"), F.lit("local").alias("source"),
         F.lit(1).alias("version"), F.lit("-").alias("connectivity"), "comment", "created_by",
         F.col("created_by").alias("updated_by"), as_of_col.alias("date_created"),
@@ -268,7 +268,7 @@ def prefixed_app_name(category: Column, name: Column) -> Column:
 
 def relink_domains(assets_v3: DataFrame, app_domains: DataFrame,
                    domains_v3: DataFrame) -> DataFrame:
-    """Set each migrated db or cloud asset's zone by the zone's name.
+    """All assets, each migrated db or cloud asset in the zone named like its app's.
 
     The zone is chosen per snapshot row: same org preferred, then the lowest
     id. Zones are first reduced to one per name and org and one per name, so
@@ -277,22 +277,14 @@ def relink_domains(assets_v3: DataFrame, app_domains: DataFrame,
     multiply; a row with no zone found changes nothing.
     """
     wanted = (app_domains.where(F.col("domain_name") != "")
-              .select("org_id", F.col("domain_name").alias("zone_name"),
-                      prefixed_app_name(F.col("category"), F.col("name")).alias("asset_name"),
-                      "address"))
+              .select(F.col("id").alias("app_id"), "org_id", F.col("domain_name").alias("zone_name"),
+                      prefixed_app_name(F.col("category"), F.col("name")).alias("name"), "address"))
     own = (domains_v3.groupBy(F.col("org_id"), F.col("name").alias("zone_name"))
            .agg(F.min("id").alias("own_zone")))
     any_org = domains_v3.groupBy(F.col("name").alias("zone_name")).agg(F.min("id").alias("any_zone"))
     best = (wanted.join(own, ["org_id", "zone_name"], "left").join(any_org, "zone_name", "left")
             .withColumn("zone_id", F.coalesce("own_zone", "any_zone")).where("zone_id IS NOT NULL"))
-    # Several snapshot rows may target the same asset key; the lowest zone
-    # id among them wins so that the update is deterministic.
-    per_asset = (best.groupBy("org_id", "asset_name", "address")
-                 .agg(F.min("zone_id").alias("new_domain_id")))
-    joined = assets_v3.join(
-        per_asset, (assets_v3["org_id"] == per_asset["org_id"])
-        & (assets_v3["name"] == per_asset["asset_name"])
-        & (assets_v3["address"] == per_asset["address"]), "left")
-    return joined.select(
-        assets_v3["id"], assets_v3["name"], assets_v3["address"], assets_v3["org_id"],
-        F.coalesce(F.col("new_domain_id"), assets_v3["domain_id"]).alias("domain_id"))
+    # Several apps may stand for the same asset; the one with the highest id decides.
+    per_asset = best.groupBy("org_id", "name", "address").agg(F.max_by("zone_id", "app_id").alias("new_domain_id"))
+    return (assets_v3.join(per_asset, ["org_id", "name", "address"], "left")
+            .withColumn("domain_id", F.coalesce("new_domain_id", "domain_id")).select(*assets_v3.columns))

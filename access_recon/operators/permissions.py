@@ -78,10 +78,23 @@ def unresolved_permissions(app_perms: DataFrame, assets_v3: DataFrame) -> DataFr
 
 
 def clean_permission_accounts(perms: DataFrame) -> DataFrame:
-    """Remove every "" from each grant's JSON account list in one pass; rows
-    without "" keep their text byte for byte."""
+    """Grants without any "" in their JSON account list, removed in one pass;
+    rows without "" keep their text byte for byte."""
     parsed = F.from_json(F.col("accounts"), "array<string>")
     cleaned = F.to_json(F.array_remove(parsed, ""))
     has_blank = F.coalesce(F.array_contains(parsed, ""), F.lit(False))
-    return perms.select("id", "app_id",
-                        F.when(has_blank, cleaned).otherwise(F.col("accounts")).alias("accounts"))
+    return perms.withColumn("accounts", F.when(has_blank, cleaned).otherwise(F.col("accounts")))
+
+
+def grant_asset_links(grants: DataFrame) -> DataFrame:
+    """The (assetpermission_id, asset_id) links that the grants' lists stand for."""
+    return (grants.select(F.col("id").alias("assetpermission_id"), F.explode(F.array_distinct("asset_ids")).alias("asset_id"))
+            .where("asset_id IS NOT NULL"))
+
+
+def with_linked_assets(grants: DataFrame, links: DataFrame) -> DataFrame:
+    """Grants whose lists name all assets that they are linked to."""
+    lists = (links.groupBy(F.col("assetpermission_id").alias("id"))
+             .agg(F.array_sort(F.collect_set("asset_id")).alias("linked")))
+    return (grants.join(lists, "id", "left").withColumn("asset_ids", F.coalesce("linked", "asset_ids"))
+            .select(*grants.columns))

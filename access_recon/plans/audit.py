@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from access_recon.operators import audit
-from access_recon.sources.tables import SourceTables
+from access_recon.operators import accounts as acc
+from access_recon.operators import audit, successors
+from access_recon.sources.tables import SourceTables, UpgradedTables
 
 
 def shared_passwords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,3 +18,11 @@ def shared_passwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def login_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logins with failed sessions, from the session log."""
     return audit.login_failures(SourceTables(spark, tables_dir).login_sessions)
+
+
+def upgrade_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every host, app and login that the schema upgrade lost or changed."""
+    t, new = SourceTables(spark, tables_dir), UpgradedTables.extracted(spark, tables_dir)
+    surviving = acc.purge_protocol_mismatch(t.host_accounts, t.system_users, t.hosts)
+    return successors.upgrade_audit(t.hosts, t.apps, t.net_domains, acc.owner_accounts(surviving, t.app_accounts),
+                                    t.system_users, new["assets"], new["zones"], new["accounts"])

@@ -1,30 +1,24 @@
 """The two upgrade phases and the entry point that resumes between them.
 
 Pre phase (older schema): merge accounts, then write five JSON-lines
-snapshots the post phase needs. Post phase (newer schema, after the schema
-upgrade ran outside this library): reshape the snapshots into new tables,
-repair links by natural key and clean names and JSON arrays.
-
-Every output table is one lazy plan written once into a fresh folder, with
-idempotent loads (existing ids win) instead of in-place updates.
+snapshots the post phase needs. The schema upgrade itself runs outside this
+library; what follows it is in :mod:`access_recon.plans.post_upgrade`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from access_recon.functions.crypto import encrypt_column
 from access_recon.operators import accounts as acc
 from access_recon.operators import acls, assets, permissions
 from access_recon.plans.merge import run_merge
 from access_recon.schemas import SNAPSHOT_NAMES
-from access_recon.session import job_dir, private_folder
-from access_recon.sources.loads import insert_ignore
+from access_recon.session import job_dir, path_exists
+from access_recon.sources.releases import Release, published
 from access_recon.sources.snapshots import read_snapshot, write_snapshot
 from access_recon.sources.tables import SourceTables
 
@@ -43,25 +37,28 @@ def snapshot_frames(t: SourceTables) -> dict[str, DataFrame]:
 
 
 def write_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Overwrite the five snapshot folders under ``<out>/snapshots`` and
+    """Write the five snapshots below ``out_dir``, publish them together and
     report the lines written per snapshot."""
-    out = job_dir(spark, "snapshots", out_dir)
-    counts = write_snapshot_set(SourceTables(spark, tables_dir), f"{out}/snapshots")
+    release = Release(spark, job_dir(spark, "snapshots", out_dir))
+    counts = write_snapshot_set(SourceTables(spark, tables_dir), release)
+    release.publish()
     return spark.createDataFrame(list(counts.items()), "snapshot string, rows bigint")
 
 
-def write_snapshot_set(t: SourceTables, folder: str) -> dict[str, int]:
-    private_folder(t.spark, folder)
-    return {name: write_snapshot(frame, f"{folder}/{name}")
-            for name, frame in snapshot_frames(t).items()}
+def write_snapshot_set(t: SourceTables, release: Release) -> dict[str, int]:
+    return {name: write_snapshot(frame, release.new_path(name)) for name, frame in snapshot_frames(t).items()}
+
+
+def published_snapshots(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
+    """Reads a snapshot of the latest complete run below ``folder`` by its name."""
+    paths = published(spark, folder)
+    return lambda name: read_snapshot(spark, paths[name], name)
 
 
 def read_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the system user snapshot and read it back with its schema."""
-    out = job_dir(spark, "snapshots", out_dir)
-    t = SourceTables(spark, tables_dir)
-    path = private_folder(spark, f"{out}/snapshots") + "/systemuser"
-    write_snapshot(snapshot_frames(t)["systemuser"], path)
+    path = Release(spark, job_dir(spark, "snapshots", out_dir)).new_path("systemuser")
+    write_snapshot(snapshot_frames(SourceTables(spark, tables_dir))["systemuser"], path)
     return read_snapshot(spark, path, "systemuser")
 
 
@@ -70,21 +67,19 @@ def read_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 # --------------------------------------------------------------------------
 
 MARKER = "phase_marker"
-SNAPSHOT_MARKER = "snapshot_marker"  # whether all snapshots are written
 
 
-def read_phase(spark: SparkSession, state_dir: str, marker: str = MARKER) -> str | None:
+def read_phase(spark: SparkSession, state_dir: str) -> str | None:
     """The phase recorded under ``state_dir``, or None when none is."""
-    try:
-        row = spark.read.text(f"{state_dir}/{marker}").first()
-    except AnalysisException:
+    if not path_exists(spark, f"{state_dir}/{MARKER}"):
         return None
+    row = spark.read.text(f"{state_dir}/{MARKER}").first()
     return row["value"] if row else None
 
 
-def mark_phase(spark: SparkSession, state_dir: str, phase: str, marker: str = MARKER) -> None:
+def mark_phase(spark: SparkSession, state_dir: str, phase: str) -> None:
     spark.createDataFrame([(phase,)], "value string").coalesce(1).write.mode("overwrite") \
-        .text(f"{state_dir}/{marker}")
+        .text(f"{state_dir}/{MARKER}")
 
 
 # --------------------------------------------------------------------------
@@ -99,20 +94,20 @@ PRE_SUMMARY_DDL = ("purged bigint, host_winners bigint, app_winners bigint, "
 
 def pre_upgrade(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                 accounts_dir: str | None = None) -> DataFrame:
-    """Run the pre phase into ``out_dir``, a folder only its owner can read:
-    mark the run as past pre before any work, merge accounts (``<out>/merge``),
-    write the snapshots (``<out>/snapshots``), and return one row of counts.
-
-    ``accounts_dir`` names a folder of already merged accounts, such as
-    ``<out>/merge`` of an earlier run; running on them purges nothing more and
-    elects the same winners."""
-    out = private_folder(spark, job_dir(spark, "upgrade", out_dir))
-    mark_phase(spark, out, "post")
-    mark_phase(spark, out, "begun", SNAPSHOT_MARKER)
+    """Run the pre phase below ``out_dir``, a folder only its owner can read:
+    mark the run as past pre before any work, merge accounts, write the
+    snapshots, publish the merge and the snapshots together, and return one row
+    of counts.
+
+    ``accounts_dir`` names a folder of already merged accounts, such as the
+    published ``merge`` of an earlier run; running on them purges nothing more
+    and elects the same winners."""
+    release = Release(spark, job_dir(spark, "upgrade", out_dir))
+    mark_phase(spark, release.folder, "post")
     t = SourceTables(spark, tables_dir, accounts_dir)
-    report = {r["kind"]: r for r in run_merge(spark, t, f"{out}/merge").report.collect()}
-    snaps = write_snapshot_set(t, f"{out}/snapshots")
-    mark_phase(spark, out, "complete", SNAPSHOT_MARKER)
+    report = {r["kind"]: r for r in run_merge(spark, t, release.new_path("merge")).report.collect()}
+    snaps = write_snapshot_set(t, release)
+    release.publish()
     row = (report["host"]["purged"], report["host"]["winners"], report["app"]["winners"],
            report["host"]["changed"], report["app"]["changed"],
            *[snaps[n] for n in SNAPSHOT_NAMES])
@@ -120,105 +115,29 @@ def pre_upgrade(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 # --------------------------------------------------------------------------
-# Post phase
+# Both phases
 # --------------------------------------------------------------------------
 
-@dataclass
-class UpgradedTables:
-    """Tables of the newer schema that the post phase reads and extends."""
-    assets: DataFrame            # id, name, address, is_active, ..., org_id, platform_id, domain_id
-    accounts: DataFrame          # id, asset_id, name, username, secret_type, ...
-    webs: DataFrame              # asset_ptr_id, autofill, selectors, script
-    platforms: DataFrame         # id, name
-    domains: DataFrame           # id, name, org_id
-    users: DataFrame             # id, name
-    permission_assets: DataFrame  # assetpermission_id, asset_id
-    permissions: DataFrame | None = None   # id, app_id, accounts (JSON)
-    extra: dict = field(default_factory=dict)
-
-
-def post_upgrade(spark: SparkSession, snapshots_dir: str, v3: UpgradedTables, key: str,
-                 as_of: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
-    """Reshape the snapshots into new-schema tables under ``out_dir`` and
-    return (table, rows) per written table.
-
-    Order: web assets (three tables, password encrypted), zone relinking,
-    grant relinking, grant account clean-up, command ACLs with their group
-    and reviewer links, account templates with defaults, and account names.
-    """
-    out = job_dir(spark, "post_upgrade", out_dir)
-    as_of = as_of or dt.datetime.now().replace(microsecond=0)
-    snap = {n: read_snapshot(spark, f"{snapshots_dir}/{n}", n) for n in SNAPSHOT_NAMES}
-    counts: list[tuple[str, int]] = []
-
-    def store(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        stored = spark.read.parquet(f"{out}/{name}")
-        counts.append((name, stored.count()))
-        return stored
-
-    platform_id = assets.website_platform_id(v3.platforms)
-    web = assets.migrate_web_assets(snap["web_assets"], platform_id,
-                                    encrypt_column("password", key), as_of)
-    new_assets = insert_ignore(v3.assets, web["assets"].select(*v3.assets.columns), ["id"])
-    new_assets = store("assets_asset", new_assets)
-    store("accounts_account",
-          insert_ignore(v3.accounts, web["accounts"].select(*v3.accounts.columns), ["id"]))
-    store("assets_web", insert_ignore(v3.webs, web["webs"].select(*v3.webs.columns),
-                                      ["asset_ptr_id"]))
-
-    relinked = assets.relink_domains(new_assets, snap["app_assets"], v3.domains)
-    store("assets_asset_domains", relinked)
-
-    links = permissions.relink_permissions(snap["app_perms"], new_assets, v3.permission_assets)
-    store("perms_assetpermission_assets", links)
-    store("unresolved_permissions",
-          permissions.unresolved_permissions(snap["app_perms"], new_assets))
-    perms = v3.permissions if v3.permissions is not None else \
-        snap["app_perms"].select("id", "app_id", "accounts")
-    store("perms_assetpermission", permissions.clean_permission_accounts(perms))
-
-    filters, rules = acls.snapshot_filter_parts(snap["acl_commandfilter"])
-    acl_all = acls.acl_rows(filters, rules, None)
-    groups_all = acls.group_rows(filters, rules, v3.users)
-    store("acls_commandfilteracl",
-          acc.fill_defaults(acls.unique_acls(acl_all), as_of, table="acl"))
-    store("acls_commandgroup",
-          acc.fill_defaults(acls.unique_groups(groups_all), as_of, table="group"))
-    store("acls_commandfilteracl_command_groups", acls.acl_group_links(acl_all, groups_all))
-    store("acls_commandfilteracl_reviewers", acls.acl_reviewer_links(acl_all, rules))
-
-    templates = acc.account_templates(snap["systemuser"])
-    defaults = acc.fill_defaults(templates, as_of)
-    store("accounts_accounttemplate",
-          templates.drop("created_by").join(defaults, "id", "inner"))
-
-    shared = acc.multi_secret_accounts(v3.accounts.select(
-        "id", "name", "username", "asset_id", "secret_type"))
-    store("account_names", acc.standardize_account_names(shared))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
-
-
 def auto_run_upgrade(spark: SparkSession, tables_dir: str, state_dir: str,
-                     upgraded: UpgradedTables | None = None, key: str | None = None,
-                     as_of: dt.datetime | None = None) -> DataFrame:
+                     post_upgrade: Callable[[Callable[[str], DataFrame], str], Release] | None = None) -> DataFrame:
     """Run whichever phase the marker in ``state_dir`` calls for: pre when
-    there is none or when a pre run stopped before all its snapshots were
-    written, then post. Returns one row with the phase run and the counts it
-    produced as JSON text."""
+    there is none or when no pre run got as far as publishing its snapshots,
+    then post. ``post_upgrade`` runs the post phase on the snapshots it is
+    given, in the folder it is given. Returns one row with the phase run and
+    the counts it produced as JSON text."""
     phase = read_phase(spark, state_dir) or "pre"
-    if phase == "post" and read_phase(spark, state_dir, SNAPSHOT_MARKER) != "complete":
+    if phase == "post" and not published(spark, state_dir):
         phase = "pre"
     if phase == "done":
         return spark.createDataFrame([("done", "[]")], "phase string, counts string")
     if phase == "pre":
         result = pre_upgrade(spark, tables_dir, state_dir)
     else:
-        if upgraded is None or key is None:
-            raise ValueError("the post phase needs the upgraded tables and a key")
-        result = post_upgrade(spark, f"{state_dir}/snapshots", upgraded, key, as_of,
-                              f"{state_dir}/post")
+        if post_upgrade is None:
+            raise ValueError("the post phase needs the upgraded tables")
+        release = post_upgrade(published_snapshots(spark, state_dir), f"{state_dir}/post")
         mark_phase(spark, state_dir, "done")
+        result = spark.createDataFrame(list(release.rows.items()), "table_name string, rows bigint")
     counts = result.agg(F.to_json(F.collect_list(F.struct("*"))).alias("counts"))
     return counts.select(F.lit(phase).alias("phase"), "counts")
 

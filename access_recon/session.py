@@ -65,6 +65,11 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/access_recon/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def private_folder(spark: SparkSession, path: str) -> str:
     """Make ``path`` a folder that only its owner can enter, before anything is
     written there. The rights are set through the path's Hadoop file system;

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from access_recon.schemas import SNAPSHOT_DDL, snapshot_schema
+from access_recon.sources.releases import write_counted
 
 # Timestamps keep their microseconds in the JSON text.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -35,12 +36,12 @@ def restrict_to_owner(spark: SparkSession, path: str) -> None:
 
 
 def write_snapshot(df: DataFrame, path: str) -> int:
-    """Overwrite the snapshot at ``path`` with ``df``'s rows; return the
-    number of lines written (counted from the written folder)."""
-    (df.write.mode("overwrite").option("ignoreNullFields", "false")
-     .option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path))
+    """Overwrite the snapshot at ``path`` with ``df``'s rows; return how many
+    there were, counted in the same pass."""
+    rows = write_counted(df, lambda w: w.mode("overwrite").option("ignoreNullFields", "false")
+                         .option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path))
     restrict_to_owner(df.sparkSession, path)
-    return df.sparkSession.read.text(path).count()
+    return rows
 
 
 def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from access_recon.schemas import SOURCE_TABLES, UPGRADED_DDL, source_schema
+from access_recon.sources.releases import published
 
 
 class SchemaMismatch(ValueError):
@@ -107,6 +108,21 @@ class SourceTables:
         return read_table(self.spark, self.tables_dir, "port_probes")
 
 
+class UpgradedTables(dict):
+    """The tables of the upgraded schema by name: zones, assets, accounts and
+    grants, and what the post-upgrade phase added to them."""
+
+    @classmethod
+    def extracted(cls, spark: SparkSession, tables_dir: str) -> UpgradedTables:
+        """The tables as the schema upgrade left them."""
+        return cls({name.removeprefix("new_"): read_table(spark, tables_dir, name) for name in UPGRADED_DDL})
+
+    @classmethod
+    def released(cls, spark: SparkSession, folder: str) -> UpgradedTables:
+        """The tables of the latest complete run below ``folder``."""
+        return cls({name: spark.read.parquet(path) for name, path in published(spark, folder).items()})
+
+
 def table_profile(df: DataFrame, name: str) -> DataFrame:
     """One row of counts for a table: all rows, distinct non-null keys and
     rows with a NULL key. The key is the first column, or (address, port)

@@ -16,6 +16,7 @@ from access_recon.plans import upgrade
 from access_recon.schemas import SNAPSHOT_NAMES
 from access_recon.sources.exports import UNREACHABLE_CSV_HEADER, export_unreachable_csv
 from access_recon.sources.loads import insert_ignore
+from access_recon.sources.releases import Release, published, write_counted
 from access_recon.sources.snapshots import read_snapshot, write_snapshot
 from access_recon.sources.tables import SchemaMismatch, read_table
 from table_folders import data_dir
@@ -55,8 +56,9 @@ def test_snapshots_round_trip_and_are_private(spark, scratch_dir):
     counts = upgrade.write_snapshots(spark, tables, scratch_dir).collect()
     assert {r.snapshot for r in counts} == set(SNAPSHOT_NAMES)
     frames = upgrade.snapshot_frames(upgrade.SourceTables(spark, tables))
+    paths = published(spark, scratch_dir)
     for name in SNAPSHOT_NAMES:
-        path = f"{scratch_dir}/snapshots/{name}"
+        path = paths[name]
         back = read_snapshot(spark, path, name)
         assert rows_multiset(back.collect()) == rows_multiset(frames[name].collect()), name
         assert stat.S_IMODE(os.stat(path).st_mode) == 0o700
@@ -64,6 +66,28 @@ def test_snapshots_round_trip_and_are_private(spark, scratch_dir):
             assert stat.S_IMODE(os.stat(entry.path).st_mode) & 0o077 == 0, entry.path
     again = upgrade.write_snapshots(spark, tables, scratch_dir).collect()
     assert sorted(again) == sorted(counts)
+    assert not set(published(spark, scratch_dir).values()) & set(paths.values())
+
+
+def test_readers_see_whole_runs_only(spark, scratch_dir):
+    assert published(spark, scratch_dir) == {}
+    first = Release(spark, scratch_dir)
+    first.write("a", spark.range(3))
+    assert first.write("a", spark.range(5)).count() == first.rows["a"] == 5
+    first.write("b", spark.range(7))
+    assert published(spark, scratch_dir) == {}
+    first.publish()
+    second = Release(spark, scratch_dir)
+    second.write("a", spark.range(9))  # and then the run stops
+    paths = published(spark, scratch_dir)
+    assert {name: spark.read.parquet(path).count() for name, path in paths.items()} == {"a": 5, "b": 7}
+    second.publish()
+    assert published(spark, scratch_dir) == second.paths
+
+
+def test_rows_are_counted_while_writing(spark, scratch_dir):
+    assert write_counted(spark.range(1000, numPartitions=7), lambda w: w.json(f"{scratch_dir}/a")) == 1000
+    assert write_counted(spark.range(0), lambda w: w.json(f"{scratch_dir}/b")) == 0
 
 
 def test_snapshot_reader_fails_fast(spark, scratch_dir):

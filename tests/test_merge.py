@@ -8,6 +8,7 @@ import stat
 import pytest
 
 from access_recon.plans import merge, upgrade
+from access_recon.sources.releases import published
 from access_recon.sources.tables import SourceTables
 from oracle import rows_multiset
 from table_folders import data_dir
@@ -25,29 +26,34 @@ def first_run(spark, tmp_path_factory):
 
 def test_second_run_on_merged_accounts_changes_no_winner(spark, first_run, tmp_path):
     out, summary = first_run
-    again = upgrade.pre_upgrade(spark, data_dir("sf0.001"), f"{tmp_path}/again", accounts_dir=f"{out}/merge").first()
+    before = published(spark, out)
+    again = upgrade.pre_upgrade(spark, data_dir("sf0.001"), f"{tmp_path}/again", accounts_dir=before["merge"]).first()
+    after = published(spark, f"{tmp_path}/again")
     assert summary.purged > 0 and again.purged == 0
-    assert rows(spark.read.parquet(f"{out}/merge/winners")) == rows(spark.read.parquet(f"{tmp_path}/again/merge/winners"))
+    winners = [rows(spark.read.parquet(f"{run['merge']}/winners")) for run in (before, after)]
+    assert winners[0] == winners[1]
     for name in upgrade.SNAPSHOT_NAMES:
-        assert rows(upgrade.read_snapshot(spark, f"{out}/snapshots/{name}", name)) == \
-            rows(upgrade.read_snapshot(spark, f"{tmp_path}/again/snapshots/{name}", name))
+        assert rows(upgrade.read_snapshot(spark, before[name], name)) == \
+            rows(upgrade.read_snapshot(spark, after[name], name))
 
 
 def test_journal_undoes_the_merge(spark, first_run):
+    merged = published(spark, first_run[0])["merge"]
     before = SourceTables(spark, data_dir("sf0.001"))
-    after = SourceTables(spark, data_dir("sf0.001"), f"{first_run[0]}/merge")
-    journal = spark.read.parquet(f"{first_run[0]}/merge/journal")
+    after = SourceTables(spark, data_dir("sf0.001"), merged)
+    journal = spark.read.parquet(f"{merged}/journal")
     for kind, name in (("host", "host_accounts"), ("app", "app_accounts")):
         assert rows(after.table(name)) != rows(before.table(name))
         assert rows(merge.restored_accounts(after.table(name), journal, kind)) == rows(before.table(name))
 
 
 def test_secrets_stay_in_a_private_folder(spark, first_run):
-    for folder in (first_run[0], f"{first_run[0]}/merge", f"{first_run[0]}/snapshots"):
+    paths = published(spark, first_run[0])
+    for folder in (first_run[0], *paths.values()):
         assert stat.S_IMODE(os.stat(folder).st_mode) == 0o700
     for name in ("candidates", "winners"):
         assert not {"password", "private_key", "public_key"} & set(
-            spark.read.parquet(f"{first_run[0]}/merge/{name}").columns)
+            spark.read.parquet(f"{paths['merge']}/{name}").columns)
 
 
 def test_stopped_first_phase_runs_again(spark, tmp_path):
