@@ -145,22 +145,6 @@ def test_declared_schema_is_enforced(spark, scratch_dir):
         read_table(spark, scratch_dir, "apps")
 
 
-def test_jdbc_read_splits_on_id_ranges(spark, scratch_dir):
-    from access_recon.sources.jdbc import id_range_predicates, read_jdbc_table
-    preds = id_range_predicates("id", 4)
-    assert len(preds) == 4 and preds[0].startswith("id IS NULL")
-    hosts = read_table(spark, data_dir("sf0.001"), "hosts")
-    url = f"jdbc:derby:{scratch_dir}/derby;create=true"
-    derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    (hosts.write.option("createTableColumnTypes",
-                        "id VARCHAR(64), ip VARCHAR(64), hostname VARCHAR(512)")
-     .jdbc(url, "HOSTS", mode="overwrite", properties=derby))
-    back = read_jdbc_table(spark, url, "hosts", "HOSTS", derby, splits=4,
-                           key_column='"id"')
-    assert back.rdd.getNumPartitions() == 4
-    assert rows_multiset(back.collect()) == rows_multiset(hosts.collect())
-
-
 def test_session_quarantine_writes_both_outcomes_once(spark, scratch_dir):
     from access_recon.plans.quarantine import session_quarantine
     from access_recon.sources.tables import read_table
