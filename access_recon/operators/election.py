@@ -8,15 +8,14 @@ Most groups are settled by aggregates. The first row with the most
 connections and the first with the longest duration both replace whatever was
 best before them, so the later of the two is certain to be the best when the
 fold reaches it. If no later row beats it, it wins. Only groups where one does
-are folded on from that row, in bounded chunks, so a group that holds a third
-of all accounts never lands in one task or array.
+are folded on from that row, part by part, so a group that holds a third of all
+accounts never lands in one task or array.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from access_recon.session import job_dir
 
@@ -51,112 +50,55 @@ def elect_winners(measures: DataFrame) -> DataFrame:
               .select(*GROUP_KEYS).distinct())
     settled = bests.join(beaten, GROUP_KEYS, "left_anti").select(*GROUP_KEYS, "best.*")
     rest = later.join(beaten, GROUP_KEYS, "left_semi").select(*MEASURES)
-    return settled.unionByName(fold_in_chunks(rest))
+    return settled.unionByName(fold_in_tree(rest))
 
 
-def batch_records(batches):
-    """For ``mapInPandas`` over a partition sorted by (group, id): of each
-    batch the *records* of every group, the rows whose connections or duration
-    exceed every earlier row of the group in the batch.
-
-    A record has the maxima before it (``prev_*``, NULL for the first row),
-    those of the group's whole part (``chunk_*``) and the fold's result from
-    it to the end of the part (``best_*``). The first later row that beats a
-    row is found with one next-greater stack per measure, so a batch of n rows
-    costs O(n), and memory is bounded by the size of an Arrow batch.
-    """
-    import numpy as np
+def fold_groups(batches):
+    """For ``mapInPandas`` over rows sorted by (group, id): one row per group, the
+    fold of its rows here. Only the current group's fold is kept in between."""
     import pandas as pd
-    from pyspark import TaskContext
 
-    keys = ["kind", "asset_id", "username"]
-    chunk = TaskContext.get().partitionId() << 31  # rises with id inside a group
+    best = None
     for rows in batches:
-        n = len(rows)
-        if n == 0:
-            continue
-        group = rows.groupby(keys, sort=False).ngroup().to_numpy()
-        first = np.append(True, group[1:] != group[:-1])
-        highest = rows.groupby(group)[["connections", "duration"]].cummax()
-        before = highest.shift(fill_value=0)
-        record = first | (rows["connections"].to_numpy() > before["connections"].to_numpy()) \
-            | (rows["duration"].to_numpy() > before["duration"].to_numpy())
-
-        best = np.arange(n)
-        measures = [rows["connections"].tolist(), rows["duration"].tolist()]
-        stacks: list[list[int]] = [[], []]
-        for i in range(n - 1, -1, -1):
-            beaten_by = n
-            for values, stack in zip(measures, stacks):
-                while stack and values[stack[-1]] <= values[i]:
-                    stack.pop()
-                if stack:
-                    beaten_by = min(beaten_by, stack[-1])
-                stack.append(i)
-            if beaten_by < n:
-                best[i] = best[beaten_by]
-            if first[i]:
-                stacks = [[], []]
-
-        out = rows[record].reset_index(drop=True)
-        out["chunk"] = chunk
-        last = np.append(np.flatnonzero(first)[1:] - 1, n - 1)[np.cumsum(first) - 1]
-        for c in ("connections", "duration"):
-            out[f"prev_{c}"] = pd.arrays.IntegerArray(before[c].to_numpy()[record], first[record])
-            out[f"chunk_{c}"] = highest[c].to_numpy()[last][record]
-        for c in ("id", "connections", "duration"):
-            out[f"best_{c}"] = rows[c].to_numpy()[best[record]]
-        yield out
-        chunk += 1
-
-
-def chunk_records(measures: DataFrame) -> DataFrame:
-    """The records of every chunk, where a chunk is a group's part of one batch.
-
-    Rows are range-partitioned on (group, id) and sorted, so a hot group
-    spreads over many partitions whatever its ids look like.
-    """
-    ordered = (measures.select(*MEASURES).repartitionByRange(*GROUP_KEYS, "id")
-               .sortWithinPartitions(*GROUP_KEYS, "id"))
-    return ordered.mapInPandas(batch_records, (
-        "kind string, asset_id string, username string, id string, connections bigint, duration bigint, "
-        "chunk bigint, prev_connections bigint, chunk_connections bigint, prev_duration bigint, "
-        "chunk_duration bigint, best_id string, best_connections bigint, best_duration bigint"))
-
-
-def decisive_records(measures: DataFrame) -> DataFrame:
-    """The records that can decide their group.
-
-    The best carried into a chunk is at most the maxima of the group's earlier
-    chunks. A record with an earlier row of its chunk above those maxima can't
-    be the first to beat it and is dropped; of the first chunk only the first
-    row counts. So rising measures keep about one record per chunk.
+        done = []
+        for row in rows.itertuples(index=False, name=None):
+            *group, _, connections, duration, most, longest = row
+            if best is None or best[:3] != group:
+                done += [best] if best else []
+                best = list(row)
+                continue
+            if most > best[4] or longest > best[5]:
+                best[3:6] = row[3:6]
+            best[6:] = max(best[6], most), max(best[7], longest)
+        yield pd.DataFrame(done, columns=rows.columns)
+    if best:
+        yield pd.DataFrame([best], columns=rows.columns)
+
+
+def fold_in_tree(measures: DataFrame) -> DataFrame:
+    """The fold's winner of every group, folded in parts and then over the parts.
+
+    A part needs only its own winner and its two maxima to stand for all its
+    rows. If neither maximum exceeds the best of before, no row of the part
+    does. If one does, the fold gets to the part's winner, whatever was best
+    before: the last row that sets a new maximum replaces it in any case, and
+    from there on the fold goes as it went inside the part.
+
+    Rows are range-partitioned on (group, id), so a hot group spreads over many
+    tasks whatever its ids look like, and leaves one row in each. Only the first
+    and the last group of a task can go on in others, so at most two rows a task
+    are left for the last fold.
     """
     spark = measures.sparkSession
-    path = f"{job_dir(spark, 'election')}/records"
-    # Chunk numbers depend on how partitions fall, so both reads need one stored table.
-    chunk_records(measures).write.parquet(path)
-    records = spark.read.parquet(path)
-    chunk_keys = [*GROUP_KEYS, "chunk"]
-    earlier = Window.partitionBy(*GROUP_KEYS).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    reach = (records.groupBy(*chunk_keys).agg(F.max("chunk_connections").alias("c"), F.max("chunk_duration").alias("d"))
-             .select(*chunk_keys, F.max("c").over(earlier).alias("before_c"), F.max("d").over(earlier).alias("before_d")))
-    return (records.join(reach, chunk_keys)
-            .where("prev_connections IS NULL OR (prev_connections <= before_c AND prev_duration <= before_d)")
-            .drop("before_c", "before_d"))
-
-
-def fold_in_chunks(measures: DataFrame) -> DataFrame:
-    """The fold's winner of every group, from the decisive records alone: the
-    best so far jumps to the result of a chunk's first record that beats it,
-    and the rest of that chunk is skipped."""
-    groups = (decisive_records(measures).groupBy(*GROUP_KEYS)
-              .agg(F.array_sort(F.collect_list(F.struct(
-                  "id", "chunk", "connections", "duration", "best_id", "best_connections", "best_duration"))).alias("rows")))
-    return groups.select(*GROUP_KEYS, F.expr("""
-        aggregate(rows, named_struct('id', CAST(NULL AS STRING), 'connections', -1L, 'duration', -1L, 'chunk', -1L),
-            (best, r) -> IF(best.chunk <> r.chunk
-                            AND (r.connections > best.connections OR r.duration > best.duration),
-                            named_struct('id', r.best_id, 'connections', r.best_connections,
-                                         'duration', r.best_duration, 'chunk', r.chunk), best))
-        """).alias("best")).select(*GROUP_KEYS, "best.id", "best.connections", "best.duration")
+    path = f"{job_dir(spark, 'election')}/parts"
+    rows = measures.select(*MEASURES, F.col("connections").alias("most"), F.col("duration").alias("longest"))
+
+    def fold(ordered: DataFrame) -> DataFrame:
+        return ordered.sortWithinPartitions(*GROUP_KEYS, "id").mapInPandas(fold_groups, rows.schema)
+
+    # Stored, since a second run of the same plan may cut the groups elsewhere.
+    fold(rows.repartitionByRange(*GROUP_KEYS, "id")).write.parquet(path)
+    parts = spark.read.schema(rows.schema).parquet(path)
+    cut = parts.groupBy(*GROUP_KEYS).count().where("count > 1")
+    whole = parts.join(cut, GROUP_KEYS, "left_anti")
+    return whole.unionByName(fold(parts.join(cut, GROUP_KEYS, "left_semi").repartition(1))).select(*MEASURES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LIMIT = 20
@@ -13,21 +13,52 @@ def normalize(page: int, limit: int) -> tuple[int, int]:
     return max(int(page), 1), (DEFAULT_LIMIT if int(limit) == 0 else int(limit))
 
 
+def sort_columns(order_by: list[tuple[str, bool]] | None) -> list[Column]:
+    """``order_by`` holds (column, descending) pairs; the default is id
+    descending. A final tie-break on id ascending keeps pages disjoint."""
+    keys = order_by or [("id", True)]
+    cols = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in keys]
+    return cols if "id" in [c for c, _ in keys] else [*cols, F.col("id").asc()]
+
+
 def page(df: DataFrame, order_by: list[tuple[str, bool]] | None = None, page: int = 1,
          limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Rows (page-1)*limit+1 .. page*limit in the given order.
+    """Rows (page-1)*limit+1 .. page*limit in the order of :func:`sort_columns`.
 
-    ``order_by`` holds (column, descending) pairs; the default is id
-    descending. A final tie-break on id ascending keeps pages disjoint.
     Offset plus limit plans as a top-k: each partition keeps its best
-    page*limit rows and no full sort of the table happens.
+    page*limit rows and no full sort of the table happens. For pages far back
+    or many of them, :class:`SortedTable` reads less.
     """
     page, limit = normalize(page, limit)
-    keys = order_by or [("id", True)]
-    cols = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in keys]
-    if "id" not in [c for c, _ in keys]:
-        cols.append(F.col("id").asc())
-    return df.orderBy(*cols).offset((page - 1) * limit).limit(limit)
+    return df.orderBy(*sort_columns(order_by)).offset((page - 1) * limit).limit(limit)
+
+
+class SortedTable:
+    """A table stored in ranges of its sort order, to turn to any page of it.
+
+    The rows of each range are counted once. A page's place follows from these
+    counts, so only the ranges that hold it are read, however far back it is.
+    """
+
+    def __init__(self, df: DataFrame, path: str, order_by: list[tuple[str, bool]] | None = None):
+        self.columns, self.order = df.columns, sort_columns(order_by)
+        (df.repartitionByRange(*self.order).withColumn("_range", F.spark_partition_id())
+         .write.partitionBy("_range").parquet(path))
+        self.rows = df.sparkSession.read.parquet(path)
+        self.counts = sorted(map(tuple, self.rows.groupBy("_range").count().collect()))
+
+    def page(self, page: int = 1, limit: int = DEFAULT_LIMIT) -> DataFrame:
+        """The rows that :func:`page` returns."""
+        page, limit = normalize(page, limit)
+        start, before, skipped, ranges = (page - 1) * limit, 0, 0, []
+        for number, count in self.counts:
+            if before + count <= start:
+                skipped = before + count
+            elif before < start + limit:
+                ranges.append(number)
+            before += count
+        return (self.rows.where(F.col("_range").isin(ranges)).select(*self.columns).orderBy(*self.order)
+                .offset(start - skipped).limit(limit))
 
 
 def page_info(df: DataFrame, page: int = 1, limit: int = DEFAULT_LIMIT) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The chunked election equals a plain left fold over each group."""
+"""The election in parts equals a plain left fold over each group."""
 
 from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 
 from access_recon.operators import election
@@ -35,11 +36,11 @@ def elect(spark, rows, partitions=4):
             for r in election.elect_winners(df).collect()}
 
 
-def fold_all_in_chunks(spark, rows, partitions=4):
-    """Every group through the chunked fold, settled ones too."""
+def fold_all_in_tree(spark, rows, partitions=4):
+    """Every group through the fold in parts, settled ones too."""
     df = spark.createDataFrame(rows, CAND_DDL).repartition(partitions)
     return {(r.kind, r.asset_id, r.username): r.id
-            for r in election.fold_in_chunks(df).collect()}
+            for r in election.fold_in_tree(df).collect()}
 
 
 @pytest.mark.parametrize("a, b, want", [
@@ -74,7 +75,7 @@ def _random_rows(seed, hot_size):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_chunked_fold_equals_brute_force(spark, seed):
+def test_fold_in_parts_equals_brute_force(spark, seed):
     rows = _random_rows(seed, hot_size=1500)
     assert elect(spark, rows) == brute_force(rows)
 
@@ -112,28 +113,41 @@ def test_groups_run_across_batches(spark, batch_rows):
     spark.conf.set(key, batch_rows)
     try:
         rows = _random_rows(11, hot_size=900) + _patterned_rows(400)
-        assert fold_all_in_chunks(spark, rows, partitions=5) == brute_force(rows)
+        assert fold_all_in_tree(spark, rows, partitions=5) == brute_force(rows)
         assert elect(spark, rows, partitions=5) == brute_force(rows)
     finally:
         spark.conf.set(key, before)
 
 
-def test_rising_measures_keep_about_one_record_per_chunk(spark):
-    rows = [("host", "rise", "root", f"{i:06d}", i + 1, i + 1) for i in range(4000)]
-    df = spark.createDataFrame(rows, CAND_DDL).repartition(3)
-    # Keep the eight range partitions apart so the group spans several chunks.
-    conf = {"spark.sql.shuffle.partitions": "8",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+def test_parts_of_any_size_give_the_same_winner():
+    """Random cuts of random groups, folded part by part and then over the parts."""
+    rng = random.Random(13)
+    for _ in range(300):
+        n, high = rng.randint(1, 12), rng.choice((3, 8))
+        rows = [("host", "h", "root", f"{i:02}", rng.randint(1, high), rng.randint(1, high)) for i in range(n)]
+        parts, start = [], 0
+        while start < n:
+            stop = rng.randint(start + 1, n)
+            parts += part_fold([(*r, r[4], r[5]) for r in rows[start:stop]])
+            start = stop
+        assert [r[3] for r in part_fold(parts)] == [fold(rows)], rows
+
+
+def part_fold(rows):
+    frame = pd.DataFrame(rows, columns=[*election.MEASURES, "most", "longest"])
+    cuts = [frame[:len(frame) // 2], frame[len(frame) // 2:]]  # a group may go on in the next batch
+    return [tuple(r) for out in election.fold_groups(iter(cuts)) for r in out.itertuples(index=False, name=None)]
+
+
+def test_a_group_spreads_over_many_tasks(spark):
+    """Each task leaves one row of the group, so no task and no array ever holds it."""
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {k: spark.conf.get(k) for k in conf}
     for k, v in conf.items():
         spark.conf.set(k, v)
     try:
-        records = election.decisive_records(df).collect()
-        winners = fold_all_in_chunks(spark, rows, partitions=3)
+        rows = _patterned_rows(1000)
+        assert fold_all_in_tree(spark, rows, partitions=3) == brute_force(rows)
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    chunks = {r.chunk for r in records}
-    assert len(chunks) > 1
-    assert len(records) == len(chunks)
-    assert winners == brute_force(rows)

@@ -15,7 +15,7 @@ from access_recon.functions.crypto import (cipher_key, decrypt_column, decrypt_t
 from access_recon.plans import upgrade
 from access_recon.schemas import SNAPSHOT_NAMES
 from access_recon.sources.exports import UNREACHABLE_CSV_HEADER, export_unreachable_csv
-from access_recon.sources.loads import insert_ignore
+from access_recon.sources.loads import KeyedTable, insert_ignore
 from access_recon.sources.releases import Release, published, write_counted
 from access_recon.sources.snapshots import read_snapshot, write_snapshot
 from access_recon.sources.tables import SchemaMismatch, read_table
@@ -136,6 +136,27 @@ def test_insert_ignore_is_idempotent(spark):
     assert sorted(twice.collect()) == sorted(once.collect())
 
 
+def test_loads_append_new_rows_and_leave_the_table_in_place(spark, scratch_dir):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("id"), F.lit("old").alias("value"))
+    table = KeyedTable(spark, "loads_test", f"{scratch_dir}/table", rows.schema, ["id"], 4)
+    assert table.load(rows.where("id < 600")) == 600
+    files = set(glob.glob(f"{scratch_dir}/table/*.parquet"))
+    incoming = rows.withColumn("value", F.lit("new"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
+    plan = table.new_rows(incoming)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    incoming_side, target_side = plan.split("Range (", 1)
+    assert "SortMergeJoin" in incoming_side and "Exchange" in incoming_side
+    assert "Bucketed: true" in target_side and "Exchange" not in target_side
+    assert table.load(incoming.union(incoming)) == 400 and table.load(incoming) == 0
+    assert files < set(glob.glob(f"{scratch_dir}/table/*.parquet"))
+    assert table.rows.groupBy("value").count().sort("value").collect() == [("new", 400), ("old", 600)]
+    spark.sql("DROP TABLE loads_test")  # the files stay, and another session goes on with them
+    again = KeyedTable(spark, "loads_test", f"{scratch_dir}/table", rows.schema, ["id"], 4)
+    assert again.load(incoming) == 0 and again.rows.count() == 1000
+    spark.sql("DROP TABLE loads_test")
+
+
 def test_declared_schema_is_enforced(spark, scratch_dir):
     spark.createDataFrame([(1, "x")], "id int, ip string").write.parquet(
         f"{scratch_dir}/hosts.parquet")

@@ -1,5 +1,5 @@
 """Plan shape: no row-at-a-time Python (only the cipher's pandas UDFs and
-the election's per-partition pass run Python, Arrow-batched), no Cartesian
+the election's fold run Python, Arrow-batched), no Cartesian
 products, and filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
@@ -41,21 +41,6 @@ def test_session_filter_reaches_the_scan(spark):
     assert "remote_addr" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_election_shuffles_candidates_once(spark):
-    """Candidates are range-partitioned once and summarised in place, with
-    no window and no further exchange below the per-partition pass."""
-    from access_recon.operators import election
-    from access_recon.sources.tables import SourceTables
-    t = SourceTables(spark, data_dir("sf0.001"))
-    text = plan_text(election.chunk_records(merge.MergePlan(t).candidates))
-    assert text.count("MapInPandas") == 1
-    below_pass = text.split("MapInPandas", 1)[1]
-    assert below_pass.count("rangepartitioning") == 1
-    assert "Window " not in below_pass
-    above_range = below_pass.split("rangepartitioning", 1)[0]
-    assert "hashpartitioning" not in above_range
-
-
 def test_password_reuse_moves_fingerprints_only(spark):
     """No shuffle or broadcast of the reuse report carries a password
     column; only fingerprints move between tasks."""

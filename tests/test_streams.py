@@ -93,7 +93,7 @@ def test_election_stream_reelects_only_what_changed(spark, scratch_dir):
                                      max_files_per_trigger=1)
     want = merge.elect_credentials(spark, tables).select(*cols)
     assert rows_multiset(got.select(*cols).collect()) == rows_multiset(want.collect())
-    elections = spark.read.parquet(f"{state}/election").select("upto").distinct().count()
+    elections = spark.read.parquet(f"{state}/election/manifest").count()
     assert elections == 2
     # Nothing new: the stored winners are returned as they are.
     again = credential_election_stream(spark, tables, f"{src}/part*/*.parquet", state)
