@@ -21,34 +21,37 @@ def shared_passwords(host_accounts: DataFrame, app_accounts: DataFrame,
 
     The effective password is the account's, or on NULL its system user's
     (accounts of unknown system users are left out, as in the effective
-    account view); '' is no password. A password is reported only by its
-    SHA-256 fingerprint (hex), with the number of accounts, distinct owners
-    (kind and id) and distinct system users holding it. Both sides are
-    fingerprinted in their scans, so no secret crosses a shuffle or a
-    broadcast.
+    account view); '' is no password. A password is named by the first account
+    that holds it (kind and id), so the report holds nothing it could be guessed
+    from, with the number of accounts, distinct owners (kind and id) and distinct
+    system users holding it. Both sides are fingerprinted in their scans, so no
+    secret crosses a shuffle or a broadcast.
     """
     def fingerprint(c):
         # NULL stays NULL (inherit), '' stays '' (no password), else SHA-256.
         return F.when(F.col(c) == "", F.lit("")).otherwise(F.sha2(F.col(c), 256))
 
     acc = owner_accounts(host_accounts, app_accounts).select(
-        "kind", "owner_id", "systemuser_id", fingerprint("password").alias("_fp"))
+        F.concat_ws(":", "kind", "id").alias("account"), "kind", "owner_id", "systemuser_id",
+        fingerprint("password").alias("_fp"))
     su = system_users.select(F.col("id").alias("_su_id"),
                              fingerprint("password").alias("_su_fp"))
     effective = F.coalesce(F.col("_fp"), F.col("_su_fp"), F.lit(""))
     held = (acc.join(su, acc["systemuser_id"] == su["_su_id"], "inner")
             .where(effective != "")
-            .select(effective.alias("fingerprint"),
+            .select(effective.alias("fingerprint"), "account",
                     F.concat_ws(":", "kind", "owner_id").alias("owner"), "systemuser_id"))
-    per_owner = held.groupBy("fingerprint", "owner").agg(F.count(F.lit(1)).alias("n"))
+    per_owner = held.groupBy("fingerprint", "owner").agg(F.count(F.lit(1)).alias("n"),
+                                                            F.min("account").alias("account"))
     totals = per_owner.groupBy("fingerprint").agg(
+        F.min("account").alias("first_account"),
         F.sum("n").cast("bigint").alias("accounts"),
         F.count(F.lit(1)).alias("owners"))
     users = (held.select("fingerprint", "systemuser_id").distinct()
              .groupBy("fingerprint").agg(F.count(F.lit(1)).alias("system_users")))
     return (totals.where(F.col("owners") > 1)
             .join(users, "fingerprint", "inner")
-            .select("fingerprint", "accounts", "owners", "system_users"))
+            .select("first_account", "accounts", "owners", "system_users"))
 
 
 def login_failures(sessions: DataFrame) -> DataFrame:

@@ -159,9 +159,15 @@ def merge_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return run_merge(spark, SourceTables(spark, tables_dir), out_dir).merged
 
 
-def merge_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """What the merge did, one row per owner kind."""
-    return run_merge(spark, SourceTables(spark, tables_dir), out_dir).report
+def merge_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a merge does, one row per owner kind. No account is written."""
+    plan = MergePlan(SourceTables(spark, tables_dir))
+    folder = job_dir(spark, "merge_summary")
+    measures = election.stored_measures(plan.candidates, f"{folder}/candidates")
+    election.elect_winners(measures).write.parquet(f"{folder}/winners")
+    winners = spark.read.parquet(f"{folder}/winners")
+    journal = journal_rows(plan, received_secrets(plan, plan.with_secrets(winners)))
+    return merge_report(measures, winners, journal)
 
 
 def merge_journal(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from access_recon.functions.crypto import cipher_key, decrypt_text
-from access_recon.operators.successors import upgrade_audit
+from access_recon.operators.successors import access_changes, upgrade_audit
 from access_recon.plans import post_upgrade
 from access_recon.schemas import SNAPSHOT_DDL, SOURCE_DDL, UPGRADED_DDL
 from access_recon.sources.tables import UpgradedTables
@@ -137,3 +137,24 @@ def test_audit_names_each_kind_of_issue(spark):
         ("host", "h2", "active", "true", "false"), ("host", "h2", "address", "2", "9"), ("host", "h2", "zone", "north", ""),
         ("host", "h3", "missing", "lost", ""),
         ("app", "p1", "address", "4", ""), ("app", "p1", "login", "root", ""), ("app", "p2", "missing", "k8s", "")])
+
+
+def test_access_changes_compare_pairs(spark):
+    """An upgraded app, a lost one and a web app; one grant that allows everyone afterwards."""
+    apps = table(spark, SOURCE_DDL["apps"], dict(id="p1", name="db", category="db", org_id="o"),
+                 dict(id="p2", name="gone", category="cloud", org_id="o"))
+    users = table(spark, SOURCE_DDL["system_users"], dict(id="s1", username="root"), dict(id="s2", username="Ann"),
+                  dict(id="s3", username=""))
+    grants = table(spark, SOURCE_DDL["app_grants"],
+                   dict(id="g1", application_ids=["p1", "p2", "p1", "none"], systemuser_ids=["s1", "s2", "s3", "none"]),
+                   dict(id="g2", application_ids=["p1"], systemuser_ids=["s1"]),
+                   dict(id="g3", application_ids=["p1"], systemuser_ids=["s1"]))
+    new_assets = table(spark, UPGRADED_DDL["new_assets"], dict(id="a1", name="DB-db", org_id="o"))
+    new_grants = table(spark, UPGRADED_DDL["new_grants"], dict(id="g1", accounts='["root","ops","",null,"root"]'),
+                       dict(id="g2", accounts='["@ALL"]'), dict(id="g3", accounts="not json"), dict(id="g4", accounts='["x"]'))
+    links = spark.createDataFrame([("g1", "a1"), ("g2", "a1"), ("g3", "a1"), ("g4", "a1")],
+                                  "assetpermission_id string, asset_id string")
+    got = access_changes(grants, apps, users, new_assets, new_grants, links)
+    assert sorted(map(tuple, got.collect())) == [
+        ("g1", "a1", "Ann", "lost"), ("g1", "a1", "ops", "gained"), ("g1", "p2", "Ann", "lost"), ("g1", "p2", "root", "lost"),
+        ("g2", "a1", "@ALL", "gained"), ("g3", "a1", "root", "lost")]
