@@ -17,7 +17,7 @@ from access_recon.llm.samples import labelled_sample
 from access_recon.llm.texts import map_texts
 
 WORD = re.compile(r"[^\W\d_]+")
-QUOTED = re.compile(r'"[^"\n]{1,300}"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“\n]{1,300}“')
+QUOTED = re.compile(r'"[^"\n]+"|“[^”\n]+”|«[^»\n]+»|„[^“\n]+“')
 STEM_LENGTHS = (4, 5, 6)
 FUZZY_LENGTH = 5       # terms this long may have one wrong, missing or extra letter
 CACHED_WORDS = 500_000
@@ -114,49 +114,56 @@ class ToxicityModel:
     def __init__(self, sample: list[tuple[str, int]]):
         """Learn from (text, 1 or 0). Terms are words, and starts shared by
         several words, that toxic texts hold far more often than chance allows.
-        The different words that stand before a term are its evidence, so copies
-        of one toxic text teach nothing."""
+        The different words that stand before a term in them are its evidence,
+        so copies of one toxic text teach nothing."""
         n = [sum(y == k for _, y in sample) for k in (0, 1)]
-        seen = ({}, {})  # words, stems: [clean texts, toxic texts, words before, forms]
+        clean_texts = Counter(), Counter()  # of words, of stems
+        seen = {}, {}                       # of toxic texts: texts, evidence, forms
+        same: dict[str, str] = {}           # one object per word, however often it is met
         for text, toxic in sample:
-            words, entries = WORD.findall(text.lower()), (set(), set())
-            for before, word in zip(["", *words], words):
+            words = [same.setdefault(w, w) for w in WORD.findall(text.lower())]
+            if not toxic:
+                known = set(words)
+                clean_texts[0].update(known)
+                clean_texts[1].update({word[:k] for word in known for k in STEM_LENGTHS if len(word) > k})
+                continue
+            entries = set(), set()
+            for before, word in set(zip(["", *words], words)):
                 for kind, keys in enumerate(((word,), {word[:k] for k in STEM_LENGTHS if len(word) > k})):
                     for key in keys:
-                        entry = seen[kind].get(key)
-                        if entry is None:
-                            entry = seen[kind][key] = [0, 0, set(), set()]
-                        if toxic and len(entry[2]) < 500:
-                            entry[2].add(before)
-                            entry[3].add(word)
-                        if key not in entries[kind]:
-                            entries[kind].add(key)
-                            entry[1 if toxic else 0] += 1
+                        entry = seen[kind].setdefault(key, [0, set(), set()])
+                        entry[0] += key not in entries[kind]
+                        entry[1].add(before)
+                        entry[2].add(word)
+                        entries[kind].add(key)
+        for entry in (*seen[0].values(), *seen[1].values()):
+            entry[1:] = len(entry[1]), len(entry[2])
         chance = n[1] / max(1, sum(n))
-        surely = -math.log(10 * (1 + sum(map(len, seen))))
+        surely = -math.log(10 * (1 + sum(len(c) + sum(k not in c for k in t) for c, t in zip(clean_texts, seen))))
 
-        def telling(clean: int, toxic: int, least: float = 0.8) -> bool:
+        def telling(clean: int, toxic: int, evidence: int, least: float = 0.8) -> bool:
             share = toxic / max(1, clean + toxic)
             if share < least or not 0 < chance < 0.9:
                 return False
-            gain = toxic * math.log(chance / share)
+            gain = evidence * math.log(chance / share)
             return gain + (clean * math.log((1 - chance) / (1 - share)) if clean else 0) < surely
 
         precision = lambda clean, toxic: (toxic + 0.5) / (toxic + 1 + clean * n[1] / max(1, n[0]))
         stems: dict[str, float] = {}
         longer: dict[str, int] = {}  # toxic texts of the best start with one letter more
-        for key, (_, toxic, *_) in seen[1].items():
+        for key, (toxic, *_) in seen[1].items():
             longer[key[:-1]] = max(longer.get(key[:-1], 0), toxic)
         for key in sorted(seen[1], key=len):
-            clean, toxic, before, forms = seen[1][key]
-            if (len(forms) >= 4 and telling(clean, len(before), 0.97) and longer.get(key, 0) < 0.95 * toxic
+            clean, (toxic, evidence, forms) = clean_texts[1][key], seen[1][key]
+            if (forms >= 4 and telling(clean, toxic, evidence, 0.97) and longer.get(key, 0) < 0.95 * toxic
                     and not any(key[:k] in stems for k in STEM_LENGTHS)):
                 stems[key] = precision(clean, toxic)
-        terms = {w: precision(clean, toxic) for w, (clean, toxic, before, _) in seen[0].items()
-                 if telling(clean, len(before)) and not any(w[:k] in stems for k in STEM_LENGTHS)}
+        terms = {w: precision(clean_texts[0][w], toxic) for w, (toxic, evidence, _) in seen[0].items()
+                 if telling(clean_texts[0][w], toxic, evidence) and not any(w[:k] in stems for k in STEM_LENGTHS)}
         # A word near a term that clean texts hold is a word of its own.
         fuzzy = Lexicon({t: (0.0, 1.0) for t in terms}, {})
-        near = {w: entry[:2] for w, entry in seen[0].items() if w not in terms and fuzzy.weight(w)}
+        near = {w: (clean_texts[0][w], seen[0][w][0] if w in seen[0] else 0)
+                for w in clean_texts[0].keys() | seen[0].keys() if w not in terms and fuzzy.weight(w)}
         own = {w: 0.0 for w, (clean, _) in near.items() if clean}
         # Words met in one text tell what a word not met yet is likely to be.
         rare = [(w, clean) for w, (clean, toxic) in near.items() if clean + toxic == 1]
