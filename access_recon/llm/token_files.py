@@ -37,9 +37,7 @@ CACHED_WORDS = 1_000_000
 # A space belongs to the word after it. Before more white space or the end it
 # doesn't, and such a text can't be encoded word by word.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-PLAIN = re.compile(rf"(?:[ \n]{LETTERS}[.,]?)+")  # the tokenizer never joins these parts
-PART = re.compile(rf"[ \n]{LETTERS}|[.,]")
+SPACE = "Ġ"  # how byte-level vocabularies write a space
 
 
 class WordEncoder(dict):
@@ -53,35 +51,32 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.parts: dict[str, bytes] = {}
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        tokens = map(self.tokenizer.id_to_token, range(size))
+        self.starts_word = np.array([bool(t) and t.startswith(SPACE) for t in tokens])
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
-    def __missing__(self, word: str) -> bytes:
+    def learn(self, words: list[str]) -> None:
+        """Encode words in one call, and cut the ids where a token starts with a space."""
         if len(self) >= CACHED_WORDS:
             self.clear()
-        parts = PART.findall(f" {word}") if PLAIN.fullmatch(f" {word}") else ()
-        if len(parts) > 1:
-            ids = b"".join(self[p[1:]] if p[0] == " " else self.part(p) for p in parts)
-        else:
-            ids = self.ids(" " + word)
-        self[word] = ids
-        return ids
-
-    def part(self, text: str) -> bytes:
-        if text not in self.parts:
-            if len(self.parts) >= CACHED_WORDS:
-                self.parts.clear()
-            self.parts[text] = self.ids(text)
-        return self.parts[text]
+        ids = self.ids(" " + " ".join(words))
+        starts = (np.flatnonzero(self.starts_word[ids]) * ids.itemsize).tolist()
+        data = ids.tobytes()
+        self.update(zip(words, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)])), strict=True))
 
     def encode(self, text: str) -> bytes:
         if LOOSE_SPACE.search(text):
-            return self.ids(text)
+            return self.ids(text).tobytes()
         first, *words = text.split(" ")
-        return (self.ids(first) if first else b"") + b"".join(map(self.__getitem__, words))
+        found = list(map(self.get, words))
+        if new := [w for w, ids in zip(words, found) if ids is None]:
+            self.learn(list(dict.fromkeys(new)))
+            found = [self[w] if ids is None else ids for w, ids in zip(words, found)]
+        return (self.ids(first).tobytes() if first else b"") + b"".join(found)
 
 
 def worker_encoder(tokenizer_json: str) -> WordEncoder:
