@@ -94,3 +94,11 @@ def test_pipeline_on_odd_and_empty_tables(spark, scratch_dir):
         assert set(spark.read.parquet(f"{folder}/documents.parquet").columns) < set(got.columns)
         ids = {r.doc_id for r in got.collect()}
         assert 300 not in ids and ids <= {r[0] for r in rows} and bool(ids) == bool(rows)
+
+
+def test_mixing_leaves_the_documents_own_columns_alone(spark):
+    rows = [(i, f"some words {i}", "ab"[i % 2], 1000 + i, "mine", i / 2) for i in range(40)] + [(50, None, None, 7, "x", 0.5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long, copy string, Target double")
+    got = corpus_pipeline.mix(spark, docs, "unused")
+    assert got.columns == docs.columns and set(map(tuple, got.collect())) <= set(rows)
+    assert got.count() > 40
