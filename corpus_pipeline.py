@@ -41,9 +41,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole copy."""
-    taken = mix_sources(docs, jobs.cycled_weights(docs))
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    taken = mix_sources(rows, jobs.cycled_weights(docs))
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), copies))).where("copy > 0").select(docs.columns)
+    return taken.select("row", F.explode(F.sequence(F.lit(0), copies)).alias("copy")).where("copy > 0").select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
