@@ -41,7 +41,7 @@ def test_zone_of_the_own_org_comes_first(spark):
     zones = spark.createDataFrame([(f"z{i}", "default", f"o{i}") for i in range(1, 6)], "id string, name string, org_id string")
     assets = spark.createDataFrame([("a", "DB-x", "h", "o3", "old"), ("b", "DB-x", "h", "o9", "old"), ("c", "DB-y", "h", "o3", "old")],
                                    "id string, name string, address string, org_id string, domain_id string")
-    apps = spark.createDataFrame([(o, "default", "db", "x", "h") for o in ("o3", "o9")],
-                                 "org_id string, domain_name string, category string, name string, address string")
+    apps = spark.createDataFrame([(f"p-{o}", o, "default", "db", "x", "h") for o in ("o3", "o9")],
+                                 "id string, org_id string, domain_name string, category string, name string, address string")
     got = {r.id: r.domain_id for r in relink_domains(assets, apps, zones).collect()}
     assert got == {"a": "z3", "b": "z1", "c": "old"}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from access_recon.operators import audit
 
@@ -21,10 +20,6 @@ def _accounts(spark, rows, ddl):
     return df
 
 
-def _fp(text):
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()
-
-
 def test_shared_passwords_inherit_and_skip(spark):
     # Made-up secrets for the test.
     users = spark.createDataFrame([("su1", "dflt"), ("su2", None), ("su3", "other")], SU_DDL)
@@ -39,10 +34,10 @@ def test_shared_passwords_inherit_and_skip(spark):
         ("a8", "h6", "su3", "other"),
     ], ACC_DDL)
     apps = _accounts(spark, [("b1", "p1", "su3", None)], APP_ACC_DDL)
-    got = {r.fingerprint: (r.accounts, r.owners, r.system_users)
+    got = {r.first_account: (r.accounts, r.owners, r.system_users)
            for r in audit.shared_passwords(hosts, apps, users).collect()}
     # "other": two accounts on host h6 and one on app p1, so two owners.
-    assert got == {_fp("dflt"): (3, 2, 2), _fp("other"): (3, 2, 1)}
+    assert got == {"host:a1": (3, 2, 2), "app:b1": (3, 2, 1)}
 
 
 def test_shared_passwords_same_owner_only_is_not_reported(spark):
