@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from functools import partial
 from html.parser import HTMLParser
 
@@ -17,7 +18,7 @@ from access_recon.llm.labelled_pages import labelled_pages
 from access_recon.llm.texts import map_texts
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("script style template noscript head title svg math select textarea button iframe object".split())
+UNSEEN = set("script style template noscript head title svg select textarea iframe object".split())
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td
 tfoot th thead tr ul head title""".split())
@@ -25,22 +26,33 @@ tfoot th thead tr ul head title""".split())
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
 IN_HEAD = set("base basefont bgsound html link meta noframes noscript script style template title".split())
+LINKS = {"a", "button"}
 HOLDS_ITEMS = {"ul", "ol", "menu", "dl", "table"}
 NAME_PART = re.compile(r"[a-z]+")
 
 
 class LeafBlocks(HTMLParser):
-    """The texts between the borders of block elements, with their features."""
+    """The texts between the borders of block elements, with their features.
 
-    def __init__(self, page: str):
+    ``known`` features are the only ones noted of the elements around a block;
+    by default all are. Buttons count as links.
+    """
+
+    def __init__(self, page: str, known: Container[str] | None = None):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []  # tag and features of each open element
+        self.known = known
+        self.open: list[tuple[str, list[str], str]] = []  # tag, features and nearest block of each open element
+        self.tags: Counter[str] = Counter()  # of the open elements
+        self.around: dict[str, int] = {}  # open elements with each feature
         self.blocks: list[tuple[str, list[str]]] = []
         self.parts: list[str] = []
-        self.linked = self.hidden = self.links = 0
+        self.linked = self.hidden = 0
+        self.link_depth: int | None = None  # open elements where the open link began
         self.feed(page)
         self.close()
         self.end_block()
+        if self.blocks:
+            max(self.blocks, key=lambda block: len(block[0]))[1].append("longest")
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -49,59 +61,78 @@ class LeafBlocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def features(self, text: str) -> list[str]:
-        found = {f for _, features in self.open for f in features}
-        near = next((tag for tag, _ in reversed(self.open) if tag in BLOCKS), "none")
-        return [*sorted(found), f"in {near}", f"length {min(7, int(math.log2(len(text)) / 1.5))}",
+        near = self.open[-1][2] if self.open else "none"
+        return [*sorted(self.around), f"in {near}", f"length {min(5, int(math.log2(len(text)) / 1.5))}",
                 f"linked {round(4 * min(1, self.linked / len(text)))}",
-                "sentence" if text[-1] in ".!?…。\"”»" else "no sentence", "any"]
+                "sentence" if text[-1] in ".!?…。\"”»" else "no sentence",
+                "names" if any(f.startswith("named") for f in self.around) else "no names", "any"]
+
+    def enter(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        found = {f"under {tag}"}
+        for name in " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split():
+            parts = NAME_PART.findall(name)
+            # In share-price or top-story a word says less than alone.
+            found.update(f"named {part}" if len(parts) == 1 else f"named {part} and more" for part in parts)
+        features = [f for f in found if self.known is None or f in self.known]
+        near = tag if tag in BLOCKS else self.open[-1][2] if self.open else "none"
+        self.open.append((tag, features, near))
+        self.tags[tag] += 1
+        self.hidden += tag in UNSEEN
+        for f in features:
+            self.around[f] = self.around.get(f, 0) + 1
 
-    def end_head(self) -> None:
-        """Close an open head, whose end tag pages may leave out."""
-        if any(t == "head" for t, _ in self.open):
-            self.leave("head")
+    def leave(self, tag: str) -> None:
+        """Close the last open element ``tag``, if there is one, and all inside it."""
+        last = None
+        while self.tags[tag] and last != tag:
+            last, features, _ = self.open.pop()
+            self.tags[last] -= 1
+            self.hidden -= last in UNSEEN
+            for f in features:
+                self.around[f] -= 1
+                if not self.around[f]:
+                    del self.around[f]
+        if self.link_depth is not None and len(self.open) < self.link_depth:
+            self.link_depth = None
+
+    def end_item(self, tag: str) -> None:
+        """Close the list item or table cell that a new one ends."""
+        ended = ENDS.get(tag, ())
+        if any(self.tags[t] for t in ended):
+            for open_tag, _, _ in reversed(self.open):
+                if open_tag in HOLDS_ITEMS:
+                    break
+                if open_tag in ended:
+                    self.leave(open_tag)
+                    break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
-            self.end_head()
+            self.leave("head")
         if tag in BLOCKS:
             self.end_block()
-            if any(t == "p" for t, _ in self.open):
-                self.leave("p")
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] in HOLDS_ITEMS:
-                    break
-                if self.open[i][0] in ENDS.get(tag, ()):
-                    self.leave(self.open[i][0])
-                    break
+            self.leave("p")
+            self.end_item(tag)
         elif tag == "br":
             self.parts.append(" ")
-        if tag in VOID or not (tag in BLOCKS or tag in UNSEEN or tag == "a"):
-            return
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        self.open.append((tag, (f"under {tag}", *(f"named {n}" for n in NAME_PART.findall(names)))))
-        self.hidden += tag in UNSEEN
-        self.links += tag == "a"
+        elif tag in LINKS:  # also ends an open one; an anchor without href is no link
+            self.link_depth = len(self.open) if tag == "button" or any(k == "href" for k, _ in attrs) else None
+        if tag not in VOID and (tag in BLOCKS or tag in UNSEEN):
+            self.enter(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        if any(t == tag for t, _ in self.open):
-            self.leave(tag)
-
-    def leave(self, tag: str) -> None:
-        while self.open:
-            last = self.open.pop()[0]
-            self.hidden -= last in UNSEEN
-            self.links -= last == "a"
-            if last == tag:
-                return
+        if tag in LINKS:
+            self.link_depth = None
+        self.leave(tag)
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
-            self.end_head()
+            self.leave("head")
         if not self.hidden:
             self.parts.append(data)
-            self.linked += len(data) if self.links else 0
+            self.linked += len(data) if self.link_depth is not None else 0
 
 
 class BlockField:
@@ -163,7 +194,7 @@ class BlockField:
         return labels[::-1]
 
     def main_text(self, page: str) -> str:
-        blocks = LeafBlocks(page).blocks
+        blocks = LeafBlocks(page, self.weights).blocks
         labels = self.decode([f for _, f in blocks])
         return "\n\n".join(text for (text, _), label in zip(blocks, labels) if label)
 

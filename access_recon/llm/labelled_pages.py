@@ -8,6 +8,7 @@ words don't matter.
 from __future__ import annotations
 
 import random
+import re
 
 MAIN = ["article", "main", "div class='content'", "div id='main'", "section class='post body'", "div class='entry text'",
         "div class='article story'", "div"]
@@ -21,6 +22,8 @@ INSET = ["div class='ad'", "div class='ads advert advertisement'", "div class='p
          "div class='popup modal alert'", "p class='ad'", "div class='login'", "aside", "p class='notice'"]
 COMMENTS = ["div class='comments'", "section id='comments'", "div class='comment reply replies'", "ol class='discussion'",
             "div class='reader responses'", "div class='disqus thread'"]
+# Words that sites also use in names of articles: share-price, top-story.
+MISLEADING = "top share side more related popular trending header bottom promo alert notice social legal banner".split()
 
 
 def labelled_pages(n: int = 500, seed: int = 1) -> list[tuple[str, list[int]]]:
@@ -37,14 +40,21 @@ def labelled_pages(n: int = 500, seed: int = 1) -> list[tuple[str, list[int]]]:
             html.append(f"<{tag}>{text}</{tag.split()[0]}>")
             labels.append(label)
 
+        def renamed(around: str) -> str:
+            """With some class names as parts of longer ones."""
+            longer = lambda name: f"{name[0]}-{words(1, 1)}" if rng.random() < 0.3 else name[0]
+            return around if "role=" in around else re.sub("(?<=[' ])[a-z]+(?=[' ])", longer, around)
+
         def group(around: str, fill) -> None:
+            around = renamed(around)
             html.append(f"<{around}>")
             fill()
             html.append(f"</{around.split()[0]}>")
 
         def links() -> None:
             for _ in range(rng.randint(1, 7)):
-                block(rng.choice(("li", "li", "p", "div")), f"<a href='/'>{words(1, 5)}</a>", 0)
+                link = rng.choice(("a href='/'", "a href='/'", "a href='/'", "button"))
+                block(rng.choice(("li", "li", "p", "div")), f"<{link}>{words(1, 5)}</{link.split()[0]}>", 0)
 
         def prose(label: int) -> None:
             for _ in range(rng.randint(1, 4)):
@@ -75,12 +85,20 @@ def labelled_pages(n: int = 500, seed: int = 1) -> list[tuple[str, list[int]]]:
             if rng.random() < 0.2:
                 group(rng.choice(COMMENTS), lambda: prose(0))
 
+        def lone_text() -> None:
+            lines = "<br>".join(words(3, 40) + rng.choice((".", "")) for _ in range(rng.choice((1, 1, 2, 5, 20))))
+            html.append(lines)
+            labels.append(1)
+
         for part in (MENU, MENU, INSET):
             if rng.random() < 0.6:
                 inset() if part is INSET else group(rng.choice(part), links)
         if rng.random() < 0.25:
             group(rng.choice(ASIDE), lambda: rng.choice((links, lambda: prose(0)))())
-        group(rng.choice(MAIN), article)
+        main = rng.choice(MAIN)
+        if rng.random() < 0.2:
+            main = f"div class='{rng.choice(MISLEADING)}-{words(1, 1)}'"
+        group(main, lone_text if rng.random() < 0.25 else article)
         for part, chance in ((COMMENTS, 0.3), (ASIDE, 0.3), (INSET, 0.2), (FOOT, 0.8)):
             if rng.random() < chance:
                 group(rng.choice(part), lambda: rng.choice((links, lambda: prose(0)))())

@@ -122,6 +122,27 @@ def test_decoding_equals_all_labellings():
     assert value(field.decode(blocks)) == pytest.approx(max(map(value, itertools.product((0, 1), repeat=len(blocks)))))
 
 
+def test_articles_in_unusual_markup():
+    field = BlockField(labelled_pages())
+    sentence = "The river rose again that night, and nobody slept."
+    article = f"<h1>High water</h1><p>{sentence}</p><p>{sentence * 8}</p>"
+    for menu in ("", "<nav><a href='/'>Home</a></nav>"):
+        for before in ("<a name=top>", "<div class='share-price'>", "<div class='top-story'>"):
+            assert field.main_text(f"<body>{menu}{before}{article}") == f"High water\n\n{sentence}\n\n{sentence * 8}"
+        for lines in (1, 3, 15, 60, 400):
+            page = f"<body>{menu}<div>{'<br>'.join([sentence] * lines)}</div>"
+            assert field.main_text(page) == " ".join([sentence] * lines)
+    for tag in ("math", "button"):
+        page = f"<body><article>{article}<p>Set it to <{tag}>x + 1</{tag}> and wait for a while.</p></article>"
+        assert field.main_text(page).endswith("Set it to x + 1 and wait for a while.")
+
+
+def test_unclosed_elements_add_no_work_to_later_blocks():
+    page = "".join(f"<div class='n{i} menu'>text" for i in range(3000))
+    parsed = LeafBlocks(page, {"under div", "named menu"})
+    assert len(parsed.blocks) == 3000 and max(len(f) for _, f in parsed.blocks) < 10
+
+
 def test_odd_pages(spark):
     page = ("<body><nav><a>Home</a></nav><article><h1>A&amp;amp;B&nbsp; c</h1><p>One<br>two &lt;p&gt;<p>Three "
             "<b>four<script>var x='</p>'</script> five.<form><p>Your name</p></form>"
