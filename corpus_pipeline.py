@@ -26,12 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id.
+    """One row of each group of near-duplicates.
 
-    Rows without an id or without words are in no group and stay.
+    Rows count by id and text together, so an id may be repeated or null. Of
+    wholly repeated rows one stays, too. Rows without words are in no group and
+    all stay.
     """
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row"))
+    keys = stored(near_duplicates(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"))
+                  .where("n_shingles > 0").groupBy(F.col("doc_id").alias("key"))
+                  .agg(F.min("component_id").alias("stays"), F.count("*").alias("n_rows"))
+                  .where("key <> stays OR n_rows > 1"), "repeated-documents")
+    once = (rows.join(keys.where("key = stays"), "key", "left_semi")
+            .groupBy("key").agg(F.first("row").alias("row")))
+    return rows.join(keys, "key", "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
