@@ -28,6 +28,7 @@ FREQUENT_SHINGLES = 1 << 18  # at most so many, the most frequent, are handled a
 FILTER_BITS = 24
 TURNS = 3
 HASHED_BYTES = 1 << 20     # hashed at a time
+SETS_AT_ONCE = 500
 GOLDEN, OTHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 POWER = np.uint64(0x5851F42D4C957F2D)
 INVERSE_POWER = np.uint64(pow(int(POWER), -1, 1 << 64))
@@ -152,27 +153,32 @@ def prefix_keys(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, i
     return np.concatenate([rare, pair_keys(tokens[often], len(tokens), needed - len(rare))]), len(rare)
 
 
-def distinct_sets(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-    return {set_id(s): s for s in text_sets(batch) if len(s)}
+def distinct_sets(batch: pa.RecordBatch) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Ids and shingles of the batch's different sets, a few hundred at a time."""
+    seen: set[int] = set()
+    sets = ((set_id(s), s) for s in text_sets(batch) if len(s))
+    while part := list(islice(sets, SETS_AT_ONCE)):
+        new = {i: s for i, s in part if i not in seen}
+        seen.update(new)
+        yield list(new.items())
 
 
 def index(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = distinct_sets(batch)
-        keys = [prefix_keys(s, frequent) for s in sets.values()]
-        yield pa.record_batch([
-            pa.array(sets, pa.int64()), pa.array([len(s) for s in sets.values()], pa.int32()),
-            pa.array([single for _, single in keys], pa.int32()),
-            pa.array([k.view(np.int64) for k, _ in keys], pa.list_(pa.int64()))], ["set_id", "n", "single", "keys"])
+        for sets in distinct_sets(batch):
+            keys = [prefix_keys(s, frequent) for _, s in sets]
+            yield pa.record_batch([
+                pa.array([i for i, _ in sets], pa.int64()), pa.array([len(s) for _, s in sets], pa.int32()),
+                pa.array([single for _, single in keys], pa.int32()),
+                pa.array([k.view(np.int64) for k, _ in keys], pa.list_(pa.int64()))], ["set_id", "n", "single", "keys"])
 
 
 def wanted_sets(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = {i: s for i, s in distinct_sets(batch).items() if wanted[i % (1 << FILTER_BITS) // 32] >> i % 32 & 1}
-        items = iter(sets.items())
-        while part := list(islice(items, 500)):
-            yield pa.record_batch([pa.array([i for i, _ in part], pa.int64()),
-                                   pa.array([s.tobytes() for _, s in part], pa.binary())], ["set_id", "tokens"])
+        for sets in distinct_sets(batch):
+            sets = [(i, s) for i, s in sets if wanted[i % (1 << FILTER_BITS) // 32] >> i % 32 & 1]
+            yield pa.record_batch([pa.array([i for i, _ in sets], pa.int64()),
+                                   pa.array([s.tobytes() for _, s in sets], pa.binary())], ["set_id", "tokens"])
 
 
 def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,3 +102,14 @@ def test_mixing_leaves_the_documents_own_columns_alone(spark):
     got = corpus_pipeline.mix(spark, docs, "unused")
     assert got.columns == docs.columns and set(map(tuple, got.collect())) <= set(rows)
     assert got.count() > 40
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text, "a"), (1, text, "a"), (1, "another text under the same id", "b"), (2, text + " end", "c"),
+            (None, text, "d"), (None, "a text that has no id", "e"), (3, None, "f"), (3, None, "f"), (4, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "unused")
+    kept = [r.key for r in got.collect()]
+    assert got.columns == docs.columns
+    assert len([k for k in kept if k in "acd"]) == 1 and sorted(k for k in kept if k not in "acd") == list("beffg")
