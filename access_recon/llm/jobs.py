@@ -45,8 +45,9 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays, by a fresh digest index."""
     index = DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}", scratch_path(spark, "digest-index"))
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return index.deduplicate(docs).select("doc_id", "keep_id", "group_size", "kept",
-                                          F.lower(F.hex("digest")).alias("text_sha256"))
+    copies = index.deduplicate(docs)
+    index.close()
+    return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def cycled_weights(docs: DataFrame) -> DataFrame:

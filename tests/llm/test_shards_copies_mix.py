@@ -92,6 +92,27 @@ def test_later_batches_and_sessions_meet_the_same_index(spark, scratch_dir):
     assert spark.table("known_texts_b").count() == 3
 
 
+def test_a_batch_run_again_gets_its_first_answer(spark, scratch_dir):
+    index = DigestIndex(spark, "known_texts_c", f"{scratch_dir}/again", buckets=4)
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, None)], "doc_id long, text string")
+    runs = [sorted(map(str, index.deduplicate(docs, batch="monday").drop("digest").collect())) for _ in range(2)]
+    assert runs[0] == runs[1] and sum("kept=True" in r for r in runs[0]) == 3
+    assert not index.deduplicate(docs, batch="tuesday").where("kept").count()
+    index.close()
+    assert DigestIndex(spark, "known_texts_d", f"{scratch_dir}/again", buckets=4).known().count() == 3
+
+
+def test_the_index_is_never_shuffled(spark, scratch_dir):
+    index = DigestIndex(spark, "known_texts_e", f"{scratch_dir}/still", buckets=3)
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    index.deduplicate(docs).count()
+    texts = docs.select(F.unhex(F.sha2("text", 256)).alias("digest"))
+    for joined in (index.unknown(texts), texts.join(index.known(), "digest")):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        index_side = plan[plan.rindex("Sort ", 0, plan.index("Bucketed: true")):]
+        assert "SortMergeJoin" in plan and plan.count("Exchange ") == 1 and "Exchange " not in index_side
+
+
 def water_fill(sizes, weights, share, most):
     """Targets by sharing again and again until no source is above its cap."""
     capped, total = {}, share * sum(sizes.values())
