@@ -27,7 +27,7 @@ FREQUENT_FROM = 32          # documents
 FREQUENT_SHINGLES = 1 << 18  # at most so many, the most frequent, are handled as pairs
 FILTER_BITS = 24
 TURNS = 3
-HASHED_BYTES = 1 << 20     # hashed at a time
+HASHED_BYTES = 1 << 17     # hashed at a time
 SETS_AT_ONCE = 500
 GOLDEN, OTHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 POWER = np.uint64(0x5851F42D4C957F2D)
@@ -178,19 +178,8 @@ def wanted_sets(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
         for sets in distinct_sets(batch):
             sets = [(i, s) for i, s in sets if wanted[i % (1 << FILTER_BITS) // 32] >> i % 32 & 1]
             yield pa.record_batch([pa.array([i for i, _ in sets], pa.int64()),
-                                   pa.array([s.tobytes() for _, s in sets], pa.binary())], ["set_id", "tokens"])
-
-
-def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose sets have a similarity of 3/4 or more."""
-    for batch in batches:
-        keep = []
-        for a, b in zip(batch["tokens_a"].to_pylist(), batch["tokens_b"].to_pylist()):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            merged = np.sort(np.concatenate([a, b]))
-            both = int(np.count_nonzero(merged[1:] == merged[:-1]))
-            keep.append(100 * both >= 75 * (len(a) + len(b) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                                   pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))],
+                                  ["set_id", "tokens"])
 
 
 def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -200,10 +189,10 @@ def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """
     slot = F.pmod("set_id", F.lit(1 << FILTER_BITS))
     words = (ids.select(slot.alias("slot")).groupBy((F.col("slot") / 32).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).collect())
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).toArrow())
     bits = np.zeros((1 << FILTER_BITS) // 32, np.uint32)
-    bits[[w.word for w in words]] = [w.bits for w in words]
-    sets = map_texts(docs, partial(wanted_sets, bits), "set_id BIGINT, tokens BINARY")
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    sets = map_texts(docs, partial(wanted_sets, bits), "set_id BIGINT, tokens ARRAY<BIGINT>")
     return stored(sets.dropDuplicates(["set_id"]), "shingle-sets")
 
 
@@ -211,12 +200,15 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) of set ids that are near-duplicates.
 
     Hashing the texts again costs less than moving or keeping every set, so
-    only the sets of these pairs are built."""
+    only the sets of these pairs are built. Spark compares them where it joins
+    them, as batches of pairs with both sets would fill a task's memory."""
     pairs = stored(pairs, "pairs")
     sets = sets_of(docs, pairs.select("a").union(pairs.select("b")).toDF("set_id"))
     joined = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a")), "a")
               .join(sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tokens_b")), "b"))
-    return stored(map_texts(joined, linked, "a BIGINT, b BIGINT", "tokens_a"), "links")
+    # A similarity of 3/4: of both sizes together, 3/7 or more are in common.
+    alike = F.expr("7 * size(array_intersect(tokens_a, tokens_b)) >= 3 * (size(tokens_a) + size(tokens_b))")
+    return stored(joined.where(alike).select("a", "b"), "links")
 
 
 def keys_apart(keys: DataFrame, groups: DataFrame) -> DataFrame:
@@ -258,8 +250,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = stored(map_texts(docs, describe, "doc_id BIGINT, n_shingles BIGINT, set_id BIGINT, shingle BIGINT, "
                                                  "n_sets BIGINT"), "shingle-counts")
     often = (described.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n_sets").alias("n"))
-             .where(F.col("n") >= FREQUENT_FROM).orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).collect())
-    frequent = np.sort(np.array([r.shingle for r in often], np.int64).view(np.uint64))
+             .where(F.col("n") >= FREQUENT_FROM).orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES)
+             .select("shingle").toArrow())
+    frequent = np.sort(often["shingle"].to_numpy().view(np.uint64))
 
     indexed = map_texts(docs, partial(index, frequent), "set_id BIGINT, n INT, single INT, keys ARRAY<BIGINT>")
     keys = (indexed.dropDuplicates(["set_id"]).select("set_id", "n", "single", F.explode("keys").alias("key"))

@@ -1,8 +1,10 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -76,6 +78,15 @@ def test_partners_share_a_key():
             assert np.intersect1d(*(jaccard_join.prefix_keys(s, frequent)[0] for s in (a, b))).size
 
 
+def test_hashing_texts_takes_little_memory():
+    batch = pa.record_batch([[" ".join(f"w{i + j}" for j in range(300)) for i in range(0, 180_000, 300)]], ["text"])
+    tracemalloc.start()
+    sizes = [len(s) for s in jaccard_join.text_sets(batch)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [296] * 600 and peak < 16e6
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(0, 60) if i % 20 != 19] + [(100, 90), (90, 95), (95, 100), (7, 7)]
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
@@ -96,6 +107,14 @@ def test_pipeline_on_odd_and_empty_tables(spark, scratch_dir):
         assert 300 not in ids and ids <= {r[0] for r in rows} and bool(ids) == bool(rows)
 
 
+def test_toxicity_stage_keeps_columns_and_their_order(spark, scratch_dir):
+    rows = [(0.5, "some text", 1, "x"), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, "score double, text string, doc_id long, row string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    got = corpus_pipeline.drop_toxic(spark, docs, scratch_dir)
+    assert got.columns == docs.columns and set(map(tuple, got.collect())) == set(rows)
+
+
 def test_mixing_leaves_the_documents_own_columns_alone(spark):
     rows = [(i, f"some words {i}", "ab"[i % 2], 1000 + i, "mine", i / 2) for i in range(40)] + [(50, None, None, 7, "x", 0.5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long, copy string, Target double")
