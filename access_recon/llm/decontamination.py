@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from access_recon.llm.texts import as_bytes, map_texts, unused_name
+from access_recon.llm.texts import as_bytes, map_texts, slices, unused_name
 
 # Words are runs of 0-9, letters and everything outside ASCII; A-Z is lower-cased.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -20,6 +20,7 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 MATCH = "ARRAY<STRUCT<item_id: BIGINT, start: INT, item_start: INT, length: INT>>"
 PAIR_BITS = 22
 BLOCK_WORDS = 1_000_000
+SHARD_BYTES = 4_000_000  # of documents that share a suffix array
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -156,15 +157,13 @@ def search_blocks(rows: DataFrame, benchmark: DataFrame, window: int,
 
 def search_batches(block: TestSuffixes, column: str, count: bool,
                    batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [words_of(t) for t in as_bytes(batch.column("text"))]
-        lengths = np.array([len(t) for t in texts], np.int64)
+    for batch in slices(batches, limit=SHARD_BYTES):
+        # One text at a time, as words take ten times the memory of their numbers.
+        texts = [np.fromiter(chain(map(block.numbers.get, words_of(t), repeat(0)), [0]), np.uint32)
+                 for t in as_bytes(batch.column("text"))]
+        lengths = np.array([len(t) - 1 for t in texts], np.int64)
         starts = np.cumsum(lengths + 1) - lengths - 1
-        shard = np.zeros(int(lengths.sum()) + len(texts), np.uint32)
-        for start, words in zip(starts, texts):
-            shard[start:start + len(words)] = np.fromiter(
-                map(block.numbers.get, words, repeat(0)), np.uint32, len(words))
-        batch = batch.append_column(column, block.matches(shard, starts))
+        batch = batch.append_column(column, block.matches(np.concatenate(texts), starts))
         yield batch.append_column("n_words", pa.array(lengths.astype(np.int32))) if count else batch
 
 

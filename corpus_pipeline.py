@@ -21,8 +21,9 @@ from access_recon.llm.toxicity import score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted to the labels, doesn't reject."""
     labels = jobs.toxicity_labels(jobs.read(spark, tables_dir, "labels"))
-    rows = docs.select("text", F.col("doc_id"), F.struct(*docs.columns).alias("row"))
-    return score_toxicity(rows, labels).where(F.col("score") < jobs.TOXIC_FROM).select("row.*")
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    clean = score_toxicity(rows, labels).where(F.col("score") < jobs.TOXIC_FROM)
+    return clean.select(*[c if c == "text" else f"row.`{c}`" for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

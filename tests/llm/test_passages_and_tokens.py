@@ -2,14 +2,16 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from access_recon.llm import jobs
+from access_recon.llm import decontamination, jobs
 from access_recon.llm.decontamination import find_passages, remove_contaminated
 from access_recon.llm.token_files import TokenFile, WordEncoder, write_token_files
 from rows import DOCS, odd_rows
@@ -129,3 +131,15 @@ def test_sequences_are_read_in_place(spark, scratch_dir, tokenizer_json):
 def test_no_documents_give_no_tokens(spark, scratch_dir):
     spark.createDataFrame([], DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
     assert jobs.document_tokens(spark, scratch_dir).count() == 0
+
+
+def test_search_takes_little_memory():
+    texts = [" ".join(f"w{(i + j) % 5000}" for j in range(2000)) for i in range(1000)]
+    batch = pa.record_batch([texts], ["text"])
+    block = decontamination.TestSuffixes([(1, [b"w%d" % i for i in range(20, 40)])], 10)
+    tracemalloc.start()
+    found = [m for b in decontamination.search_batches(block, "found", True, iter([batch])) for m in b["found"].to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1000 and found[5] == [{"item_id": 1, "start": 15, "item_start": 0, "length": 20}]
+    assert peak < 80e6
