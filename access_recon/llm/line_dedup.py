@@ -17,6 +17,7 @@ from access_recon.llm.tables import stored
 
 LINE = ["hash_a", "hash_b"]
 PLACE = ["doc_id", "text_hash", "at"]
+FILTER_BITS = 24
 
 
 def line_hashes(text: Column) -> list[Column]:
@@ -52,6 +53,17 @@ def lines_with_half_a_partner(lines: DataFrame) -> DataFrame:
     return keys.join(shared, "half", "left_semi").select(*LINE).distinct()
 
 
+def possible_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those of ``lines`` that a filter of fixed size lets through: all ``wanted`` ones and few others.
+
+    It goes to every task, so that the texts of other lines never leave theirs."""
+    slot = F.pmod("hash_a", F.lit(1 << FILTER_BITS))
+    word, bit = F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(pmod(hash_a, 64) as int))")
+    words = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return (lines.select("*", word).join(F.broadcast(words), "word")
+            .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
+
+
 def pieces(lines: DataFrame) -> DataFrame:
     """Each line once for each short piece of it, with hashes of all around the piece.
 
@@ -119,8 +131,10 @@ def repeated_lines(docs: DataFrame, least_letters: int = 5) -> DataFrame:
                     "first-lines")
 
     alike = stored(lines_with_half_a_partner(lines), "half-alike")
-    texts = (lines_of(docs).where(F.col("n") >= least_letters).select("line", "n", *line_hashes(F.col("line")))
-             .join(alike, LINE, "left_semi").groupBy(*LINE, "n").agg(F.min("line").alias("line"))
+    texts = lines_of(docs).where(F.col("n") >= least_letters).select("line", "n", *line_hashes(F.col("line")))
+    # No semi-join here: Spark would do that first, and move the texts of all lines.
+    texts = (possible_lines(texts, alike).join(alike, LINE)
+             .groupBy(*LINE, "n").agg(F.min("line").alias("line"))
              .join(firsts.select(*LINE, "first"), LINE))
     around = stored(pieces(texts), "line-pieces")
     keys = stored(letter_keys(shared(around, ["around_a", "around_b"])), "letter-keys")

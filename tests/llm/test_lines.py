@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from access_recon.llm.line_dedup import drop_repeated_lines
+from access_recon.llm.line_dedup import drop_repeated_lines, possible_lines
 from rows import DOCS, odd_rows
 
 
@@ -45,6 +45,13 @@ def test_lines_match_brute_force(spark):
     assert Counter((r.doc_id, r.text) for r in got) == brute_force(rows)
 
 
+def test_filter_keeps_wanted_lines_and_few_others(spark):
+    lines = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash_a")
+    got = {r.id for r in possible_lines(lines, lines.where("id % 100 = 0").select("hash_a")).collect()}
+    assert set(range(0, 20_000, 100)) <= got and len(got) < 220
+    assert possible_lines(lines, lines.limit(0)).count() == 0
+
+
 def test_only_misspelt_lines_go(spark):
     # Made-up lines from one template, some of them misspelt on purpose.
     lines = ["Born in Paris in 1950", "Born in Paris in 1960", "Born in Madrid in 1950", "Born in Pariss in 1950",
