@@ -211,21 +211,49 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(joined.where(alike).select("a", "b"), "links")
 
 
+def enough_frequent(single: str, n: str, other_n: str) -> str:
+    """Whether a set has so many frequent shingles that it can be linked to one of
+    ``other_n`` shingles by those alone. If either of two sets has fewer, they
+    are only linked if they share a single key, too."""
+    return f"7 * ({n} - {single}) >= 3 * ({n} + {other_n})"
+
+
+def shared_keys(indexed: DataFrame) -> DataFrame:
+    """The keys that several sets hold, one row for each set and key.
+
+    Keys of frequent shingles (``paired``) are left out for sets that can't be
+    linked by them to even the smallest set with that key. Edited copies of one
+    text all share such keys, and those with many edits need no other copy that way.
+    """
+    by_key = Window.partitionBy("key")
+    keys = (indexed.select("set_id", "n", "single", F.posexplode("keys").alias("place", "key"))
+            .select("set_id", "n", "single", "key", F.expr("place >= single").alias("paired"))
+            .withColumn("first", F.min("set_id").over(by_key)).withColumn("last", F.max("set_id").over(by_key))
+            .withColumn("smallest", F.min("n").over(by_key)))
+    return (keys.where("first < last").where(f"NOT paired OR {enough_frequent('single', 'n', 'smallest')}")
+            .drop("first", "last", "smallest"))
+
+
 def keys_apart(keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """The keys that sets of several groups share, with the largest group of each."""
+    """The keys that sets of several groups share, with the largest group of each.
+
+    Of groups of one size that with the fewest rare shingles in a set counts as
+    the largest: it is nearest to what all have in common."""
     grouped = (keys.join(groups, F.col("set_id") == F.col("node"), "left")
-               .select("set_id", "n", "single", "key", F.coalesce("component", "set_id").alias("group")))
-    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("size"), (-F.min("n")).alias("slim"))
-    split = (sizes.groupBy("key").agg(F.max_by("group", F.struct("size", "slim", "group")).alias("largest"),
+               .select("set_id", "n", "single", "key", "paired", F.coalesce("component", "set_id").alias("group")))
+    sizes = (grouped.groupBy("key", "group")
+             .agg((-F.count("*")).alias("size"), F.min(F.struct("single", "n")).alias("core")))
+    split = (sizes.groupBy("key").agg(F.min_by("group", F.struct("size", "core", "group")).alias("largest"),
                                       F.count("*").alias("groups")).where("groups > 1"))
     return stored(grouped.join(split.select("key", "largest"), "key"), "keys-apart")
 
 
 def proposals(apart: DataFrame, turn: int) -> DataFrame:
     """For each set outside a key's largest group one partner inside: of its keys'
-    candidates in this turn, the one it shares most keys with. The smallest set
-    comes first, as it is nearest to what all have in common; every other turn they are random."""
-    rank = F.xxhash64("set_id", F.lit(turn)) if turn % 2 else F.struct("n", "set_id")
+    candidates in this turn, the one it shares most keys with. The set with the fewest
+    rare shingles comes first, as it is nearest to what all have in common; every other
+    turn they are random."""
+    rank = F.xxhash64("set_id", F.lit(turn)) if turn % 2 else F.struct("single", "n", "set_id")
     drawn = (apart.where("group = largest").groupBy("key")
              .agg(F.min_by("set_id", rank).alias("b")))
     return (apart.where("group <> largest").join(drawn, "key").groupBy("set_id", "single", "b")
@@ -233,6 +261,16 @@ def proposals(apart: DataFrame, turn: int) -> DataFrame:
             .groupBy(F.col("set_id").alias("a")).agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
 
 
+def meetings(apart: DataFrame) -> DataFrame:
+    """Sets x and y of different groups, once for each key by which they can be linked."""
+    x, y = apart.where("group <> largest").alias("x"), apart.alias("y")
+    return x.join(y, F.expr(
+        "x.key = y.key AND x.group <> y.group AND (y.group = y.largest OR x.set_id < y.set_id) "
+        "AND 4 * x.n >= 3 * y.n AND 4 * y.n >= 3 * x.n "
+        f"AND (NOT x.paired OR {enough_frequent('x.single', 'x.n', 'y.n')} "
+        f"AND {enough_frequent('y.single', 'y.n', 'x.n')})"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -255,10 +293,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     frequent = np.sort(often["shingle"].to_numpy().view(np.uint64))
 
     indexed = map_texts(docs, partial(index, frequent), "set_id BIGINT, n INT, single INT, keys ARRAY<BIGINT>")
-    keys = (indexed.dropDuplicates(["set_id"]).select("set_id", "n", "single", F.explode("keys").alias("key"))
-            .withColumn("first", F.min("set_id").over(Window.partitionBy("key")))
-            .withColumn("last", F.max("set_id").over(Window.partitionBy("key"))))
-    keys = stored(keys.where("first < last").drop("first", "last"), "shared-keys")
+    keys = stored(shared_keys(indexed.dropDuplicates(["set_id"])), "shared-keys")
 
     links = docs.sparkSession.createDataFrame([], "a BIGINT, b BIGINT")
     groups = links.toDF("node", "component")
@@ -266,10 +301,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         links = links.union(verified(docs, proposals(keys_apart(keys, groups), turn)))
         groups = stored(components(links), "groups")
     apart = keys_apart(keys, groups)
-    x, y = apart.where("group <> largest").alias("x"), apart.alias("y")
     common = F.expr("ceil(3 * (x.n + y.n) / 7)")  # shingles that partners of these sizes share at least
-    pairs = (x.join(y, F.expr("x.key = y.key AND x.group <> y.group AND (y.group = y.largest OR x.set_id < y.set_id) "
-                              "AND 4 * x.n >= 3 * y.n AND 4 * y.n >= 3 * x.n"))
+    pairs = (meetings(apart)
              # Which of two sets is in the largest group differs from key to key.
              .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"),
                       F.least(F.col("x.single") - F.col("x.n") + common,

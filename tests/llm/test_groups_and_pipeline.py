@@ -64,6 +64,22 @@ def test_groups_match_brute_force(spark, frequent_from, monkeypatch):
     assert Counter(map(tuple, got.collect())) == brute_force(rows)
 
 
+def test_edited_copies_do_not_all_meet(spark, monkeypatch):
+    rng, met = random.Random(3), []
+    original = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 300):  # the second half has too many edits to be linked to anything
+        text = original.copy()
+        for k in rng.sample(range(5, 145, 6), 2 if i < 150 else 7):
+            text[k] = f"x{i}_{k}"
+        rows.append((i, " ".join(text)))
+    meetings = jaccard_join.meetings
+    monkeypatch.setattr(jaccard_join, "meetings", lambda apart: met.append(meetings(apart).count()) or meetings(apart))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert Counter(map(tuple, got.collect())) == brute_force(rows)
+    assert len(met) == 1 and met[0] < 10 * len(rows)
+
+
 def test_partners_share_a_key():
     rng = np.random.default_rng(4)
     for _ in range(3000):
