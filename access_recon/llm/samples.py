@@ -24,9 +24,9 @@ def lowest_draws(ids: DataFrame, per_label: int) -> DataFrame:
     return ids.join(F.broadcast(needed.select("label", "part")), ["label", "part"], "left_semi").drop("part")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, longest: int | None = None,
-                    seed: int = 11) -> list[tuple[str, object]]:
-    """Up to ``per_label`` texts of each label, as (text, label) in a fixed order.
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, longest: int | None = None,
+                   seed: int = 11) -> DataFrame:
+    """Up to ``per_label`` texts of each label: doc_id, label, text.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and label; nulls are left
     out, and so are drawn texts of more than ``longest`` characters. Ids are
@@ -40,5 +40,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, longest:
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     if longest:
         texts = texts.where(F.length("text") <= longest)
-    texts = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    return sorted((r.text, r.label) for r in texts.collect())
+    return texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, longest: int | None = None,
+                    seed: int = 11) -> list[tuple[str, object]]:
+    """The rows of ``labelled_texts`` as (text, label) in a fixed order."""
+    return sorted((r.text, r.label) for r in labelled_texts(docs, labels, per_label, longest, seed).collect())

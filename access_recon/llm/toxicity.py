@@ -10,10 +10,11 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from access_recon.llm.samples import labelled_sample
+from access_recon.llm.samples import labelled_texts
 from access_recon.llm.texts import map_texts
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -234,7 +235,15 @@ class ToxicityModel:
         return 1 - math.prod(1 - x for x in meant.values())
 
 
-def score_batches(model: ToxicityModel | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pickled model of all texts of the task, whatever their order."""
+    sample = sorted(row for batch in batches for row in zip(batch["text"].to_pylist(), batch["label"].to_pylist()))
+    if sample:
+        yield pa.record_batch([pa.array([cloudpickle.dumps(ToxicityModel(sample))], pa.binary())], ["model"])
+
+
+def score_batches(pickled: bytes | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    model = cloudpickle.loads(pickled) if pickled else None
     weights = model and model.weights()
     for batch in batches:
         scores = [model.score(t, weights) if t and model else 0.0 for t in batch["text"].to_pylist()]
@@ -246,10 +255,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, lo
 
     Learns from up to ``per_label`` texts of either label of ``labels``
     (doc_id, label 1 or 0) that have at most ``longest`` characters.
-    Null and empty texts score 0, and so do all texts if there are no labels.
-    A column score of ``docs`` is replaced.
+    The sample is learned from in one task, so that the driver only holds the
+    finished model. Null and empty texts score 0, and so do all texts if there
+    are no labels. A column score of ``docs`` is replaced.
     """
-    sample = labelled_sample(docs, labels, per_label, longest)
-    model = ToxicityModel(sample) if sample else None
+    sample = labelled_texts(docs, labels, per_label, longest).select("text", "label").repartition(1)
+    fitted = map_texts(sample, fit_batches, "model BINARY").first()
+    model = bytes(fitted.model) if fitted else None
     rows = docs.drop(*[c for c in docs.columns if c.lower() == "score"])
     return map_texts(rows, partial(score_batches, model), rows.withColumn("score", F.lit(0.0)).schema)

@@ -1,5 +1,6 @@
 import os
 import re
+import tracemalloc
 from html import unescape
 
 import pytest
@@ -96,6 +97,20 @@ def test_words_around_a_term_tell_reports_from_abuse():
     assert score(plain, 'you are a "numbskull"') > jobs.TOXIC_FROM
 
 
+def test_toxicity_sample_stays_out_of_the_driver(spark):
+    # Made-up texts of 200 words each, every second one with a mild insult.
+    docs = spark.range(1000).selectExpr(
+        "id AS doc_id", "concat_ws(' ', transform(sequence(1, 200), i -> translate(hex(xxhash64(id, i)), "
+        "'0123456789', 'ghijklmnop')), if(id % 2 = 1, 'numbskull', 'friend')) AS text")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS label")
+    tracemalloc.start()
+    scored = score_toxicity(docs, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10e6
+    assert all((r.score > jobs.TOXIC_FROM) == r.doc_id % 2 for r in scored.collect())
+
+
 def test_article_of_given_pages(spark):
     """The pages' own markup tells which blocks belong to the article."""
     pages = {r.page_id: r.html for r in jobs.read(spark, TABLES, "pages").collect()}
