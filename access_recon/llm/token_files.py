@@ -30,10 +30,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from access_recon.llm.tables import stored
-from access_recon.llm.texts import map_texts
+from access_recon.llm.texts import map_texts, slices
 
 BATCH_ROWS = 256
 CACHED_WORDS = 1_000_000
+WORDS_AT_ONCE = 30         # the tokenizer takes longer for each word of a long text
+ENCODED_BYTES = 4_000_000  # of texts whose words are looked up together
 # A space belongs to the word after it. Before more white space or the end it
 # doesn't, and such a text can't be encoded word by word.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -60,23 +62,42 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
     def learn(self, words: list[str]) -> None:
-        """Encode words in one call, and cut the ids where a token starts with a space."""
+        """Encode different words in few calls, and cut the ids where a token starts with a space."""
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self.ids(" " + " ".join(words))
-        starts = (np.flatnonzero(self.starts_word[ids]) * ids.itemsize).tolist()
-        data = ids.tobytes()
-        self.update(zip(words, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)])), strict=True))
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = words[i:i + WORDS_AT_ONCE]
+            ids = self.ids(" " + " ".join(part))
+            starts = (np.flatnonzero(self.starts_word[ids]) * ids.itemsize).tolist()
+            data = ids.tobytes()
+            self.update(zip(part, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)])), strict=True))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text. A word is looked up once, however often the texts hold it."""
+        loose = [bool(LOOSE_SPACE.search(x)) for x in texts]
+        parts = pc.split_pattern(pa.array(["" if a else x for x, a in zip(texts, loose)], pa.string()), " ")
+        begin, after_space = parts.offsets.to_numpy(), np.ones(len(parts.values), bool)
+        after_space[begin[:-1]] = False
+        words = parts.values.filter(pa.array(after_space)).dictionary_encode()
+        # Words hold no space, and one text is converted much faster than many words.
+        distinct = pc.binary_join(pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary), " ")[0]
+        distinct = distinct.as_py().split(" ") if len(words.dictionary) else []
+        found = list(map(self.get, distinct))
+        if new := [w for w, ids in zip(distinct, found) if ids is None]:
+            self.learn(new)
+            found = [self[w] if ids is None else ids for w, ids in zip(distinct, found)]
+        size = self.dtype.itemsize
+        ends = np.cumsum([0, *map(len, found)]) // size
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), self.dtype)))
+        ids = ids.take(words.indices)
+        data = ids.values.to_numpy().tobytes()
+        # Each text before has one word more than are counted here.
+        cuts = (ids.offsets.to_numpy()[begin - np.arange(len(begin))] * size).tolist()
+        heads = [x if a else x.partition(" ")[0] for x, a in zip(texts, loose)]
+        return [(self.ids(head).tobytes() if head else b"") + data[i:j] for head, i, j in zip(heads, cuts, cuts[1:])]
 
     def encode(self, text: str) -> bytes:
-        if LOOSE_SPACE.search(text):
-            return self.ids(text).tobytes()
-        first, *words = text.split(" ")
-        found = list(map(self.get, words))
-        if new := [w for w, ids in zip(words, found) if ids is None]:
-            self.learn(list(dict.fromkeys(new)))
-            found = [self[w] if ids is None else ids for w, ids in zip(words, found)]
-        return (self.ids(first).tobytes() if first else b"") + b"".join(found)
+        return self.encode_all([text])[0]
 
 
 def worker_encoder(tokenizer_json: str) -> WordEncoder:
@@ -127,8 +148,8 @@ def write_part(tokenizer_json: str, folder: str, end_id: int, length: int,
 
     with store.open_output_stream(f"{attempt}-t") as t, store.open_output_stream(f"{attempt}-d") as d, \
             pa.ipc.new_file(t, schema) as tokens, pa.ipc.new_file(d, doc_schema) as documents:
-        for batch in batches:
-            encoded = [encoder.encode(x or "") + end for x in batch["text"].to_pylist()]
+        for batch in slices(batches, limit=ENCODED_BYTES):
+            encoded = [x + end for x in encoder.encode_all([x or "" for x in batch["text"].to_pylist()])]
             counts = np.array([len(x) for x in encoded], np.int64) // encoder.dtype.itemsize
             documents.write_batch(pa.record_batch(
                 [batch["doc_id"].cast(pa.int64()), pa.array(total + np.cumsum(counts) - counts), pa.array(counts)],

@@ -99,6 +99,20 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer_json):
             tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_are_looked_up_once_for_many_texts(tokenizer_json):
+    class Counted(WordEncoder):
+        looked_up = 0
+
+        def get(self, word):
+            self.looked_up += 1
+            return super().get(word)
+
+    encoder = Counted(tokenizer_json)
+    texts = ["", "one", " one two", "two  loose", *(f"one two three {i % 7}" for i in range(500))]
+    assert encoder.encode_all(texts) == [encoder.ids(x).tobytes() for x in texts]
+    assert encoder.looked_up == 10 and encoder.encode_all([]) == []
+
+
 def test_token_files_give_back_every_text(spark, scratch_dir, tokenizer_json):
     spark.createDataFrame(odd_rows(), DOCS).repartition(5).write.parquet(f"{scratch_dir}/documents.parquet")
     tokenizer = Tokenizer.from_str(tokenizer_json)
