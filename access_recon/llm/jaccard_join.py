@@ -121,17 +121,21 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([empty, empty, empty, pa.array(values), pa.array(counts)], names)
 
 
-def pair_keys(tokens: np.ndarray, size: int, needed: int) -> np.ndarray:
+def pair_keys(tokens: np.ndarray, size: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of frequent shingles: pairs inside groups, so many that ``needed`` - 1
     missing shingles can't break them all. Sizes of partners are at most one
-    step of 4/3 apart, so a set is keyed for its own step and the next."""
-    keys = []
+    step of 4/3 apart, so a set is keyed for its own step and the next.
+
+    With each key comes the number of missing shingles that can break all keys
+    before it. A partner that lacks fewer is found without this key."""
+    keys, spare = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     step = int(np.log(size) / np.log(4 / 3) + 1e-9)
     for s in (step, step + 1):
         group = (tokens * OTHER >> np.uint64(20)) % np.uint64(max(1, int((4 / 3) ** s) // 8))
         gain = np.ones(len(tokens), np.int64)
         gain[np.unique(group, return_index=True)[1]] = 0  # a group's first shingle makes no pair
-        end = int(np.searchsorted(np.cumsum(gain), needed)) + 1
+        gain = np.cumsum(gain)
+        end = int(np.searchsorted(gain, needed)) + 1
         order = np.argsort(group[:end], kind="stable")
         chosen, group = tokens[:end][order], group[:end][order]
         for apart in range(1, end):
@@ -139,18 +143,21 @@ def pair_keys(tokens: np.ndarray, size: int, needed: int) -> np.ndarray:
             if not same.any():
                 break
             keys.append(mixed(chosen[:-apart][same] * GOLDEN + mixed(chosen[apart:][same]) + np.uint64(s)))
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+            spare.append(gain[order[apart:][same]] - 1)
+    return np.concatenate(keys), np.concatenate(spare)
 
 
-def prefix_keys(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
-    """The keys of a set, and how many of them are single shingles."""
+def prefix_keys(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
+    """The keys of a set, how many of them are single shingles, and for each of the
+    others the missing shingles from which on it is needed."""
     needed = len(tokens) // 4 + 1
     place = np.searchsorted(frequent, tokens)
     often = frequent[np.minimum(place, len(frequent) - 1)] == tokens if len(frequent) else np.zeros(len(tokens), bool)
     rare = tokens[~often][:needed]
     if len(rare) == needed:
-        return rare, needed
-    return np.concatenate([rare, pair_keys(tokens[often], len(tokens), needed - len(rare))]), len(rare)
+        return rare, needed, np.empty(0, np.int64)
+    pairs, spare = pair_keys(tokens[often], len(tokens), needed - len(rare))
+    return np.concatenate([rare, pairs]), len(rare), spare
 
 
 def distinct_sets(batch: pa.RecordBatch) -> Iterator[list[tuple[int, np.ndarray]]]:
@@ -169,8 +176,10 @@ def index(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             keys = [prefix_keys(s, frequent) for _, s in sets]
             yield pa.record_batch([
                 pa.array([i for i, _ in sets], pa.int64()), pa.array([len(s) for _, s in sets], pa.int32()),
-                pa.array([single for _, single in keys], pa.int32()),
-                pa.array([k.view(np.int64) for k, _ in keys], pa.list_(pa.int64()))], ["set_id", "n", "single", "keys"])
+                pa.array([single for _, single, _ in keys], pa.int32()),
+                pa.array([k.view(np.int64) for k, _, _ in keys], pa.list_(pa.int64())),
+                pa.array([spare for _, _, spare in keys], pa.list_(pa.int32()))],
+                ["set_id", "n", "single", "keys", "spare"])
 
 
 def wanted_sets(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,26 +220,28 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(joined.where(alike).select("a", "b"), "links")
 
 
-def enough_frequent(single: str, n: str, other_n: str) -> str:
-    """Whether a set has so many frequent shingles that it can be linked to one of
-    ``other_n`` shingles by those alone. If either of two sets has fewer, they
-    are only linked if they share a single key, too."""
-    return f"7 * ({n} - {single}) >= 3 * ({n} + {other_n})"
+def enough_frequent(of: str, other_n: str) -> str:
+    """Whether the set ``of`` has so many frequent shingles that it can be linked to one
+    of ``other_n`` shingles by those alone, even if it lacks as many as its key is for.
+
+    If either of two sets has fewer, they are only linked if they share a single
+    key or one for fewer missing shingles, too."""
+    return f"7 * ({of}n - {of}single - {of}spare) >= 3 * ({of}n + {other_n})"
 
 
 def shared_keys(indexed: DataFrame) -> DataFrame:
     """The keys that several sets hold, one row for each set and key.
 
-    Keys of frequent shingles (``paired``) are left out for sets that can't be
-    linked by them to even the smallest set with that key. Edited copies of one
-    text all share such keys, and those with many edits need no other copy that way.
+    Keys of frequent shingles (those with ``spare``) are left out for sets that don't
+    need them for a link to even the smallest set with that key. Edited copies of one
+    text all share such keys; the more edits one has, the fewer it needs.
     """
     by_key = Window.partitionBy("key")
-    keys = (indexed.select("set_id", "n", "single", F.posexplode("keys").alias("place", "key"))
-            .select("set_id", "n", "single", "key", F.expr("place >= single").alias("paired"))
+    keys = (indexed.select("set_id", "n", "single", "spare", F.posexplode("keys").alias("place", "key"))
+            .select("set_id", "n", "single", "key", F.expr("get(spare, place - single)").alias("spare"))
             .withColumn("first", F.min("set_id").over(by_key)).withColumn("last", F.max("set_id").over(by_key))
             .withColumn("smallest", F.min("n").over(by_key)))
-    return (keys.where("first < last").where(f"NOT paired OR {enough_frequent('single', 'n', 'smallest')}")
+    return (keys.where("first < last").where(f"spare IS NULL OR {enough_frequent('', 'smallest')}")
             .drop("first", "last", "smallest"))
 
 
@@ -240,7 +251,7 @@ def keys_apart(keys: DataFrame, groups: DataFrame) -> DataFrame:
     Of groups of one size that with the fewest rare shingles in a set counts as
     the largest: it is nearest to what all have in common."""
     grouped = (keys.join(groups, F.col("set_id") == F.col("node"), "left")
-               .select("set_id", "n", "single", "key", "paired", F.coalesce("component", "set_id").alias("group")))
+               .select("set_id", "n", "single", "key", "spare", F.coalesce("component", "set_id").alias("group")))
     sizes = (grouped.groupBy("key", "group")
              .agg((-F.count("*")).alias("size"), F.min(F.struct("single", "n")).alias("core")))
     split = (sizes.groupBy("key").agg(F.min_by("group", F.struct("size", "core", "group")).alias("largest"),
@@ -267,8 +278,7 @@ def meetings(apart: DataFrame) -> DataFrame:
     return x.join(y, F.expr(
         "x.key = y.key AND x.group <> y.group AND (y.group = y.largest OR x.set_id < y.set_id) "
         "AND 4 * x.n >= 3 * y.n AND 4 * y.n >= 3 * x.n "
-        f"AND (NOT x.paired OR {enough_frequent('x.single', 'x.n', 'y.n')} "
-        f"AND {enough_frequent('y.single', 'y.n', 'x.n')})"))
+        f"AND (x.spare IS NULL OR {enough_frequent('x.', 'y.n')} AND {enough_frequent('y.', 'x.n')})"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -292,7 +302,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select("shingle").toArrow())
     frequent = np.sort(often["shingle"].to_numpy().view(np.uint64))
 
-    indexed = map_texts(docs, partial(index, frequent), "set_id BIGINT, n INT, single INT, keys ARRAY<BIGINT>")
+    indexed = map_texts(docs, partial(index, frequent), "set_id BIGINT, n INT, single INT, keys ARRAY<BIGINT>, "
+                                                    "spare ARRAY<INT>")
     keys = stored(shared_keys(indexed.dropDuplicates(["set_id"])), "shared-keys")
 
     links = docs.sparkSession.createDataFrame([], "a BIGINT, b BIGINT")

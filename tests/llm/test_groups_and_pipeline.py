@@ -80,6 +80,36 @@ def test_edited_copies_do_not_all_meet(spark, monkeypatch):
     assert len(met) == 1 and met[0] < 10 * len(rows)
 
 
+def test_copies_too_far_apart_meet_by_few_keys(spark, monkeypatch):
+    rng, met, rows = random.Random(5), [], []
+    for i in range(200):  # two edits in one half of the places, or four in the other
+        text = [f"w{k}" for k in range(150)]
+        for k in rng.sample(range(5, 75, 6), 2) if i % 2 else rng.sample(range(77, 145, 6), 4):
+            text[k] = f"x{i}_{k}"
+        rows.append((i, " ".join(text)))
+    meetings = jaccard_join.meetings
+    monkeypatch.setattr(jaccard_join, "meetings", lambda apart: met.append(meetings(apart).count()) or meetings(apart))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert Counter(map(tuple, got.collect())) == brute_force(rows)
+    pairs = len(rows) * (len(rows) - 1) // 2
+    assert len(met) == 1 and met[0] < 2 * pairs
+
+
+def test_pair_keys_are_needed_from_the_missing_shingles_they_name():
+    rng = np.random.default_rng(6)
+    for _ in range(3000):
+        a = np.unique(rng.integers(0, 2**63, int(rng.integers(6, 90))).astype(np.uint64))
+        sets = [np.sort(rng.permutation(a)[int(rng.integers(0, len(a) // 7 + 1)):]) for _ in range(2)]
+        both, sizes = len(np.intersect1d(*sets)), sum(map(len, sets))
+        if 7 * both >= 3 * sizes:
+            found = []
+            for s in sets:
+                keys, single, spare = jaccard_join.prefix_keys(s, a)
+                assert single == 0 and len(spare) == len(keys)
+                found.append(keys[7 * (len(s) - spare) >= 3 * sizes])
+            assert np.intersect1d(*found).size
+
+
 def test_partners_share_a_key():
     rng = np.random.default_rng(4)
     for _ in range(3000):
